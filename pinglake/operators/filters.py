@@ -11,6 +11,34 @@ from pyspark.sql import functions as F
 from pinglake.functions.time import day_bounds, parse_day
 from pinglake.schemas import PING_FIELDS
 
+# The pings of the stuck-phone order, in DuckDB's dialect.
+FILTER_ORDER_SQL = "SELECT * FROM ping_log WHERE order_id = 9900000043"
+
+# The half-open day 2026-03-15 on timestamp, in DuckDB's dialect.
+FILTER_DAY_SQL = """
+SELECT * FROM ping_log
+WHERE "timestamp" >= TIMESTAMP '2026-03-15 00:00:00' AND "timestamp" < TIMESTAMP '2026-03-16 00:00:00'
+"""
+
+# The closed window of run 2026-03-16, in DuckDB's dialect.
+FILTER_RUN_WINDOW_SQL = """
+SELECT * FROM ping_log
+WHERE "timestamp" BETWEEN TIMESTAMP '2026-03-15 00:00:00' AND TIMESTAMP '2026-03-16 00:00:00'
+"""
+
+# The six ping fields, in DuckDB's dialect.
+PROJECT_PINGS_SQL = 'SELECT order_id, deliverer_id, delivery_state, "timestamp", latitude, longitude FROM ping_log'
+
+# The calendar date of every ping, in DuckDB's dialect.
+DERIVE_EVENT_DATE_SQL = 'SELECT ingest_seq, CAST("timestamp" AS DATE) AS event_date FROM ping_log'
+
+# Pings in the raw table's declared types, in DuckDB's dialect.
+AS_LAKE_TYPES_SQL = """
+SELECT ingest_seq, CAST(order_id AS VARCHAR) AS order_id, CAST(deliverer_id AS VARCHAR) AS deliverer_id,
+       delivery_state, "timestamp", CAST(latitude AS FLOAT) AS latitude, CAST(longitude AS FLOAT) AS longitude
+FROM ping_log
+"""
+
 
 def filter_order(pings: DataFrame, order_id: int) -> DataFrame:
     """The pings of one order; null order ids never match."""

@@ -15,6 +15,13 @@ from pinglake.operators.validate import LOOKUP_ERROR_MESSAGE
 
 LOCATION_COLUMNS = ["ingest_seq", "deliverer_id", "delivery_state", "timestamp", "latitude", "longitude"]
 
+# Every order's last-arrived location, in DuckDB's dialect.
+LAST_LOCATIONS_SQL = """
+SELECT order_id, ingest_seq, deliverer_id, delivery_state, "timestamp", latitude, longitude
+FROM ping_log WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq DESC) = 1
+"""
+
 # The last-arrived ping of every order, in DuckDB's dialect.
 LAST_LOCATION_PER_ORDER_SQL = """
 SELECT * FROM ping_log

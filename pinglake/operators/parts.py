@@ -20,6 +20,15 @@ DEFAULT_PART_SIZE = 10000
 # Rows per arrival bucket when numbering rows; a bucket is sorted on one task.
 ROWS_PER_BUCKET = 2_000_000
 
+# Rows of 2026-03-15, in DuckDB's dialect.
+COUNT_DAY_SQL = """
+SELECT DATE '2026-03-15' AS day, COUNT(*) AS n_rows FROM ping_log
+WHERE "timestamp" >= TIMESTAMP '2026-03-15 00:00:00' AND "timestamp" < TIMESTAMP '2026-03-16 00:00:00'
+"""
+
+# Every row of the log, in DuckDB's dialect.
+COUNT_ALL_SQL = "SELECT COUNT(*) AS n_rows FROM ping_log"
+
 # Rows per calendar day and the parts they need, in DuckDB's dialect.
 COUNT_PARTS_SQL = """
 SELECT CAST("timestamp" AS DATE) AS day, COUNT(*) AS n_rows,

@@ -20,6 +20,29 @@ MISSING_KEY_MESSAGE = "order_id not found."
 # Error text of the lookup endpoint, trailing space included.
 LOOKUP_ERROR_MESSAGE = "Missing required parameter : order_id "
 
+# The order id of every lookup key, in DuckDB's dialect.
+PARSE_ORDER_ID_SQL = r"""
+SELECT request_id, key,
+       CASE WHEN regexp_full_match(trim(key, ' ' || chr(9) || chr(13) || chr(10)), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(key, ' ' || chr(9) || chr(13) || chr(10)) AS BIGINT) END AS order_id
+FROM lookup_requests
+"""
+
+# The lookup endpoint's verdict on every key, in DuckDB's dialect.
+VALIDATE_LOOKUPS_SQL = r"""
+WITH k AS (
+  SELECT request_id,
+         CASE WHEN regexp_full_match(trim(key, ' ' || chr(9) || chr(13) || chr(10)), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(key, ' ' || chr(9) || chr(13) || chr(10)) AS BIGINT) END AS order_id
+  FROM lookup_requests
+)
+SELECT request_id,
+       CAST(CASE WHEN order_id IS NULL THEN 422 ELSE 200 END AS INTEGER) AS code,
+       CASE WHEN order_id IS NULL THEN 'ERROR' ELSE 'OK' END AS status,
+       CASE WHEN order_id IS NULL THEN 'Missing required parameter : order_id ' END AS message
+FROM k
+"""
+
 
 def is_valid_json(requests: DataFrame) -> DataFrame:
     """``request_id, valid``: the body is a JSON object, directly or as the
