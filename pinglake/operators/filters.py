@@ -45,27 +45,33 @@ def filter_order(pings: DataFrame, order_id: int) -> DataFrame:
     return pings.where(F.col("order_id") == F.lit(order_id).cast("bigint"))
 
 
-def _with_date_pruning(pings: DataFrame, field: str, lo_day: dt.date, hi_day: dt.date) -> DataFrame:
-    """Add an ``event_date`` range when filtering on ``timestamp``.
-
-    ``event_date`` is by definition the date of ``timestamp``, so the extra
-    predicate never changes the rows, but on a log partitioned by event date it
-    lets Spark skip every other day's folder.
+def _with_date_pruning(pings: DataFrame, field: str, lo_day: dt.date, hi_day: dt.date,
+                       enabled: bool) -> DataFrame:
+    """Optionally add an ``event_date`` range when filtering on ``timestamp``.
+
+    On a log that pinglake wrote, ``event_date`` is the date of ``timestamp``
+    by construction, so the extra predicate never changes the rows but lets
+    Spark skip every other day's partition folder. Other logs carry no such
+    guarantee, so the predicate is only added when asked for.
     """
-    if field == "timestamp" and "event_date" in pings.columns:
+    if enabled and field == "timestamp" and "event_date" in pings.columns:
         return pings.where(F.col("event_date").between(F.lit(lo_day), F.lit(hi_day)))
     return pings
 
 
-def filter_day(pings: DataFrame, field: str, day: str | dt.date) -> DataFrame:
-    """Rows with ``day <= field < day + 1``: a half-open day range."""
+def filter_day(pings: DataFrame, field: str, day: str | dt.date, prune_event_date: bool = False) -> DataFrame:
+    """Rows with ``day <= field < day + 1``: a half-open day range.
+
+    ``prune_event_date`` adds partition pruning on logs whose ``event_date``
+    is derived from ``timestamp`` (see :func:`_with_date_pruning`).
+    """
     lo, hi = day_bounds(day)
     c = F.col(field)
     out = pings.where((c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz")))
-    return _with_date_pruning(out, field, lo.date(), lo.date())
+    return _with_date_pruning(out, field, lo.date(), lo.date(), prune_event_date)
 
 
-def filter_run_window(pings: DataFrame, run: str | dt.date) -> DataFrame:
+def filter_run_window(pings: DataFrame, run: str | dt.date, prune_event_date: bool = False) -> DataFrame:
     """Rows from midnight before ``run`` to midnight of ``run``, both included:
     of the run day only the instant 00:00:00 itself qualifies."""
     r = parse_day(run)
@@ -73,16 +79,17 @@ def filter_run_window(pings: DataFrame, run: str | dt.date) -> DataFrame:
     lo = hi - dt.timedelta(days=1)
     c = F.col("timestamp")
     out = pings.where(c.between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
-    return _with_date_pruning(out, "timestamp", lo.date(), r)
+    return _with_date_pruning(out, "timestamp", lo.date(), r, prune_event_date)
 
 
-def treatment_window(pings: DataFrame, run: str | dt.date, closed: bool = False) -> DataFrame:
+def treatment_window(pings: DataFrame, run: str | dt.date, closed: bool = False,
+                     prune_event_date: bool = False) -> DataFrame:
     """The rows a treated run holds: the data day before ``run``, half-open by
     default, or the closed window when ``closed`` is set."""
     r = parse_day(run)
     if closed:
-        return filter_run_window(pings, r)
-    return filter_day(pings, "timestamp", r - dt.timedelta(days=1))
+        return filter_run_window(pings, r, prune_event_date)
+    return filter_day(pings, "timestamp", r - dt.timedelta(days=1), prune_event_date)
 
 
 def project_pings(df: DataFrame) -> DataFrame:
