@@ -44,3 +44,13 @@ def assert_same(df, con, sql: str) -> None:
         a, b = set(got), set(want)
         raise AssertionError(f"{len(got)} vs {len(want)} rows; only spark {sorted(a - b, key=_key)[:3]}; "
                              f"only duckdb {sorted(b - a, key=_key)[:3]}")
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``DataFrame.explain`` prints."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()

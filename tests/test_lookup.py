@@ -8,7 +8,7 @@ from pinglake.operators import validate
 from pinglake.operators.last_location import LAST_LOCATION_PER_ORDER_SQL, LOOKUP_LAST_LOCATIONS_SQL
 from pinglake.operators.validate import PARSE_ORDER_ID_SQL, VALIDATE_LOOKUPS_SQL
 from tests.fixtures import edge_log
-from tests.oracle import assert_same, duck
+from tests.oracle import plan_text, assert_same, duck
 
 
 def _lookups(spark, keys):
@@ -69,7 +69,7 @@ def test_single_lookup(spark):
 
 def test_single_lookup_pushes_key_into_scan(spark, sf001):
     df = ll.last_location(jobs._ping_log(spark, sf001), 9900000043)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(order_id), EqualTo(order_id,9900000043)]" in plan
     assert "TakeOrderedAndProject" in plan
 

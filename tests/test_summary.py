@@ -7,7 +7,7 @@ from pinglake.operators import summary
 from pinglake.operators.summary import DAILY_STATE_SUMMARY_SQL, FILTERED_GROUP_SUM_SQL
 from pinglake.plans.lake import SUMMARY_FROM_TREATED_SQL
 from tests.fixtures import edge_log
-from tests.oracle import assert_same, duck, duck_rows, spark_rows
+from tests.oracle import plan_text, assert_same, duck, duck_rows, spark_rows
 
 D = dt.date
 
@@ -60,6 +60,6 @@ def test_approx_summary_within_five_percent(spark, sf001):
 
 
 def test_summary_plan_has_partial_aggregation_and_no_python(spark, sf001):
-    plan = jobs.daily_state_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(jobs.daily_state_summary(spark, sf001))
     assert "Expand" in plan and "HashAggregate" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
