@@ -75,15 +75,22 @@ def has_top_level_key(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, f"$['{key}']", "variant").isNotNull()
 
 
-def parse_message(text: Column) -> Column:
-    """Parse message text into a struct of typed ping fields.
+def message_json(text: Column) -> Column:
+    """Message text parsed once into the raw ping fields (see
+    :data:`MESSAGE_FIELDS_DDL`). Derive typed fields from this column with
+    :func:`message_fields` so the text is parsed a single time per row."""
+    return F.from_json(text, MESSAGE_FIELDS_DDL, MESSAGE_PARSE_OPTIONS)
+
+
+def message_fields(parsed: Column) -> Column:
+    """Typed ping fields from a :func:`message_json` column.
 
     The struct holds ``is_object`` (the text is a JSON object; bare NaN counts
     as a number), ids from whole numbers or numeric strings, the state when it
     is a JSON string, coordinates from numbers or numeric strings, and the raw
     ``timestamp_text``.
     """
-    p = F.from_json(text, MESSAGE_FIELDS_DDL, MESSAGE_PARSE_OPTIONS)
+    p = parsed
     is_object = p.isNotNull() & p["_corrupt_record"].isNull()
     state = p["delivery_state"]
     return F.struct(
@@ -98,6 +105,11 @@ def parse_message(text: Column) -> Column:
     )
 
 
+def parse_message(text: Column) -> Column:
+    """:func:`message_fields` of :func:`message_json` in one expression."""
+    return message_fields(message_json(text))
+
+
 def ping_timestamp(timestamp_text: Column) -> Column:
     """The ping time from its text; numbers and other text give null."""
     return parse_iso_timestamp(timestamp_text)

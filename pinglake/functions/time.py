@@ -22,19 +22,19 @@ def parse_iso_timestamp(text: Column) -> Column:
 
     Only ISO forms are accepted, so ``"2150"``, ``"10:00"``, epoch numbers and
     words give null instead of a guess. A date alone means midnight; an offset
-    is converted to UTC; fractions beyond microseconds are truncated.
+    is converted to UTC; fractions beyond microseconds are truncated. One
+    regular expression checks the form; the parts are then cut out by
+    position, which the checked form makes unambiguous.
     """
     ok = text.rlike(ISO_TIMESTAMP_PATTERN)
-    day = F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, 1)
-    clock = F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, 2)
-    zone = F.regexp_extract(text, ISO_TIMESTAMP_PATTERN, 3)
-    local = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00")).otherwise(clock))
-    local_ts = local.try_cast("timestamp_ntz")
-    sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        (zone == "") | (zone == "Z"), F.lit(0)
-    ).otherwise(sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")))
-    utc = F.timestamp_add("MINUTE", -offset_minutes, local_ts)
+    n = F.length(text)
+    has_offset = (n > 10) & F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
+    zone_len = F.when(text.endswith("Z"), F.lit(1)).when(has_offset, F.lit(6)).otherwise(F.lit(0))
+    local = text.substr(F.lit(1), n - zone_len)
+    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(has_offset, sign * (F.substring(text, -5, 2).cast("int") * 60
+                                               + F.substring(text, -2, 2).cast("int"))).otherwise(F.lit(0))
+    utc = F.timestamp_add("MINUTE", -offset_minutes, local.try_cast("timestamp_ntz"))
     return F.when(ok, utc)
 
 
