@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pinglake.functions.json import lookup_timestamp_text
 from pinglake.functions.numbers import order_key
+from pinglake.operators.joins import BROADCAST_MAX_ROWS
 from pinglake.operators.validate import LOOKUP_ERROR_MESSAGE
 
 LOCATION_COLUMNS = ["ingest_seq", "deliverer_id", "delivery_state", "timestamp", "latitude", "longitude"]
@@ -80,21 +81,26 @@ def last_location(pings: DataFrame, order_id: int) -> DataFrame:
             .limit(1))
 
 
-def lookup_last_locations(lookups: DataFrame, pings: DataFrame) -> DataFrame:
+def lookup_last_locations(lookups: DataFrame, pings: DataFrame,
+                          max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Answer every lookup request at once, one row per request.
 
     ``request_id, code, order_id`` and the location columns of the order's
     last-arrived ping. Invalid keys get 422; unknown orders get 200 with null
     location columns. Pings are first semi-joined to the requested orders so
-    only those orders are aggregated; Spark's adaptive execution turns either
-    join into a broadcast when the measured side is small, and splits a hot
-    key's partition when it is not.
+    only those orders are aggregated. When a count proves there are at most
+    ``max_broadcast_rows`` distinct requested orders, both joins broadcast that
+    side, and the log contributes only one partial row per order and task to
+    the one shuffle; otherwise both joins shuffle, and adaptive execution
+    splits a hot order's partition.
     """
     keyed = lookups.select("request_id", order_key(F.col("key")).alias("order_id"))
     wanted = keyed.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    relevant = pings.join(wanted, "order_id", "left_semi")
+    small = max_broadcast_rows > 0 and wanted.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    relevant = pings.join(F.broadcast(wanted) if small else wanted, "order_id", "left_semi")
     latest = latest_by_arrival(relevant, columns=LOCATION_COLUMNS)
-    answered = keyed.join(latest, "order_id", "left")
+    # At most one row per wanted order, so the same count bounds this side.
+    answered = keyed.join(F.broadcast(latest) if small else latest, "order_id", "left")
     return answered.select(
         "request_id",
         F.when(F.col("order_id").isNull(), F.lit(422)).otherwise(F.lit(200)).cast("int").alias("code"),

@@ -15,6 +15,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.json.enablePartialResults": "true",
+    # Broadcast only what was measured: no broadcasts from static size
+    # estimates, but adaptive execution may broadcast a side once it has
+    # measured it at run time. pinglake adds explicit broadcasts only after a
+    # row count has proven a side small.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
 }
 
 
