@@ -338,13 +338,14 @@ def stream_last_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_lookup_last_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lookups answered as they stream in against a materialised last-location table."""
+    """Lookups answered as they stream in against a bucketed last-location table."""
     out = fresh_dir(spark, "stream-lookups")
-    latest = last_location.latest_by_arrival(_ping_log(spark, tables_dir), columns=last_location.LOCATION_COLUMNS)
-    latest.write.mode("overwrite").parquet(f"{out}/latest")
+    database = _database()
+    lake.ensure_database(spark, database, out)
+    latest = streams.last_location_table(spark, _ping_log(spark, tables_dir), f"{out}/latest",
+                                         f"{database}.last_locations")
     source = tables.stream_table(spark, tables_dir, "lookup_requests")
-    _await(streams.stream_lookup_last_locations(source, spark.read.parquet(f"{out}/latest"),
-                                                f"{out}/answers", f"{out}/_checkpoint"))
+    _await(streams.stream_lookup_last_locations(source, latest, f"{out}/answers", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/answers")
 
 

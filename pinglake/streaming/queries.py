@@ -137,13 +137,27 @@ def stream_treated(pings: DataFrame, path: str, checkpoint: str, trigger: dict |
     return _file_sink(treated, path, checkpoint, trigger, ["run"])
 
 
+def last_location_table(spark: SparkSession, pings: DataFrame, path: str, name: str,
+                        buckets: int | None = None) -> DataFrame:
+    """Materialise every order's last-arrived location as a table bucketed by
+    ``order_id``, for joins that run again and again (such as each micro-batch
+    of a lookup stream). A join on ``order_id`` then shuffles only the other
+    side; the table's buckets are read in place."""
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    latest = latest_by_arrival(pings, columns=LOCATION_COLUMNS).select("order_id", *LOCATION_COLUMNS)
+    (latest.write.mode("overwrite").bucketBy(n, "order_id").sortBy("order_id")
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
 def stream_lookup_last_locations(lookups: DataFrame, latest: DataFrame, path: str, checkpoint: str,
                                  trigger: dict | None = None) -> StreamingQuery:
     """Answer lookup requests arriving as a stream against a table of each
     order's last-arrived location (``order_id`` plus the location columns).
 
-    A stream-static left join; ``latest`` should be a materialised table so
-    that it is not recomputed from the whole log for every micro-batch.
+    A stream-static left join; ``latest`` should be a materialised table
+    (see :func:`last_location_table`) so that it is neither recomputed from
+    the whole log nor shuffled for every micro-batch.
     """
     keyed = lookups.select("request_id", order_key(F.col("key")).alias("order_id"))
     answered = keyed.join(latest.select("order_id", *LOCATION_COLUMNS), "order_id", "left").select(
