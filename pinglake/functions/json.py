@@ -53,20 +53,31 @@ def unwrap_body(body: Column) -> Column:
             .when(trimmed.startswith('"'), F.try_variant_get(parsed, "$", "string")))
 
 
-def request_object(body: Column) -> tuple[Column, Column]:
-    """``(object_variant, object_text)`` for a request body, or nulls.
-
-    The body is parsed once, and once more when it holds a JSON string. The
-    result counts only when it is a JSON object. Spark's parser rejects NaN and
-    repeated keys and ignores text after a complete object. ``object_text`` is
-    the object as sent, or its normalised form when text followed it.
+def with_request_object(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``_obj`` (the request's JSON object as a variant) and ``_text``
+    (its JSON text) to ``df``, both null when the body is not an object.
+
+    The body is parsed once, and once more only when it holds a JSON string
+    (the app encodes payloads twice). Spark's parser rejects NaN and repeated
+    keys and ignores text after a complete object. ``_text`` is the object as
+    sent, or its normalised form when text followed it. Each step is its own
+    column, so Spark evaluates every parse once per row.
     """
-    inner = unwrap_body(body)
-    inner_trimmed = strip_padding(inner)
-    parsed = F.try_parse_json(inner_trimmed)
-    is_object = parsed.isNotNull() & inner_trimmed.startswith("{")
-    text = F.when(inner_trimmed.endswith("}"), inner_trimmed).otherwise(F.to_json(parsed))
-    return F.when(is_object, parsed), F.when(is_object, text)
+    trimmed = df.withColumn("_t", strip_padding(F.col(body)))
+    first = trimmed.withColumn("_v", F.try_parse_json(F.col("_t")))
+    t, v = F.col("_t"), F.col("_v")
+    inner = first.withColumn(
+        "_inner",
+        F.when(v.isNull(), F.lit(None).cast("string"))
+         .when(t.startswith("{"), t)
+         .when(t.startswith('"'), strip_padding(F.try_variant_get(v, "$", "string"))))
+    i = F.col("_inner")
+    obj = inner.withColumn(
+        "_obj",
+        F.when(t.startswith("{"), v).when(i.startswith("{"), F.try_parse_json(i)))
+    o = F.col("_obj")
+    text = F.when(o.isNotNull(), F.when(i.endswith("}"), i).otherwise(F.to_json(o)))
+    return obj.withColumn("_text", text).drop("_t", "_v", "_inner")
 
 
 def has_top_level_key(obj: Column, key: str) -> Column:

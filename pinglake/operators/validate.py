@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.json import has_top_level_key, request_object
+from pinglake.functions.json import has_top_level_key, with_request_object
 from pinglake.functions.numbers import order_key
 
 REQUIRED_KEY = "order_id"
@@ -47,8 +47,7 @@ FROM k
 def is_valid_json(requests: DataFrame) -> DataFrame:
     """``request_id, valid``: the body is a JSON object, directly or as the
     content of a JSON string."""
-    obj, _ = request_object(F.col("body"))
-    return requests.select("request_id", obj.isNotNull().alias("valid"))
+    return with_request_object(requests).select("request_id", F.col("_obj").isNotNull().alias("valid"))
 
 
 def has_required_key(requests: DataFrame, key: str = REQUIRED_KEY) -> DataFrame:
@@ -56,10 +55,9 @@ def has_required_key(requests: DataFrame, key: str = REQUIRED_KEY) -> DataFrame:
 
     The key must be at the top level with exact case; a null value counts.
     """
-    obj, _ = request_object(F.col("body"))
-    return (requests.select("request_id", obj.alias("obj"))
-            .where(F.col("obj").isNotNull())
-            .select("request_id", has_top_level_key(F.col("obj"), key).alias("has_key")))
+    return (with_request_object(requests)
+            .where(F.col("_obj").isNotNull())
+            .select("request_id", has_top_level_key(F.col("_obj"), key).alias("has_key")))
 
 
 def validate_requests(requests: DataFrame, key: str = REQUIRED_KEY) -> DataFrame:
@@ -69,8 +67,7 @@ def validate_requests(requests: DataFrame, key: str = REQUIRED_KEY) -> DataFrame
     422 ``order_id not found.`` when the object lacks the key, else 200 with
     the object as ``payload``. Rejected rows have a null payload.
     """
-    obj, text = request_object(F.col("body"))
-    checked = requests.select("request_id", obj.alias("_obj"), text.alias("_text"))
+    checked = with_request_object(requests).select("request_id", "_obj", "_text")
     code = (F.when(F.col("_obj").isNull(), F.lit(400))
             .when(~has_top_level_key(F.col("_obj"), key), F.lit(422))
             .otherwise(F.lit(200)))
