@@ -35,6 +35,16 @@ MESSAGE_FIELDS_DDL = (
 MESSAGE_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
 
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add an expensive column (a JSON parse) that is evaluated once per row.
+
+    The value is produced by exploding a one-element array. Spark cannot push
+    a filter below that step, so a later filter on the parsed fields reads
+    this column instead of repeating the parse inside the filter.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def strip_padding(text: Column) -> Column:
     return F.btrim(text, F.lit(JSON_PADDING))
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinglake.functions.json import with_parsed
 from pinglake.functions.numbers import whole_number
 from pinglake.functions.time import parse_day
 
@@ -38,10 +39,11 @@ LEFT JOIN missing m ON m.day = d.day
 def archived_keys_from_lines(lines: DataFrame) -> DataFrame:
     """``run, ingest_seq`` of every export line that is a JSON object with a
     numeric ``ingest_seq``; empty, truncated and other lines give nothing."""
-    p = F.from_json(F.col("line"), "ingest_seq STRING, _corrupt_record STRING",
-                    {"columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = with_parsed(lines.select("run", "line"), "_p", F.from_json(
+        F.col("line"), "ingest_seq STRING, _corrupt_record STRING", {"columnNameOfCorruptRecord": "_corrupt_record"}))
+    p = F.col("_p")
     is_object = p.isNotNull() & p["_corrupt_record"].isNull()
-    return (lines.select("run", F.when(is_object, whole_number(p["ingest_seq"])).alias("ingest_seq"))
+    return (parsed.select("run", F.when(is_object, whole_number(p["ingest_seq"])).alias("ingest_seq"))
             .where(F.col("ingest_seq").isNotNull()))
 
 
@@ -49,19 +51,22 @@ def reconcile_export_counts(log: DataFrame, archived: DataFrame) -> DataFrame:
     """``day, log_rows, lake_rows, missing_in_lake`` for every day with log
     rows or archived records.
 
-    ``archived`` holds ``run, ingest_seq``. The anti-join is keyed on
+    ``archived`` holds ``run, ingest_seq``. Both sides are shuffled once, on
     ``(day, ingest_seq)``, which spreads evenly however one order dominates.
     """
-    log_days = log.where(F.col("timestamp").isNotNull()).select(
-        F.to_date("timestamp").alias("day"), "ingest_seq")
-    lake = archived.select(F.col("run").alias("day"), "ingest_seq").where(F.col("ingest_seq").isNotNull())
-    log_rows = log_days.groupBy("day").agg(F.count(F.lit(1)).alias("log_rows"))
-    lake_rows = lake.groupBy("day").agg(F.count_distinct("ingest_seq").alias("lake_rows"))
-    missing = (log_days.join(lake, ["day", "ingest_seq"], "left_anti")
-               .groupBy("day").agg(F.count(F.lit(1)).alias("missing_in_lake")))
-    out = log_rows.join(lake_rows, "day", "full").join(missing, "day", "left")
-    return out.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                               for c in ("log_rows", "lake_rows", "missing_in_lake")])
+    log_keys = log.where(F.col("timestamp").isNotNull()).select(
+        F.to_date("timestamp").alias("day"), "ingest_seq", F.lit(1).alias("_in_log"))
+    lake_keys = (archived.select(F.col("run").alias("day"), "ingest_seq")
+                 .where(F.col("ingest_seq").isNotNull()).distinct()
+                 .withColumn("_in_lake", F.lit(1)))
+    # ingest_seq is unique in the log, so each (day, ingest_seq) meets at most
+    # one log row and one archived key: one join and one pass count all three.
+    both = log_keys.join(lake_keys, ["day", "ingest_seq"], "full")
+    return both.groupBy("day").agg(
+        F.count("_in_log").alias("log_rows"),
+        F.count("_in_lake").alias("lake_rows"),
+        F.count(F.when(F.col("_in_log").isNotNull() & F.col("_in_lake").isNull(), F.lit(1))).alias("missing_in_lake"),
+    )
 
 
 def purge_archived(log: DataFrame, raw: DataFrame, before: str | dt.date) -> DataFrame:
