@@ -103,28 +103,40 @@ def stream_daily_state_summary(pings: DataFrame, path: str, checkpoint: str, tri
                                ) -> StreamingQuery:
     """Maintain the exact daily state summary while pings stream in.
 
-    Each ping is split into an (order) and a (courier) row; a stateful
-    deduplication keeps the first of every (date, state, kind, id), and a
-    streaming count per (date, state) then counts distinct ids exactly. There
-    is no watermark, so a late ping still updates its day. Each micro-batch
-    writes the complete, small summary; :func:`current_summary` reads the
-    newest.
+    Each ping is split into an (order) and a (courier) row. A streaming
+    aggregation per (date, state, kind, id) combines rows before its shuffle,
+    so a hot order costs one row per task, and records the first and latest
+    micro-batch time of each key. A key whose first time is the current
+    batch's is new: each micro-batch writes, per (date, state), how many new
+    non-null ids it saw, and distinct counts then add up exactly across
+    batches. There is no watermark, so a late ping still updates its day.
+    :func:`current_summary` reads the total. Micro-batch times are in
+    milliseconds; the checkpoint writes between two batches keep consecutive
+    batches from sharing one.
     """
-    ids = _distinct_id_rows(pings).dropDuplicates(["date_deliver", "delivery_state", "kind", "id"])
-    summary = ids.groupBy("date_deliver", "delivery_state").agg(
-        F.count(F.when((F.col("kind") == "order") & F.col("id").isNotNull(), F.lit(1))).alias("count_orders"),
-        F.count(F.when((F.col("kind") == "courier") & F.col("id").isNotNull(), F.lit(1)))
-        .alias("count_distinct_deliverers"),
-    )
-    return _batch_folder_sink(summary, path, checkpoint, trigger, "complete")
+    stamped = _distinct_id_rows(pings).withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy("date_deliver", "delivery_state", "kind", "id").agg(
+        F.min("_batch_time").alias("first_seen"), F.max("_batch_time").alias("last_seen"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_seen") == F.col("last_seen"))
+        delta = new.groupBy("date_deliver", "delivery_state").agg(
+            F.count(F.when((F.col("kind") == "order") & F.col("id").isNotNull(), F.lit(1))).alias("count_orders"),
+            F.count(F.when((F.col("kind") == "courier") & F.col("id").isNotNull(), F.lit(1)))
+            .alias("count_distinct_deliverers"))
+        delta.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return (seen.writeStream.outputMode("update").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def current_summary(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete summary written by :func:`stream_daily_state_summary`."""
-    all_batches = spark.read.parquet(path)
-    newest = all_batches.agg(F.max("batch_id").alias("batch_id"))
-    return (all_batches.join(F.broadcast(newest), "batch_id")
-            .select("date_deliver", "delivery_state", "count_orders", "count_distinct_deliverers"))
+    """The summary written by :func:`stream_daily_state_summary`: the sum of
+    every batch's newly seen ids per (date, state)."""
+    return (spark.read.parquet(path)
+            .groupBy("date_deliver", "delivery_state")
+            .agg(F.sum("count_orders").cast("bigint").alias("count_orders"),
+                 F.sum("count_distinct_deliverers").cast("bigint").alias("count_distinct_deliverers")))
 
 
 def stream_treated(pings: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
