@@ -48,10 +48,12 @@ def test_write_final_replaces_everything(spark, sf0001, workdir):
     assert spark_rows(spark.read.parquet(f"{workdir}/final/internal/s")) == spark_rows(spark.table(name))
 
 
-def test_approx_summary_within_five_percent(spark, sf001):
-    exact = {(r[0], r[1]): (r[2], r[3]) for r in duck_rows(duck(sf001), DAILY_STATE_SUMMARY_SQL)}
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_approx_summary_within_five_percent(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    exact = {(r[0], r[1]): (r[2], r[3]) for r in duck_rows(duck(d), DAILY_STATE_SUMMARY_SQL)}
     approx = {(r.date_deliver, r.delivery_state): (r.count_orders, r.count_distinct_deliverers)
-              for r in jobs.approx_daily_state_summary(spark, sf001).collect()}
+              for r in jobs.approx_daily_state_summary(spark, d).collect()}
     assert approx.keys() == exact.keys()
     for k, (o, c) in exact.items():
         ao, ac = approx[k]
@@ -63,3 +65,14 @@ def test_summary_plan_has_partial_aggregation_and_no_python(spark, sf001):
     plan = plan_text(jobs.daily_state_summary(spark, sf001))
     assert "Expand" in plan and "HashAggregate" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_approx_summary_large_group(spark):
+    """A group with many distinct ids still lands within 5%."""
+    from pyspark.sql import functions as F
+    rows = spark.range(300_000).select(
+        (F.col("id") % 200_000).alias("order_id"), (F.col("id") % 7).alias("deliverer_id"),
+        F.lit("on_the_way").alias("delivery_state"),
+        F.lit("2024-01-01 10:00:00").cast("timestamp_ntz").alias("timestamp"))
+    r = summary.approx_daily_state_summary(rows).first()
+    assert abs(r.count_orders - 200_000) <= 0.05 * 200_000 and r.count_distinct_deliverers == 7
