@@ -17,9 +17,13 @@ def whole_number(text: Column) -> Column:
     ``43``, ``"43"``, ``43.0`` and ``"43.0"`` all give 43; fractions, words and
     values outside the 64-bit range give null.
     """
-    dec = text.try_cast("decimal(38,10)")
-    whole = F.when(dec == F.floor(dec), dec.try_cast("bigint"))
-    return F.coalesce(text.try_cast("bigint"), whole)
+    integer_text = text.rlike(r"^\s*[+-]?[0-9]+\s*$")
+    dec = text.try_cast("decimal(38,18)")
+    # The decimal must hold the number exactly (a tiny fraction such as 1e-30
+    # would round to a whole 0), so it has to agree with the double reading.
+    exact = dec.cast("double") == text.try_cast("double")
+    whole = F.when((dec == F.floor(dec)) & exact, dec.try_cast("bigint"))
+    return F.when(integer_text, text.try_cast("bigint")).otherwise(whole)
 
 
 def json_double(text: Column) -> Column:
