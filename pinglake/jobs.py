@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from pinglake.functions import json as jsonf
 from pinglake.functions.time import day_bounds_columns
-from pinglake.operators import archive, filters, joins, last_location, messages, parts, summary, validate
+from pinglake.operators import archive, deliveries, filters, joins, last_location, messages, parts, summary, validate
 from pinglake.plans import export as exports
 from pinglake.plans import lake as lakeplans
 from pinglake.schemas import COURIERS, PING_LOG, PING_LOG_COLUMNS, with_fields
@@ -104,6 +104,23 @@ def write_treated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name).where(F.col("run") == F.lit(RUN))
 
 
+# ---- delivery reports ----------------------------------------------------
+
+def delivery_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start-to-arrival time of every order that has both."""
+    return deliveries.delivery_durations(_ping_log(spark, tables_dir))
+
+
+def daily_delivery_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery counts and times per start day."""
+    return deliveries.daily_delivery_times(deliveries.delivery_durations(_ping_log(spark, tables_dir)))
+
+
+def late_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pings stored after their order had arrived, per day."""
+    return deliveries.late_pings(_ping_log(spark, tables_dir))
+
+
 # ---- requests ------------------------------------------------------------
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
