@@ -121,6 +121,12 @@ def late_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.late_pings(_ping_log(spark, tables_dir))
 
 
+def courier_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pings, orders and active time per courier and day, with courier attributes."""
+    return deliveries.courier_daily_activity(_ping_log(spark, tables_dir),
+                                             tables.read_table(spark, tables_dir, "couriers"))
+
+
 # ---- requests ------------------------------------------------------------
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,6 +342,11 @@ def lookup_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     return last_location.lookup_response(lookup_last_locations(spark, tables_dir))
 
 
+def lookup_hot_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most requested orders of each day with their last location."""
+    return last_location.lookup_hot_orders(_lookups(spark, tables_dir), _ping_log(spark, tables_dir))
+
+
 def validate_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict per lookup key."""
     return validate.validate_lookups(_lookups(spark, tables_dir))

@@ -97,3 +97,39 @@ def late_pings(pings: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFra
             .where(F.col("ingest_seq") > F.col("arrived_seq")))
     return late.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n_late_pings"), F.count_distinct("order_id").alias("n_orders"))
+
+
+# Per courier and event date: pings, distinct orders and first/last ping, in DuckDB's dialect.
+COURIER_DAILY_ACTIVITY_SQL = """
+WITH a AS (
+  SELECT deliverer_id, CAST("timestamp" AS DATE) AS day, COUNT(*) AS n_pings,
+         COUNT(DISTINCT order_id) AS n_orders, MIN("timestamp") AS first_ping, MAX("timestamp") AS last_ping
+  FROM ping_log WHERE deliverer_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.deliverer_id, a.day, a.n_pings, a.n_orders, a.first_ping, a.last_ping,
+       (epoch_us(a.last_ping) - epoch_us(a.first_ping)) / 1e6 AS active_seconds, c.vehicle, c.home_city
+FROM a LEFT JOIN couriers c ON a.deliverer_id = c.deliverer_id
+"""
+
+
+def courier_daily_activity(pings: DataFrame, couriers: DataFrame, max_broadcast_rows: int = 1_000_000
+                           ) -> DataFrame:
+    """``deliverer_id, day, n_pings, n_orders, first_ping, last_ping,
+    active_seconds, vehicle, home_city`` per courier and event date.
+
+    Pings without a courier or a time are left out. The per-(courier, day)
+    aggregate is small next to the pings, and the courier dimension joins to
+    it (broadcast when a count proves it small), so the join never touches the
+    raw pings.
+    """
+    ts = F.col("timestamp")
+    daily = (pings.where(F.col("deliverer_id").isNotNull() & ts.isNotNull())
+             .groupBy("deliverer_id", F.to_date(ts).alias("day"))
+             .agg(F.count(F.lit(1)).alias("n_pings"), F.count_distinct("order_id").alias("n_orders"),
+                  F.min(ts).alias("first_ping"), F.max(ts).alias("last_ping")))
+    micros = F.unix_micros(F.col("last_ping").cast("timestamp")) - F.unix_micros(F.col("first_ping").cast("timestamp"))
+    dim = broadcast_if_small(couriers.select("deliverer_id", "vehicle", "home_city"), max_broadcast_rows)
+    return (daily.withColumn("active_seconds", micros / F.lit(1e6))
+            .join(dim, "deliverer_id", "left")
+            .select("deliverer_id", "day", "n_pings", "n_orders", "first_ping", "last_ping", "active_seconds",
+                    "vehicle", "home_city"))

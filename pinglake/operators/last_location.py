@@ -6,7 +6,7 @@ time: a late ping stored after ``arrived`` becomes the order's location.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinglake.functions.json import lookup_timestamp_text
@@ -153,3 +153,47 @@ def single_lookup(spark: SparkSession, pings: DataFrame, key: str) -> DataFrame:
         F.when(F.col("order_id").isNull(), F.lit(422)).otherwise(F.lit(200)).cast("int").alias("code"),
         "order_id", *LOCATION_COLUMNS)
     return lookup_response(answers)
+
+
+# The ten most requested valid orders of each request day, in DuckDB's dialect.
+LOOKUP_HOT_ORDERS_SQL = r"""
+WITH k AS (
+  SELECT CAST(requested_at AS DATE) AS day,
+         CASE WHEN regexp_full_match(trim(key, ' ' || chr(9) || chr(13) || chr(10)), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(key, ' ' || chr(9) || chr(13) || chr(10)) AS BIGINT) END AS order_id
+  FROM lookup_requests
+), counted AS (
+  SELECT day, order_id, COUNT(*) AS n_requests FROM k WHERE order_id IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_requests DESC, order_id) AS rank FROM counted
+), latest AS (
+  SELECT order_id, ingest_seq, delivery_state, "timestamp" FROM ping_log WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_seq DESC) = 1
+)
+SELECT r.day, CAST(r.rank AS INTEGER) AS rank, r.order_id, r.n_requests, l.ingest_seq, l.delivery_state, l."timestamp"
+FROM ranked r LEFT JOIN latest l ON r.order_id = l.order_id
+WHERE r.rank <= 10
+"""
+
+
+def lookup_hot_orders(lookups: DataFrame, pings: DataFrame, top: int = 10) -> DataFrame:
+    """``day, rank, order_id, n_requests, ingest_seq, delivery_state, timestamp``:
+    the ``top`` most requested valid orders of each request day (ties broken
+    by order id) with their last-arrived ping.
+
+    Requests are counted per (day, order) with a partial step first, so a
+    popular order costs one row per task; ranking then sorts only those
+    counts within a day, and only the chosen orders are looked up in the log.
+    """
+    keyed = lookups.select(F.to_date("requested_at").alias("day"), order_key(F.col("key")).alias("order_id"))
+    counted = (keyed.where(F.col("order_id").isNotNull())
+               .groupBy("day", "order_id").agg(F.count(F.lit(1)).alias("n_requests")))
+    order = Window.partitionBy("day").orderBy(F.col("n_requests").desc(), F.col("order_id"))
+    ranked = counted.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= top)
+    # At most ``top`` orders per day: a bound that holds by construction, so
+    # both small sides are broadcast.
+    wanted = ranked.select("order_id").distinct()
+    latest = latest_by_arrival(pings.join(F.broadcast(wanted), "order_id", "left_semi"),
+                               columns=["ingest_seq", "delivery_state", "timestamp"])
+    return (ranked.join(F.broadcast(latest), "order_id", "left")
+            .select("day", "rank", "order_id", "n_requests", "ingest_seq", "delivery_state", "timestamp"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from pinglake import jobs
 from pinglake.operators import deliveries
-from pinglake.operators.deliveries import DELIVERY_DURATIONS_SQL, LATE_PINGS_SQL
+from pinglake.operators.deliveries import COURIER_DAILY_ACTIVITY_SQL, DELIVERY_DURATIONS_SQL, LATE_PINGS_SQL
+from pinglake.operators.last_location import LOOKUP_HOT_ORDERS_SQL
 from tests.fixtures import edge_log
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
 
@@ -25,6 +26,8 @@ def test_reports_match_sql(spark, request, tables):
     con = duck(d)
     assert_same(jobs.delivery_durations(spark, d), con, DELIVERY_DURATIONS_SQL)
     assert_same(jobs.late_pings(spark, d), con, LATE_PINGS_SQL)
+    assert_same(jobs.courier_daily_activity(spark, d), con, COURIER_DAILY_ACTIVITY_SQL)
+    assert_same(jobs.lookup_hot_orders(spark, d), con, LOOKUP_HOT_ORDERS_SQL)
 
 
 def _rank_percentile(values, p):
