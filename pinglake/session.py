@@ -41,11 +41,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that need somewhere to write intermediate tables, checkpoints or a
     default lake root put them under this folder, never on a machine-local
-    temporary path.
+    temporary path. When no checkpoint folder is configured, the session's
+    warehouse folder (where managed tables live, so also shared) is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
