@@ -462,7 +462,7 @@ def export_all_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     specs = exports.specs_from_table(tables.read_table(spark, tables_dir, "export_specs"))
     counted = []
     for spec in specs:
-        root = f"{exports.bucket_root(buckets, spec.bucket)}/spec={spec.spec_id}"
+        root = exports.bucket_root(buckets, spec.bucket)
         source = tables.read_table(spark, tables_dir, spec.table_name)
         path = exports.export_table(spark, source, spec, DAY, root)
         back = spark.read.text(path).where(F.col("value") != "").select(F.col("_metadata.file_name").alias("f"))
