@@ -96,8 +96,8 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(50, truncate=False)
     elif args.command == "export":
-        from pinglake.plans.export import export_table
-        print(export_table(spark, spark.read.parquet(args.source), _spec(args), args.day, args.lake_root,
+        from pinglake.plans.export import export_day
+        print(export_day(spark, spark.read.parquet(args.source), _spec(args), args.day, args.lake_root,
                            args.prune_event_date))
     elif args.command == "refresh":
         from pinglake.plans.lake import refresh_lake

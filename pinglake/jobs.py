@@ -248,19 +248,13 @@ def append_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ping as a wire message."""
-    p = _ping_log(spark, tables_dir)
-    return p.select("ingest_seq", jsonf.encode_ping(*[F.col(c) for c in
-                    ("order_id", "deliverer_id", "delivery_state", "timestamp", "latitude", "longitude")])
-                    .alias("value"))
+    return messages.encode_pings(_ping_log(spark, tables_dir)).select("ingest_seq", "value")
 
 
 def replay_log_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay stored pings as messages keyed by order and read them back."""
     out = fresh_dir(spark, "replay")
-    wire = encode_pings(spark, tables_dir).join(
-        _ping_log(spark, tables_dir).select("ingest_seq", F.col("order_id").cast("string").alias("key")),
-        "ingest_seq")
-    publish_messages(message_rows(wire), out, mode="overwrite")
+    publish_messages(message_rows(messages.encode_pings(_ping_log(spark, tables_dir))), out, mode="overwrite")
     return spark.read.parquet(out).select("ingest_seq", "key", "value")
 
 
@@ -431,9 +425,9 @@ def write_raw_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "raw-run")
     spec = _spec(spark, tables_dir, PING_LOG_SPEC_ID)
     rows = filters.filter_day(_ping_log(spark, tables_dir), spec.incremental_field, DAY)
-    jsonl_io.write_jsonl(rows, lake.raw_run_path(root, spec.schema_name, spec.table_name, DAY), spec.rows_per_file)
-    back = spark.read.schema(with_fields(PING_LOG, ("run", T.DateType()))).options(**jsonf.EXPORT_JSON_OPTIONS).json(
-        lake.raw_table_path(root, spec.schema_name, spec.table_name))
+    exports.write_raw_run(rows, root, spec, DAY)
+    back = spark.read.schema(with_fields(PING_LOG, ("run", T.DateType()))).options(
+        **jsonf.EXPORT_JSON_OPTIONS).json(lake.raw_table_path(root, spec.schema_name, spec.table_name))
     return back.select("run", *PING_LOG_COLUMNS)
 
 
@@ -441,7 +435,7 @@ def export_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ping log's 2026-03-15 exported to the raw layer and read back."""
     root = fresh_dir(spark, "export-day")
     spec = _spec(spark, tables_dir, PING_LOG_SPEC_ID)
-    path = exports.export_table(spark, _ping_log(spark, tables_dir), spec, DAY, root)
+    path = exports.export_day(spark, _ping_log(spark, tables_dir), spec, DAY, root)
     back = exports.read_export(spark, path, PING_LOG, DAY, with_file_name=True)
     return back.select("run", "file_name", *PING_LOG_COLUMNS)
 
@@ -451,7 +445,7 @@ def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "export-snapshot")
     spec = _spec(spark, tables_dir, COURIERS_SPEC_ID)
     source = tables.read_table(spark, tables_dir, spec.table_name)
-    path = exports.export_table(spark, source, spec, DAY, root)
+    path = exports.export_day(spark, source, spec, DAY, root)
     back = exports.read_export(spark, path, COURIERS, DAY)
     return back.select("run", *[f.name for f in COURIERS.fields])
 
@@ -464,7 +458,7 @@ def export_all_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     for spec in specs:
         root = exports.bucket_root(buckets, spec.bucket)
         source = tables.read_table(spark, tables_dir, spec.table_name)
-        path = exports.export_table(spark, source, spec, DAY, root)
+        path = exports.export_day(spark, source, spec, DAY, root)
         back = spark.read.text(path).where(F.col("value") != "").select(F.col("_metadata.file_name").alias("f"))
         counted.append(back.agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("f").alias("n_files"))
                        .select(F.lit(spec.spec_id).cast("int").alias("spec_id"), F.lit(DAY).alias("run"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.functions.time import parse_day
 from pinglake.operators.archive import purge_archived
-from pinglake.plans.export import TableSpec, export_table, record_purge_cutoff
+from pinglake.plans.export import TableSpec, export_day, record_purge_cutoff
 from pinglake.plans.lake import refresh_lake
 from pinglake.sources.lake import DEFAULT_DATABASE, read_raw, raw_table_path
 from pinglake.sources.log import append_pings
@@ -20,7 +20,7 @@ def daily_batch(spark: SparkSession, log: DataFrame, spec: TableSpec, day: str |
     run ``day + 1``: the raw table over all runs, the treated run holding
     ``day``, and the final summary rebuilt from raw. Returns the final table."""
     d = parse_day(day)
-    export_table(spark, log, spec, d, root)
+    export_day(spark, log, spec, d, root)
     return refresh_lake(spark, root, d + dt.timedelta(days=1), spec.schema_name, spec.table_name,
                         database=database)
 

@@ -32,13 +32,13 @@ def _spec(rows_per_file=10000):
 
 def test_export_day_round_trip_and_rerun(spark, sf001, workdir):
     log = jobs._ping_log(spark, sf001)
-    path = exports.export_table(spark, log, _spec(50), DAY, workdir)
+    path = exports.export_day(spark, log, _spec(50), DAY, workdir)
     back = exports.read_export(spark, path, PING_LOG, DAY, with_file_name=True)
     want = filters.filter_day(log, "timestamp", DAY)
     assert spark_rows(back.select(*PING_LOG_COLUMNS)) == spark_rows(want)
     per_file = back.groupBy("file_name").count().collect()
     assert max(r["count"] for r in per_file) <= 50 and all(r.file_name.endswith(".gz") for r in per_file)
-    exports.export_table(spark, log, _spec(50), DAY, workdir)
+    exports.export_day(spark, log, _spec(50), DAY, workdir)
     assert spark.read.schema(PING_LOG).json(path).count() == want.count()
 
 
@@ -60,8 +60,8 @@ def test_purge_cutoff_refuses_older_days(spark, sf0001, workdir):
     log = jobs._ping_log(spark, sf0001)
     exports.record_purge_cutoff(spark, workdir, "courier_ops", "ping_log", "2026-03-10")
     with pytest.raises(ValueError):
-        exports.export_table(spark, log, _spec(), "2026-03-09", workdir)
-    exports.export_table(spark, log, _spec(), "2026-03-10", workdir)
+        exports.export_day(spark, log, _spec(), "2026-03-09", workdir)
+    exports.export_day(spark, log, _spec(), "2026-03-10", workdir)
 
 
 # Five raw lines made up for the test: a good old-format record, a truncated
