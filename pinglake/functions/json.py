@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from pinglake.functions.numbers import json_double, whole_number
@@ -35,6 +36,25 @@ MESSAGE_FIELDS_DDL = (
 MESSAGE_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
 
+def finite_or_null(c: Column) -> Column:
+    """A double with NaN and infinities turned into null: JSON has no token
+    for them, and Spark would otherwise write them as the strings "NaN" and
+    "Infinity"."""
+    return F.when(F.isnan(c) | c.isin(float("inf"), float("-inf")), F.lit(None).cast("double")).otherwise(c)
+
+
+def json_ready(df: DataFrame) -> DataFrame:
+    """``df`` with every double and float column passed through
+    :func:`finite_or_null`, ready to be written as JSON."""
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            cols.append(finite_or_null(F.col(f.name)).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
 def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add an expensive column (a JSON parse) that is evaluated once per row.
 
@@ -137,8 +157,12 @@ def ping_timestamp(timestamp_text: Column) -> Column:
 
 
 def to_export_json(df: DataFrame) -> Column:
-    """A whole row as one export record (all columns, nulls written out)."""
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), EXPORT_JSON_OPTIONS)
+    """A whole row as one export record (all columns, nulls written out,
+    NaN and infinite numbers as null)."""
+    cols = [finite_or_null(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
+            for f in df.schema.fields]
+    return F.to_json(F.struct(*cols), EXPORT_JSON_OPTIONS)
 
 
 def encode_ping(order_id: Column, deliverer_id: Column, delivery_state: Column,
@@ -147,7 +171,7 @@ def encode_ping(order_id: Column, deliverer_id: Column, delivery_state: Column,
     return F.to_json(
         F.struct(order_id.alias("order_id"), deliverer_id.alias("deliverer_id"),
                  delivery_state.alias("delivery_state"), timestamp.alias("timestamp"),
-                 latitude.alias("latitude"), longitude.alias("longitude")),
+                 finite_or_null(latitude).alias("latitude"), finite_or_null(longitude).alias("longitude")),
         EXPORT_JSON_OPTIONS,
     )
 

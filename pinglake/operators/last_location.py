@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pinglake.functions.json import lookup_timestamp_text
+from pinglake.functions.json import finite_or_null, lookup_timestamp_text
 from pinglake.functions.numbers import order_key
 from pinglake.operators.joins import BROADCAST_MAX_ROWS
 from pinglake.operators.validate import LOOKUP_ERROR_MESSAGE
@@ -113,7 +113,7 @@ def _lookup_record() -> Column:
     return F.struct(
         F.col("ingest_seq"), F.col("order_id"), F.col("deliverer_id"), F.col("delivery_state"),
         lookup_timestamp_text(F.col("timestamp")).alias("timestamp"),
-        F.col("latitude"), F.col("longitude"),
+        finite_or_null(F.col("latitude")).alias("latitude"), finite_or_null(F.col("longitude")).alias("longitude"),
     )
 
 

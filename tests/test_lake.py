@@ -35,7 +35,8 @@ def test_export_day_round_trip_and_rerun(spark, sf001, workdir):
     path = exports.export_day(spark, log, _spec(50), DAY, workdir)
     back = exports.read_export(spark, path, PING_LOG, DAY, with_file_name=True)
     want = filters.filter_day(log, "timestamp", DAY)
-    assert spark_rows(back.select(*PING_LOG_COLUMNS)) == spark_rows(want)
+    # JSON has no NaN: non-finite coordinates come back as null.
+    assert spark_rows(back.select(*PING_LOG_COLUMNS)) == spark_rows(jsonf.json_ready(want))
     per_file = back.groupBy("file_name").count().collect()
     assert max(r["count"] for r in per_file) <= 50 and all(r.file_name.endswith(".gz") for r in per_file)
     exports.export_day(spark, log, _spec(50), DAY, workdir)
@@ -49,8 +50,8 @@ def test_export_text_keeps_nulls_and_non_ascii(spark, workdir):
     jsonl.write_jsonl(df, workdir, 10)
     files = glob.glob(os.path.join(_local(workdir), "*.json.gz"))
     text = "".join(gzip.open(f, "rt", encoding="utf-8").read() for f in files)
-    rec = json.loads(text.strip().replace("NaN", "null"))
-    assert rec["order_id"] is None and "café ü" in text and "\\u00e9" not in text
+    rec = json.loads(text.strip())
+    assert rec["order_id"] is None and rec["longitude"] is None and "café ü" in text and "\\u00e9" not in text
     assert rec["timestamp"] == "2024-01-01T10:00:00.000005" and rec["event_date"] == "2024-01-01"
     back = jsonl.read_jsonl(spark, workdir, PING_LOG).first()
     assert back.timestamp == dt.datetime(2024, 1, 1, 10, 0, 0, 5) and back.payload == '{"note": "café ü"}'
@@ -118,7 +119,7 @@ def test_refresh_lake_from_exports(spark, sf001, workdir):
     assert spark_rows(spark.table(final)) == spark_rows(summary.daily_state_summary(dated))
     treated = spark.table("lake_refresh_test.treated_ping_log").where(F.col("run") == dt.date(2026, 3, 16))
     want = filters.project_pings(filters.filter_day(log, "timestamp", DAY))
-    assert spark_rows(treated.drop("run")) == spark_rows(want)
+    assert spark_rows(treated.drop("run")) == spark_rows(jsonf.json_ready(want))
 
 
 def test_treated_slice_prunes_run_partitions(spark, sf001, workdir):
@@ -134,7 +135,7 @@ def test_lake_round_trip_loses_nothing(spark, odd):
     back = jobs.lake_round_trip(spark, odd)
     log = jobs._ping_log(spark, odd).where(F.col("timestamp").isNotNull())
     want = log.select(F.to_date("timestamp").alias("run"), *PING_LOG_COLUMNS)
-    assert spark_rows(back) == spark_rows(want)
+    assert spark_rows(back) == spark_rows(jsonf.json_ready(want))
 
 
 def test_snapshot_and_scan(spark, sf001):
@@ -177,6 +178,7 @@ def test_export_records_and_wire_messages(spark, odd):
     for r in jobs.to_export_json(spark, odd).collect():
         rec = json.loads(r.record)
         src = log[r.ingest_seq]
+        assert "NaN" not in json.dumps({k: rec[k] for k in ("latitude", "longitude")})
         assert set(rec) == set(PING_LOG_COLUMNS) and rec["payload"] == src.payload
         assert rec["timestamp"] == (src.timestamp.strftime("%Y-%m-%dT%H:%M:%S.%f") if src.timestamp else None)
     for r in jobs.replay_log_to_topic(spark, odd).collect():
