@@ -74,7 +74,7 @@ def daily_state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily state summary estimated with HyperLogLog++ sketches."""
+    """The daily state summary estimated with HyperLogLog sketches."""
     return summary.approx_daily_state_summary(_ping_log(spark, tables_dir))
 
 
