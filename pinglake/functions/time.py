@@ -38,6 +38,26 @@ def parse_iso_timestamp(text: Column) -> Column:
     return F.when(ok, utc)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time, independent of the
+    session and Python time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _as_utc_instant(ts: Column) -> Column:
+    return F.concat(ts.cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """``end - start`` in seconds (microsecond precision) for wall-clock
+    timestamps, with no time-zone or daylight-saving shift.
+
+    Both times are read as UTC instants first: Spark's own difference of
+    TIMESTAMP_NTZ values follows the session zone's daylight-saving rules.
+    """
+    return (F.unix_micros(_as_utc_instant(end)) - F.unix_micros(_as_utc_instant(start))) / F.lit(1e6)
+
+
 def event_date(ts: Column) -> Column:
     """Calendar date of a wall-clock timestamp (no zone shift)."""
     return F.to_date(ts)

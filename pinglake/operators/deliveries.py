@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinglake.functions.time import seconds_between
 from pinglake.operators.joins import broadcast_if_small
 
 START, ARRIVED = "start", "arrived"
@@ -62,9 +63,9 @@ def delivery_durations(pings: DataFrame) -> DataFrame:
                       F.min(F.when(state == ARRIVED, ts)).alias("arrived_at"),
                       F.count(F.lit(1)).alias("n_pings")))
     done = per_order.where(F.col("started_at").isNotNull() & F.col("arrived_at").isNotNull())
-    micros = F.unix_micros(F.col("arrived_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
     return done.select("order_id", F.to_date("started_at").alias("day"), "started_at", "arrived_at",
-                       (micros / F.lit(1e6)).alias("duration_seconds"), "n_pings")
+                       seconds_between(F.col("started_at"), F.col("arrived_at")).alias("duration_seconds"),
+                       "n_pings")
 
 
 def daily_delivery_times(durations: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -127,9 +128,8 @@ def courier_daily_activity(pings: DataFrame, couriers: DataFrame, max_broadcast_
              .groupBy("deliverer_id", F.to_date(ts).alias("day"))
              .agg(F.count(F.lit(1)).alias("n_pings"), F.count_distinct("order_id").alias("n_orders"),
                   F.min(ts).alias("first_ping"), F.max(ts).alias("last_ping")))
-    micros = F.unix_micros(F.col("last_ping").cast("timestamp")) - F.unix_micros(F.col("first_ping").cast("timestamp"))
     dim = broadcast_if_small(couriers.select("deliverer_id", "vehicle", "home_city"), max_broadcast_rows)
-    return (daily.withColumn("active_seconds", micros / F.lit(1e6))
+    return (daily.withColumn("active_seconds", seconds_between(F.col("first_ping"), F.col("last_ping")))
             .join(dim, "deliverer_id", "left")
             .select("deliverer_id", "day", "n_pings", "n_orders", "first_ping", "last_ping", "active_seconds",
                     "vehicle", "home_city"))

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.time import day_bounds, parse_day
+from pinglake.functions.time import day_bounds, ntz_literal, parse_day
 from pinglake.schemas import PING_FIELDS
 
 # The pings of the stuck-phone order, in DuckDB's dialect.
@@ -67,7 +67,7 @@ def filter_day(pings: DataFrame, field: str, day: str | dt.date, prune_event_dat
     """
     lo, hi = day_bounds(day)
     c = F.col(field)
-    out = pings.where((c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz")))
+    out = pings.where((c >= ntz_literal(lo)) & (c < ntz_literal(hi)))
     return _with_date_pruning(out, field, lo.date(), lo.date(), prune_event_date)
 
 
@@ -78,7 +78,7 @@ def filter_run_window(pings: DataFrame, run: str | dt.date, prune_event_date: bo
     hi = dt.datetime.combine(r, dt.time())
     lo = hi - dt.timedelta(days=1)
     c = F.col("timestamp")
-    out = pings.where(c.between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
+    out = pings.where(c.between(ntz_literal(lo), ntz_literal(hi)))
     return _with_date_pruning(out, "timestamp", lo.date(), r, prune_event_date)
 
 
