@@ -9,12 +9,15 @@ from pinglake.schemas import PING_LOG, PING_LOG_COLUMNS
 
 
 def append_pings(df: DataFrame, path: str, checkpoint: str | None = None,
-                 trigger: dict | None = None) -> StreamingQuery | None:
+                 trigger: dict | None = None, cluster_by_order: bool = True) -> StreamingQuery | None:
     """Append one row per ping to the log, partitioned by ``event_date``.
 
     Never an upsert and never deduplicated: appending the same rows twice
     stores them twice. A streaming input is written by a checkpointed file
-    sink, which commits every micro-batch exactly once.
+    sink, which commits every micro-batch exactly once. A batch append sorts
+    each task's rows by order and arrival first (no shuffle), so the Parquet
+    row groups of a day cover narrow order ranges and a lookup of one order
+    skips most of them by their statistics.
     """
     rows = df.select(*PING_LOG_COLUMNS)
     if df.isStreaming:
@@ -24,6 +27,8 @@ def append_pings(df: DataFrame, path: str, checkpoint: str | None = None,
                   .partitionBy("event_date").option("checkpointLocation", checkpoint))
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         return writer.start(path)
+    if cluster_by_order:
+        rows = rows.sortWithinPartitions("event_date", "order_id", "ingest_seq")
     rows.write.mode("append").partitionBy("event_date").parquet(path)
     return None
 
