@@ -63,6 +63,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--table", default="ping_log")
     refresh.add_argument("--closed", action="store_true")
     refresh.add_argument("--database", default="lake")
+    refresh.add_argument("--incremental", action="store_true",
+                         help="keep the registered raw table and add only the new run (no full listing)")
 
     batch = sub.add_parser("daily-batch", help="export a day, then refresh the lake with the next run")
     table_args(batch, field_required=True)
@@ -102,7 +104,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         from pinglake.plans.lake import refresh_lake
         print(refresh_lake(spark, args.lake_root, args.run, args.schema, args.table, closed=args.closed,
-                           database=args.database))
+                           database=args.database, incremental=args.incremental))
     elif args.command == "daily-batch":
         from pinglake.plans.daily import daily_batch
         print(daily_batch(spark, spark.read.parquet(args.source), _spec(args), args.day, args.lake_root,

@@ -103,20 +103,23 @@ def read_raw_tolerant(spark: SparkSession, path: str, on_malformed: str = "null"
 
 
 def register_raw_table(spark: SparkSession, root: str, schema_name: str, table_name: str,
-                       database: str = DEFAULT_DATABASE, name: str | None = None) -> str:
+                       database: str = DEFAULT_DATABASE, name: str | None = None,
+                       replace: bool = True) -> str:
     """Create the lake database if absent, then drop and recreate the external
     raw table over the existing files, partitioned by ``run``.
 
     The table stores the fields as text so older exports stay readable; use
     :func:`raw_table` for the typed view. Dropping an external table never
-    deletes its files. Partitions are not listed here: see
+    deletes its files. With ``replace=False`` an existing registration (and
+    its known partitions) is kept. Partitions are not listed here: see
     :func:`recover_partitions` and :func:`add_partition`.
     """
     qualified = f"{database}.{name or 'raw_' + table_name}"
     ensure_database(spark, database, root)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(
-        f"CREATE TABLE {qualified} ({_raw_text_schema_ddl()}) USING json "
+        f"CREATE TABLE IF NOT EXISTS {qualified} ({_raw_text_schema_ddl()}) USING json "
         f"OPTIONS (mode 'PERMISSIVE') PARTITIONED BY (run) "
         f"LOCATION '{_quote(raw_table_path(root, schema_name, table_name))}'"
     )

@@ -206,3 +206,15 @@ def test_purge_removes_only_archived_rows(spark, sf0001, workdir):
     archived = {r.ingest_seq for r in raw.where(F.col("run") < dt.date(2026, 3, 3)).collect()}
     assert {r.ingest_seq for r in kept.collect()} == {r.ingest_seq for r in log.collect()} - archived
     assert archived
+
+
+def test_incremental_refresh_adds_only_the_new_day(spark, sf0001, workdir):
+    log = jobs._ping_log(spark, sf0001)
+    exports.export_days(spark, log, _spec(), "2026-03-10", "2026-03-11", workdir)
+    lakeplans.refresh_lake(spark, workdir, "2026-03-11", database="lake_incr_test")
+    exports.export_day(spark, log, _spec(), "2026-03-12", workdir)
+    final = lakeplans.refresh_lake(spark, workdir, "2026-03-13", database="lake_incr_test", incremental=True)
+    runs = {r.run for r in spark.table("lake_incr_test.raw_ping_log").select("run").distinct().collect()}
+    assert runs == {dt.date(2026, 3, 10), dt.date(2026, 3, 11), dt.date(2026, 3, 12)}
+    dated = log.where(F.to_date("timestamp").between(dt.date(2026, 3, 10), dt.date(2026, 3, 12)))
+    assert spark_rows(spark.table(final)) == spark_rows(summary.daily_state_summary(dated))
