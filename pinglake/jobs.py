@@ -41,6 +41,7 @@ COURIERS_SPEC_ID = 2
 REPORT_AFTER = dt.date(2026, 3, 10)
 PAGE_PART, PAGE_SIZE = 2, 10
 BACKFILL_FIRST, BACKFILL_LAST = dt.date(2026, 3, 1), dt.date(2026, 3, 28)
+STALE_AS_OF, STALE_AFTER = dt.datetime(2026, 3, 28, 12, 0), dt.timedelta(hours=2)
 
 
 def _ping_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +122,11 @@ def late_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.late_pings(_ping_log(spark, tables_dir))
 
 
+def stale_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders not arrived whose phones were silent for over two hours on 2026-03-28 at noon."""
+    return deliveries.stale_orders(_ping_log(spark, tables_dir), STALE_AS_OF, STALE_AFTER)
+
+
 def courier_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pings, orders and active time per courier and day, with courier attributes."""
     return deliveries.courier_daily_activity(_ping_log(spark, tables_dir),

@@ -7,10 +7,12 @@ are not guessed at.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.time import seconds_between
+from pinglake.functions.time import ntz_literal, seconds_between
 from pinglake.operators.joins import broadcast_if_small
 
 START, ARRIVED = "start", "arrived"
@@ -133,3 +135,35 @@ def courier_daily_activity(pings: DataFrame, couriers: DataFrame, max_broadcast_
             .join(dim, "deliverer_id", "left")
             .select("deliverer_id", "day", "n_pings", "n_orders", "first_ping", "last_ping", "active_seconds",
                     "vehicle", "home_city"))
+
+
+# Orders not arrived and silent for over two hours as of 2026-03-28 12:00, in DuckDB's dialect.
+STALE_ORDERS_SQL = """
+SELECT order_id, MAX("timestamp") AS last_seen, COUNT(*) AS n_pings,
+       (epoch_us(TIMESTAMP '2026-03-28 12:00:00') - epoch_us(MAX("timestamp"))) / 1e6 AS silent_seconds
+FROM ping_log
+WHERE order_id IS NOT NULL AND "timestamp" <= TIMESTAMP '2026-03-28 12:00:00'
+GROUP BY order_id
+HAVING COUNT(*) FILTER (WHERE delivery_state = 'arrived') = 0
+   AND MAX("timestamp") < TIMESTAMP '2026-03-28 10:00:00'
+"""
+
+
+def stale_orders(pings: DataFrame, as_of: dt.datetime, max_silence: dt.timedelta) -> DataFrame:
+    """``order_id, last_seen, n_pings, silent_seconds``: orders with no
+    ``arrived`` ping whose latest event time up to ``as_of`` is more than
+    ``max_silence`` before it; phones that went quiet mid-delivery.
+
+    Only pings timed at or before ``as_of`` count, so a clock running ahead
+    does not hide a silent phone. One aggregation per order with a partial
+    step before the shuffle.
+    """
+    cutoff = ntz_literal(as_of)
+    ts = F.col("timestamp")
+    per_order = (pings.where(F.col("order_id").isNotNull() & (ts <= cutoff))
+                 .groupBy("order_id")
+                 .agg(F.max(ts).alias("last_seen"), F.count(F.lit(1)).alias("n_pings"),
+                      F.count(F.when(F.col("delivery_state") == ARRIVED, F.lit(1))).alias("_arrived")))
+    silent = per_order.where((F.col("_arrived") == 0) & (F.col("last_seen") < ntz_literal(as_of - max_silence)))
+    return silent.select("order_id", "last_seen", "n_pings",
+                         seconds_between(F.col("last_seen"), cutoff).alias("silent_seconds"))

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 
 from pinglake import jobs
 from pinglake.operators import deliveries
-from pinglake.operators.deliveries import COURIER_DAILY_ACTIVITY_SQL, DELIVERY_DURATIONS_SQL, LATE_PINGS_SQL
+from pinglake.operators.deliveries import (
+    COURIER_DAILY_ACTIVITY_SQL,
+    DELIVERY_DURATIONS_SQL,
+    LATE_PINGS_SQL,
+    STALE_ORDERS_SQL,
+)
 from pinglake.operators.last_location import LOOKUP_HOT_ORDERS_SQL
 from tests.fixtures import edge_log
 from tests.oracle import assert_same, duck, duck_rows, spark_rows
@@ -18,6 +23,8 @@ def test_edge_durations_and_late_pings(spark):
     assert got[43].duration_seconds == 24 * 3600 and got[43].n_pings == 4
     late = {r.day: (r.n_late_pings, r.n_orders) for r in deliveries.late_pings(edge_log(spark)).collect()}
     assert late == {dt.date(2024, 1, 1): (1, 1)}
+    stale = deliveries.stale_orders(edge_log(spark), dt.datetime(2024, 1, 2, 12), dt.timedelta(hours=2)).collect()
+    assert {r.order_id: r.silent_seconds for r in stale} == {86: 12 * 3600 - 0.001, 129: 3 * 3600}
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
@@ -28,6 +35,7 @@ def test_reports_match_sql(spark, request, tables):
     assert_same(jobs.late_pings(spark, d), con, LATE_PINGS_SQL)
     assert_same(jobs.courier_daily_activity(spark, d), con, COURIER_DAILY_ACTIVITY_SQL)
     assert_same(jobs.lookup_hot_orders(spark, d), con, LOOKUP_HOT_ORDERS_SQL)
+    assert_same(jobs.stale_orders(spark, d), con, STALE_ORDERS_SQL)
 
 
 def _rank_percentile(values, p):
