@@ -84,11 +84,47 @@ def stream_last_location(pings: DataFrame, path: str, checkpoint: str, trigger:
     return _batch_folder_sink(latest, path, checkpoint, trigger, "update")
 
 
-def current_last_locations(spark: SparkSession, path: str) -> DataFrame:
+def _location_rows(spark: SparkSession, path: str, snapshot: str | None = None,
+                   upto: int | None = None) -> DataFrame:
+    """Location rows of the update batches after ``snapshot`` (and up to batch
+    ``upto``), plus the snapshot's own rows."""
+    updates = spark.read.parquet(path)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= F.lit(upto))
+    if snapshot is None:
+        return updates.drop("batch_id")
+    snap = spark.read.parquet(snapshot)
+    done = snap.agg(F.max("upto")).first()[0]
+    if done is not None:
+        updates = updates.where(F.col("batch_id") > F.lit(done))
+    return updates.drop("batch_id").unionByName(snap.drop("upto"))
+
+
+def current_last_locations(spark: SparkSession, path: str, snapshot: str | None = None) -> DataFrame:
     """The state written by :func:`stream_last_location`: for each order, the
-    newest of its emitted updates."""
-    updates = spark.read.parquet(path).drop("batch_id")
-    return latest_by_arrival(updates, columns=LOCATION_COLUMNS).select("order_id", *LOCATION_COLUMNS)
+    newest of its emitted updates.
+
+    With ``snapshot`` (a folder written by :func:`compact_last_locations`)
+    only the updates of later micro-batches are read next to it, so reading
+    the state does not grow with the age of the stream.
+    """
+    rows = _location_rows(spark, path, snapshot)
+    return latest_by_arrival(rows, columns=LOCATION_COLUMNS).select("order_id", *LOCATION_COLUMNS)
+
+
+def compact_last_locations(spark: SparkSession, path: str, snapshot_root: str,
+                           previous: str | None = None) -> str:
+    """Fold the updates written so far (on top of a ``previous`` snapshot)
+    into a new snapshot: one row per order, tagged with the last micro-batch
+    it covers. Returns the snapshot folder, for :func:`current_last_locations`.
+    """
+    # Batches committed while compacting are left for the next snapshot.
+    upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    rows = _location_rows(spark, path, previous, upto)
+    state = latest_by_arrival(rows, columns=LOCATION_COLUMNS).select("order_id", *LOCATION_COLUMNS)
+    out = f"{snapshot_root.rstrip('/')}/snapshot-{upto}"
+    state.withColumn("upto", F.lit(upto).cast("long")).write.mode("overwrite").parquet(out)
+    return out
 
 
 def _distinct_id_rows(pings: DataFrame) -> DataFrame:

@@ -107,3 +107,20 @@ def test_lookup_stream_equals_batch(spark, sf001):
 
 def test_read_messages_keeps_every_row(spark, sf0001):
     assert spark_rows(jobs.read_messages(spark, sf0001)) == spark_rows(jobs._messages(spark, sf0001))
+
+
+def test_compacted_last_locations_equal_batch(spark, sf001, workdir):
+    pings = jobs._ping_log(spark, sf001)
+    land_rest = _land_in_two_halves(pings, f"{workdir}/src")
+    streams.stream_last_location(_stream(spark, PING_LOG, f"{workdir}/src"), f"{workdir}/out",
+                                 f"{workdir}/ck").awaitTermination()
+    first = streams.compact_last_locations(spark, f"{workdir}/out", f"{workdir}/snapshots")
+    land_rest()
+    streams.stream_last_location(_stream(spark, PING_LOG, f"{workdir}/src"), f"{workdir}/out",
+                                 f"{workdir}/ck").awaitTermination()
+    want = last_location.latest_by_arrival(pings, columns=last_location.LOCATION_COLUMNS)
+    got = streams.current_last_locations(spark, f"{workdir}/out", first)
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
+    second = streams.compact_last_locations(spark, f"{workdir}/out", f"{workdir}/snapshots", first)
+    got = streams.current_last_locations(spark, f"{workdir}/out", second)
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
