@@ -7,7 +7,7 @@ DataFrame. Jobs that write (exports, lake layers, streams) write under a fresh
 folder in the cluster's shared folder (``spark.checkpoint.dir``) and return
 what they read back from it.
 
-Run one from the command line with ``python -m pinglake <job> <tables_dir>``.
+Run one from the command line with ``python -m pinglake run <job> <tables_dir>``.
 """
 
 from __future__ import annotations
