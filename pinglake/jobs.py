@@ -21,7 +21,18 @@ from pyspark.sql import types as T
 
 from pinglake.functions import json as jsonf
 from pinglake.functions.time import day_bounds_columns
-from pinglake.operators import archive, deliveries, filters, joins, last_location, messages, parts, summary, validate
+from pinglake.operators import (
+    archive,
+    deliveries,
+    filters,
+    joins,
+    last_location,
+    messages,
+    parts,
+    summary,
+    tracks,
+    validate,
+)
 from pinglake.plans import export as exports
 from pinglake.plans import lake as lakeplans
 from pinglake.schemas import COURIERS, PING_LOG, PING_LOG_COLUMNS, with_fields
@@ -127,6 +138,11 @@ def stale_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.stale_orders(_ping_log(spark, tables_dir), STALE_AS_OF, STALE_AFTER)
 
 
+def order_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance every order travelled between consecutive pings, in kilometres."""
+    return tracks.order_distances(_ping_log(spark, tables_dir))
+
+
 def courier_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pings, orders and active time per courier and day, with courier attributes."""
     return deliveries.courier_daily_activity(_ping_log(spark, tables_dir),
