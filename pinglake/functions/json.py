@@ -146,11 +146,6 @@ def message_fields(parsed: Column) -> Column:
     )
 
 
-def parse_message(text: Column) -> Column:
-    """:func:`message_fields` of :func:`message_json` in one expression."""
-    return message_fields(message_json(text))
-
-
 def ping_timestamp(timestamp_text: Column) -> Column:
     """The ping time from its text; numbers and other text give null."""
     return parse_iso_timestamp(timestamp_text)

@@ -102,3 +102,10 @@ def test_day_bounds(spark, sf001):
         assert (r.lo, r.hi) == (lo, hi)
     with pytest.raises(ValueError):
         day_bounds("2024-02-30")
+
+
+def test_run_bounds():
+    from pinglake.functions.time import run_bounds
+    assert run_bounds("2026-03-16") == (D(2026, 3, 16), D(2026, 3, 15))
+    today = dt.date.today()
+    assert run_bounds() == (today, today - dt.timedelta(days=1))
