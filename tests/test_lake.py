@@ -218,3 +218,19 @@ def test_incremental_refresh_adds_only_the_new_day(spark, sf0001, workdir):
     assert runs == {dt.date(2026, 3, 10), dt.date(2026, 3, 11), dt.date(2026, 3, 12)}
     dated = log.where(F.to_date("timestamp").between(dt.date(2026, 3, 10), dt.date(2026, 3, 12)))
     assert spark_rows(spark.table(final)) == spark_rows(summary.daily_state_summary(dated))
+
+
+def test_empty_day_and_rerun_of_a_backfill(spark, sf0001, workdir):
+    log = jobs._ping_log(spark, sf0001)
+    path = exports.export_day(spark, log, _spec(), "2025-01-01", workdir)
+    assert exports.read_export(spark, path, PING_LOG).count() == 0
+    exports.export_days(spark, log, _spec(), "2026-03-05", "2026-03-07", workdir)
+    raw = lake.raw_table_path(workdir, "courier_ops", "ping_log")
+
+    def counts():
+        df = spark.read.schema("ingest_seq BIGINT, run DATE").json(raw)
+        return sorted(tuple(r) for r in df.groupBy("run").count().collect())
+
+    first = counts()
+    exports.export_days(spark, log, _spec(), "2026-03-05", "2026-03-07", workdir)
+    assert counts() == first
