@@ -87,20 +87,27 @@ def lookup_last_locations(lookups: DataFrame, pings: DataFrame,
 
     ``request_id, code, order_id`` and the location columns of the order's
     last-arrived ping. Invalid keys get 422; unknown orders get 200 with null
-    location columns. Pings are first semi-joined to the requested orders so
-    only those orders are aggregated. When a count proves there are at most
-    ``max_broadcast_rows`` distinct requested orders, both joins broadcast that
-    side, and the log contributes only one partial row per order and task to
-    the one shuffle; otherwise both joins shuffle, and adaptive execution
-    splits a hot order's partition.
+    location columns. When a count proves there are at most
+    ``max_broadcast_rows`` distinct requested orders, the log is filtered to
+    them inside each scan task and both joins broadcast; otherwise every
+    order's latest ping is aggregated first (one partial row per order and
+    task reaches the shuffle) and joined to the requests, where adaptive
+    execution splits the partition of a much-requested order.
     """
     keyed = lookups.select("request_id", order_key(F.col("key")).alias("order_id"))
     wanted = keyed.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     small = max_broadcast_rows > 0 and wanted.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    relevant = pings.join(F.broadcast(wanted) if small else wanted, "order_id", "left_semi")
-    latest = latest_by_arrival(relevant, columns=LOCATION_COLUMNS)
-    # At most one row per wanted order, so the same count bounds this side.
-    answered = keyed.join(F.broadcast(latest) if small else latest, "order_id", "left")
+    if small:
+        # Filter the log to the requested orders inside each scan task, then
+        # aggregate; the result has at most one row per requested order.
+        relevant = pings.join(F.broadcast(wanted), "order_id", "left_semi")
+        latest = latest_by_arrival(relevant, columns=LOCATION_COLUMNS)
+        answered = keyed.join(F.broadcast(latest), "order_id", "left")
+    else:
+        # Too many orders to broadcast: aggregate first, so every order (a hot
+        # one included) reaches the shuffle as one partial row per task.
+        latest = latest_by_arrival(pings, columns=LOCATION_COLUMNS)
+        answered = keyed.join(latest, "order_id", "left")
     return answered.select(
         "request_id",
         F.when(F.col("order_id").isNull(), F.lit(422)).otherwise(F.lit(200)).cast("int").alias("code"),

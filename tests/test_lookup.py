@@ -95,3 +95,9 @@ def test_lookup_response_agrees_with_answers(spark, sf001):
             assert reply == {"data": []}
         else:
             assert reply["data"][0]["ingest_seq"] == a.ingest_seq and reply["data"][0]["order_id"] == a.order_id
+
+
+def test_lookups_without_broadcast_match_sql(spark, odd):
+    answers = ll.lookup_last_locations(jobs._lookups(spark, odd), jobs._ping_log(spark, odd), max_broadcast_rows=0)
+    assert "BroadcastExchange" not in plan_text(answers)
+    assert_same(answers, duck(odd), LOOKUP_LAST_LOCATIONS_SQL)
