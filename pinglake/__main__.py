@@ -24,6 +24,7 @@ from pinglake.session import build_session
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs in :mod:`pinglake.jobs`."""
     return sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
                   and getattr(getattr(jobs, n), "__module__", "") == "pinglake.jobs")
 
@@ -89,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen command; returns the exit code."""
     args = _parser().parse_args(argv)
     spark = build_session(args.master)
     if args.command == "run":

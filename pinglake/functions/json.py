@@ -66,6 +66,7 @@ def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
 
 
 def strip_padding(text: Column) -> Column:
+    """Text without surrounding spaces, tabs and line breaks."""
     return F.btrim(text, F.lit(JSON_PADDING))
 
 

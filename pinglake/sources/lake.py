@@ -25,18 +25,22 @@ RAW_FIELDS = [f.name for f in RAW_RECORD.fields]
 
 
 def raw_table_path(root: str, schema_name: str, table_name: str) -> str:
+    """``<root>/raw/internal/<schema>/<table>``: the raw table folder."""
     return f"{root.rstrip('/')}/raw/internal/{schema_name}/{table_name}"
 
 
 def raw_run_path(root: str, schema_name: str, table_name: str, day: str | dt.date) -> str:
+    """The ``run=<day>`` folder of a raw table."""
     return f"{raw_table_path(root, schema_name, table_name)}/run={parse_day(day).isoformat()}"
 
 
 def treated_table_path(root: str, table_name: str) -> str:
+    """``<root>/treated/internal/<table>``: the treated table folder."""
     return f"{root.rstrip('/')}/treated/internal/{table_name}"
 
 
 def final_table_path(root: str, name: str) -> str:
+    """``<root>/final/internal/<name>``: a final table folder."""
     return f"{root.rstrip('/')}/final/internal/{name}"
 
 

@@ -8,6 +8,7 @@ from pinglake.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
