@@ -143,6 +143,11 @@ def order_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.order_distances(_ping_log(spark, tables_dir))
 
 
+def courier_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance every courier travelled per day along its orders' tracks, in kilometres."""
+    return tracks.courier_daily_distance(_ping_log(spark, tables_dir))
+
+
 def courier_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pings, orders and active time per courier and day, with courier attributes."""
     return deliveries.courier_daily_activity(_ping_log(spark, tables_dir),

@@ -38,14 +38,14 @@ def track_points(pings: DataFrame, bucket: str = "hour") -> DataFrame:
     """The pings that belong on a track, with their (order, time bucket)."""
     ok = (F.col("order_id").isNotNull() & F.col("timestamp").isNotNull()
           & _finite(F.col("latitude")) & _finite(F.col("longitude")))
-    return pings.where(ok).select("order_id", "ingest_seq", "timestamp", "latitude", "longitude",
+    return pings.where(ok).select("order_id", "ingest_seq", "deliverer_id", "timestamp", "latitude", "longitude",
                                   F.date_trunc(bucket, "timestamp").alias("bucket"))
 
 
 def track_steps(pings: DataFrame, bucket: str = "hour") -> DataFrame:
-    """``order_id, ingest_seq, timestamp, latitude, longitude, step_km``: each
-    track point with the distance from the order's previous point (null for
-    the first point of a track)."""
+    """``order_id, ingest_seq, deliverer_id, timestamp, latitude, longitude,
+    step_km``: each track point with the distance from the order's previous
+    point (null for the first point of a track)."""
     points = track_points(pings, bucket)
     order = [F.col("timestamp"), F.col("ingest_seq")]
     in_bucket = Window.partitionBy("order_id", "bucket").orderBy(*order)
@@ -61,7 +61,7 @@ def track_steps(pings: DataFrame, bucket: str = "hour") -> DataFrame:
               .join(previous, ["order_id", "bucket"]))
     prev_lat = F.coalesce(F.col("prev_lat"), F.col("before.latitude"))
     prev_lon = F.coalesce(F.when(F.col("prev_lat").isNotNull(), F.col("prev_lon")), F.col("before.longitude"))
-    return paired.select("order_id", "ingest_seq", "timestamp", "latitude", "longitude",
+    return paired.select("order_id", "ingest_seq", "deliverer_id", "timestamp", "latitude", "longitude",
                          haversine_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude")).alias("step_km"))
 
 
@@ -72,3 +72,13 @@ def order_distances(pings: DataFrame, bucket: str = "hour") -> DataFrame:
     return steps.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_points"), F.min("timestamp").alias("first_ping"),
         F.max("timestamp").alias("last_ping"), F.coalesce(F.sum("step_km"), F.lit(0.0)).alias("distance_km"))
+
+
+def courier_daily_distance(pings: DataFrame, bucket: str = "hour") -> DataFrame:
+    """``deliverer_id, day, n_points, distance_km``: per courier and event
+    date, the track points its phone sent and the distance of the steps that
+    end at them (a step belongs to the ping that ends it). Points without a
+    courier are left out."""
+    steps = track_steps(pings, bucket).where(F.col("deliverer_id").isNotNull())
+    return steps.groupBy("deliverer_id", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_points"), F.coalesce(F.sum("step_km"), F.lit(0.0)).alias("distance_km"))

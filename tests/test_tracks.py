@@ -3,7 +3,7 @@ import math
 import pytest
 
 from pinglake import jobs
-from pinglake.operators.tracks import EARTH_RADIUS_KM, order_distances, track_steps
+from pinglake.operators.tracks import EARTH_RADIUS_KM, courier_daily_distance, order_distances, track_steps
 
 
 def _haversine(a, b):
@@ -48,3 +48,20 @@ def test_tracks_equal_walking_each_order(spark, request, tables, bucket):
         r = got[oid]
         assert (r.n_points, r.first_ping, r.last_ping) == (n, first, last)
         assert abs(r.distance_km - total) < 1e-6 * max(1.0, total)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_courier_daily_distance_sums_steps(spark, request, tables):
+    pings = jobs._ping_log(spark, request.getfixturevalue(tables))
+    rows = pings.collect()
+    steps, _ = brute_force(rows)
+    want = {}
+    for r in rows:
+        if r.ingest_seq in steps and r.deliverer_id is not None:
+            key = (r.deliverer_id, r.timestamp.date())
+            n, total = want.get(key, (0, 0.0))
+            want[key] = (n + 1, total + (steps[r.ingest_seq] or 0.0))
+    got = {(r.deliverer_id, r.day): (r.n_points, r.distance_km) for r in courier_daily_distance(pings).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, total) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - total) < 1e-6 * max(1.0, total)
