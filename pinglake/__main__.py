@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--table", required=True)
         p.add_argument("--field", required=field_required, help="day column; omit for a full snapshot")
         p.add_argument("--rows-per-file", type=int, default=10000)
-        p.add_argument("--day", required=True)
+        p.add_argument("--day", help="data day, YYYY-MM-DD (default: yesterday)")
         p.add_argument("--lake-root", required=True)
         p.add_argument("--prune-event-date", action="store_true",
                        help="the source is a pinglake log partitioned by the date of timestamp")
@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = sub.add_parser("refresh", help="register raw, write the treated run, rebuild the summary")
     refresh.add_argument("--lake-root", required=True)
-    refresh.add_argument("--run", required=True)
+    refresh.add_argument("--run", help="processing day, YYYY-MM-DD (default: today)")
     refresh.add_argument("--schema", default="courier_ops")
     refresh.add_argument("--table", default="ping_log")
     refresh.add_argument("--closed", action="store_true")
@@ -91,7 +91,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line and run the chosen command; returns the exit code."""
+    from pinglake.functions.time import run_bounds
     args = _parser().parse_args(argv)
+    today, yesterday = run_bounds()
+    if getattr(args, "day", "") is None:
+        args.day = yesterday
+    if getattr(args, "run", "") is None:
+        args.run = today
     spark = build_session(args.master)
     if args.command == "run":
         df = getattr(jobs, args.job)(spark, args.tables_dir)
