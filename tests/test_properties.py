@@ -90,3 +90,42 @@ def test_iso_timestamp_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(parse_iso_timestamp(F.col("t"))).collect()]
     assert got == [iso(v) for v in values]
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**12, 10**12) | st.text(max_size=6)
+    | st.floats(allow_nan=False, allow_infinity=False, width=32),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
+        st.sampled_from(["order_id", "ORDER_ID", "a", "state", "é"]), inner, max_size=3),
+    max_leaves=6,
+)
+
+
+@st.composite
+def bodies(draw):
+    import json
+    value = draw(json_values)
+    text = json.dumps(value, ensure_ascii=draw(st.booleans()))
+    if draw(st.booleans()):
+        text = json.dumps(text)
+    pad = draw(st.sampled_from(["", " ", "\n", "\t ", "\r\n"]))
+    return pad + text + pad
+
+
+@SETTINGS
+@given(st.lists(bodies(), min_size=30, max_size=120))
+def test_request_verdict_rule(spark, values):
+    import json
+    from pinglake.operators.validate import validate_requests
+    from tests.test_requests import expected_code
+    df = spark.createDataFrame([(i, None, b) for i, b in enumerate(values)],
+                               "request_id bigint, received_at timestamp_ntz, body string")
+    got = {r.request_id: r for r in validate_requests(df).collect()}
+    for i, body in enumerate(values):
+        want = expected_code(body)
+        assert got[i].code == want, body
+        if want == 200:
+            value = json.loads(body)
+            if isinstance(value, str):
+                value = json.loads(value)
+            assert json.loads(got[i].payload) == value
