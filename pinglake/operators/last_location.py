@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pinglake.functions.json import finite_or_null, lookup_timestamp_text
 from pinglake.functions.numbers import order_key
 from pinglake.operators.joins import BROADCAST_MAX_ROWS
+
+# Requested orders up to this many are pushed into the scan as a literal list.
+PUSHDOWN_MAX_KEYS = 1000
 from pinglake.operators.validate import LOOKUP_ERROR_MESSAGE
 
 LOCATION_COLUMNS = ["ingest_seq", "deliverer_id", "delivery_state", "timestamp", "latitude", "longitude"]
@@ -89,18 +92,29 @@ def lookup_last_locations(lookups: DataFrame, pings: DataFrame,
     last-arrived ping. Invalid keys get 422; unknown orders get 200 with null
     location columns. When a count proves there are at most
     ``max_broadcast_rows`` distinct requested orders, the log is filtered to
-    them inside each scan task and both joins broadcast; otherwise every
+    them inside each scan task (as a literal list pushed into the Parquet
+    scan when there are at most ``PUSHDOWN_MAX_KEYS``) and both joins
+    broadcast; otherwise every
     order's latest ping is aggregated first (one partial row per order and
     task reaches the shuffle) and joined to the requests, where adaptive
     execution splits the partition of a much-requested order.
     """
     keyed = lookups.select("request_id", order_key(F.col("key")).alias("order_id"))
     wanted = keyed.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    small = max_broadcast_rows > 0 and wanted.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    if small:
-        # Filter the log to the requested orders inside each scan task, then
-        # aggregate; the result has at most one row per requested order.
+    # One count, capped, proves how many orders are asked for.
+    n = wanted.limit(max_broadcast_rows + 1).count() if max_broadcast_rows > 0 else None
+    small = n is not None and n <= max_broadcast_rows
+    few = small and n <= PUSHDOWN_MAX_KEYS
+    if few:
+        # A handful of orders: hand them to the Parquet scan as a literal list,
+        # which skips row groups whose order range holds none of them.
+        keys = [r["order_id"] for r in wanted.collect()]
+        relevant = pings.where(F.col("order_id").isin(keys))
+    elif small:
+        # Filter the log to the requested orders inside each scan task.
         relevant = pings.join(F.broadcast(wanted), "order_id", "left_semi")
+    if small:
+        # The result has at most one row per requested order.
         latest = latest_by_arrival(relevant, columns=LOCATION_COLUMNS)
         answered = keyed.join(F.broadcast(latest), "order_id", "left")
     else:

@@ -101,3 +101,14 @@ def test_lookups_without_broadcast_match_sql(spark, odd):
     answers = ll.lookup_last_locations(jobs._lookups(spark, odd), jobs._ping_log(spark, odd), max_broadcast_rows=0)
     assert "BroadcastExchange" not in plan_text(answers)
     assert_same(answers, duck(odd), LOOKUP_LAST_LOCATIONS_SQL)
+
+
+def test_few_lookups_push_keys_into_the_scan(spark, odd):
+    pings = jobs._ping_log(spark, odd)
+    few = _lookups(spark, ["43", "9900000043", " 10000000001", "abc"])
+    plan = plan_text(ll.lookup_last_locations(few, pings))
+    assert "PushedFilters: [In(order_id" in plan or "In(order_id," in plan
+    many = jobs._lookups(spark, odd)
+    for answers in (ll.lookup_last_locations(many, pings), ll.lookup_last_locations(many, pings, max_broadcast_rows=5),
+                    ll.lookup_last_locations(many, pings, max_broadcast_rows=0)):
+        assert_same(answers, duck(odd), LOOKUP_LAST_LOCATIONS_SQL)
