@@ -58,6 +58,27 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(_as_utc_instant(end)) - F.unix_micros(_as_utc_instant(start))) / F.lit(1e6)
 
 
+def wall_clock_bucket(ts: Column, unit: str) -> Column:
+    """A number for the ``unit`` (``year``, ``day``, ``hour`` or ``minute``)
+    that a wall-clock timestamp falls in, counted from the epoch's wall-clock
+    fields, so no session time zone or daylight-saving change can move it."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    if unit == "year":
+        return F.year(ts).cast("long")
+    if unit == "day":
+        return days
+    if unit == "hour":
+        return days * 24 + F.hour(ts)
+    if unit == "minute":
+        return (days * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    raise ValueError(f"unknown bucket unit {unit!r}")
+
+
+def start_of_hour(ts: Column) -> Column:
+    """The wall-clock hour a timestamp falls in, as TIMESTAMP_NTZ."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def event_date(ts: Column) -> Column:
     """Calendar date of a wall-clock timestamp (no zone shift)."""
     return F.to_date(ts)

@@ -143,6 +143,11 @@ def order_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.order_distances(_ping_log(spark, tables_dir))
 
 
+def hourly_active_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders under way in each hour: a ping in the hour and not arrived before it."""
+    return deliveries.hourly_active_orders(_ping_log(spark, tables_dir))
+
+
 def courier_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance every courier travelled per day along its orders' tracks, in kilometres."""
     return tracks.courier_daily_distance(_ping_log(spark, tables_dir))

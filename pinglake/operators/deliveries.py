@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.time import ntz_literal, seconds_between
+from pinglake.functions.time import ntz_literal, seconds_between, start_of_hour
 from pinglake.operators.joins import broadcast_if_small
 
 START, ARRIVED = "start", "arrived"
@@ -167,3 +167,34 @@ def stale_orders(pings: DataFrame, as_of: dt.datetime, max_silence: dt.timedelta
     silent = per_order.where((F.col("_arrived") == 0) & (F.col("last_seen") < ntz_literal(as_of - max_silence)))
     return silent.select("order_id", "last_seen", "n_pings",
                          seconds_between(F.col("last_seen"), cutoff).alias("silent_seconds"))
+
+
+# Orders with a ping in each hour that had not arrived before it, in DuckDB's dialect.
+HOURLY_ACTIVE_ORDERS_SQL = """
+WITH p AS (
+  SELECT DISTINCT order_id, date_trunc('hour', "timestamp") AS hour FROM ping_log
+  WHERE order_id IS NOT NULL AND "timestamp" IS NOT NULL
+), a AS (
+  SELECT order_id, MIN("timestamp") AS arrived_at FROM ping_log
+  WHERE order_id IS NOT NULL AND delivery_state = 'arrived' GROUP BY order_id
+)
+SELECT p.hour, COUNT(*) AS active_orders
+FROM p LEFT JOIN a ON p.order_id = a.order_id
+WHERE a.arrived_at IS NULL OR a.arrived_at >= p.hour
+GROUP BY p.hour
+"""
+
+
+def hourly_active_orders(pings: DataFrame) -> DataFrame:
+    """``hour, active_orders``: per wall-clock hour, the orders with a ping in
+    that hour that had not arrived before it began (no ``arrived`` ping timed
+    earlier). Both sides are aggregates (one row per order and hour, one row
+    per arrived order) before they meet, so a hot order costs a row per hour.
+    """
+    timed = pings.where(F.col("order_id").isNotNull() & F.col("timestamp").isNotNull())
+    per_hour = timed.select("order_id", start_of_hour(F.col("timestamp")).alias("hour")).distinct()
+    arrived = (pings.where(F.col("order_id").isNotNull() & (F.col("delivery_state") == ARRIVED))
+               .groupBy("order_id").agg(F.min("timestamp").alias("arrived_at")))
+    active = per_hour.join(arrived, "order_id", "left").where(
+        F.col("arrived_at").isNull() | (F.col("arrived_at") >= F.col("hour")))
+    return active.groupBy("hour").agg(F.count(F.lit(1)).alias("active_orders"))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pinglake.functions.time import wall_clock_bucket
+
 # Mean Earth radius in kilometres, for great-circle distances.
 EARTH_RADIUS_KM = 6371.0088
 
@@ -39,7 +41,7 @@ def track_points(pings: DataFrame, bucket: str = "hour") -> DataFrame:
     ok = (F.col("order_id").isNotNull() & F.col("timestamp").isNotNull()
           & _finite(F.col("latitude")) & _finite(F.col("longitude")))
     return pings.where(ok).select("order_id", "ingest_seq", "deliverer_id", "timestamp", "latitude", "longitude",
-                                  F.date_trunc(bucket, "timestamp").alias("bucket"))
+                                  wall_clock_bucket(F.col("timestamp"), bucket).alias("bucket"))
 
 
 def track_steps(pings: DataFrame, bucket: str = "hour") -> DataFrame:

@@ -9,6 +9,7 @@ from pinglake.operators import deliveries
 from pinglake.operators.deliveries import (
     COURIER_DAILY_ACTIVITY_SQL,
     DELIVERY_DURATIONS_SQL,
+    HOURLY_ACTIVE_ORDERS_SQL,
     LATE_PINGS_SQL,
     STALE_ORDERS_SQL,
 )
@@ -36,6 +37,7 @@ def test_reports_match_sql(spark, request, tables):
     assert_same(jobs.courier_daily_activity(spark, d), con, COURIER_DAILY_ACTIVITY_SQL)
     assert_same(jobs.lookup_hot_orders(spark, d), con, LOOKUP_HOT_ORDERS_SQL)
     assert_same(jobs.stale_orders(spark, d), con, STALE_ORDERS_SQL)
+    assert_same(jobs.hourly_active_orders(spark, d), con, HOURLY_ACTIVE_ORDERS_SQL)
 
 
 def _rank_percentile(values, p):

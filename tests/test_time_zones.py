@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pinglake import jobs
 from pinglake.functions.time import parse_iso_timestamp, seconds_between
-from pinglake.operators.deliveries import COURIER_DAILY_ACTIVITY_SQL, DELIVERY_DURATIONS_SQL
+from pinglake.operators.deliveries import COURIER_DAILY_ACTIVITY_SQL, DELIVERY_DURATIONS_SQL, HOURLY_ACTIVE_ORDERS_SQL
 from pinglake.operators.filters import FILTER_DAY_SQL, FILTER_RUN_WINDOW_SQL
 from tests.oracle import assert_same, duck
 
@@ -35,3 +35,13 @@ def test_queries_match_sql_in_another_zone(new_york, sf001):
     assert_same(jobs.delivery_durations(new_york, sf001), con, DELIVERY_DURATIONS_SQL)
     assert_same(jobs.filter_day(new_york, sf001), con, FILTER_DAY_SQL)
     assert_same(jobs.filter_run_window(new_york, sf001), con, FILTER_RUN_WINDOW_SQL)
+    assert_same(jobs.hourly_active_orders(new_york, sf001), con, HOURLY_ACTIVE_ORDERS_SQL)
+
+
+def test_tracks_in_another_zone(new_york, sf001):
+    from pinglake.operators.tracks import order_distances
+    from tests.oracle import spark_rows
+    new_york.conf.set("spark.sql.session.timeZone", "UTC")
+    want = spark_rows(order_distances(jobs._ping_log(new_york, sf001)))
+    new_york.conf.set("spark.sql.session.timeZone", "America/New_York")
+    assert spark_rows(order_distances(jobs._ping_log(new_york, sf001))) == want
