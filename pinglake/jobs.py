@@ -53,6 +53,7 @@ REPORT_AFTER = dt.date(2026, 3, 10)
 PAGE_PART, PAGE_SIZE = 2, 10
 BACKFILL_FIRST, BACKFILL_LAST = dt.date(2026, 3, 1), dt.date(2026, 3, 28)
 STALE_AS_OF, STALE_AFTER = dt.datetime(2026, 3, 28, 12, 0), dt.timedelta(hours=2)
+SHIFT_GAP = dt.timedelta(minutes=30)
 
 
 def _ping_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,6 +144,11 @@ def order_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.order_distances(_ping_log(spark, tables_dir))
 
 
+def courier_shift_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of over half an hour in which a courier's phone sent nothing."""
+    return deliveries.courier_shift_gaps(_ping_log(spark, tables_dir), SHIFT_GAP)
+
+
 def hourly_active_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders under way in each hour: a ping in the hour and not arrived before it."""
     return deliveries.hourly_active_orders(_ping_log(spark, tables_dir))

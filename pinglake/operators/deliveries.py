@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.time import ntz_literal, seconds_between, start_of_hour
+from pinglake.functions.time import ntz_literal, seconds_between, start_of_hour, wall_clock_bucket
 from pinglake.operators.joins import broadcast_if_small
+from pinglake.operators.sequences import with_previous
 
 START, ARRIVED = "start", "arrived"
 # Accuracy of the approximate percentiles of daily delivery times (relative
@@ -198,3 +199,21 @@ def hourly_active_orders(pings: DataFrame) -> DataFrame:
     active = per_hour.join(arrived, "order_id", "left").where(
         F.col("arrived_at").isNull() | (F.col("arrived_at") >= F.col("hour")))
     return active.groupBy("hour").agg(F.count(F.lit(1)).alias("active_orders"))
+
+
+def courier_shift_gaps(pings: DataFrame, min_gap: dt.timedelta, bucket: str = "hour") -> DataFrame:
+    """``deliverer_id, day, gap_start, gap_end, gap_seconds``: every stretch
+    longer than ``min_gap`` in which a courier's phone sent nothing, between
+    two consecutive timed pings of that courier (any order), dated by its
+    start. Pairing runs per (courier, hour), so a busy courier's pings are
+    never all sorted on one task."""
+    timed = pings.where(F.col("deliverer_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "deliverer_id", "ingest_seq", "timestamp")
+    paired = with_previous(timed, "deliverer_id", wall_clock_bucket(F.col("timestamp"), bucket),
+                           ["timestamp", "ingest_seq"], ["timestamp"])
+    gap = seconds_between(F.col("prev_timestamp"), F.col("timestamp"))
+    return (paired.where(F.col("prev_timestamp").isNotNull())
+            .select("deliverer_id", F.to_date("prev_timestamp").alias("day"),
+                    F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"),
+                    gap.alias("gap_seconds"))
+            .where(F.col("gap_seconds") > F.lit(min_gap.total_seconds())))

@@ -3,18 +3,18 @@
 A track is an order's pings with a time and finite coordinates, in event-time
 order (ties by arrival). Steps between consecutive pings are measured along
 the Earth's surface. One order can hold a large share of all pings (a phone
-left on), so consecutive pings are paired within (order, hour) buckets and
-the first ping of each bucket is paired with the last ping of the order's
-previous bucket through a small per-bucket table: no window ever holds a
+left on), so consecutive pings are paired per (order, hour) bucket with
+:func:`~pinglake.operators.sequences.with_previous`: no window ever holds a
 whole order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinglake.functions.time import wall_clock_bucket
+from pinglake.operators.sequences import with_previous
 
 # Mean Earth radius in kilometres, for great-circle distances.
 EARTH_RADIUS_KM = 6371.0088
@@ -48,23 +48,12 @@ def track_steps(pings: DataFrame, bucket: str = "hour") -> DataFrame:
     """``order_id, ingest_seq, deliverer_id, timestamp, latitude, longitude,
     step_km``: each track point with the distance from the order's previous
     point (null for the first point of a track)."""
-    points = track_points(pings, bucket)
-    order = [F.col("timestamp"), F.col("ingest_seq")]
-    in_bucket = Window.partitionBy("order_id", "bucket").orderBy(*order)
-    key = F.struct(*order)
-    # First and last point of every (order, bucket); one row per bucket.
-    ends = points.groupBy("order_id", "bucket").agg(
-        F.max_by(F.struct("latitude", "longitude"), key).alias("last"))
-    by_bucket = Window.partitionBy("order_id").orderBy("bucket")
-    previous = ends.select("order_id", "bucket", F.lag("last").over(by_bucket).alias("before"))
-    paired = (points
-              .withColumn("prev_lat", F.lag("latitude").over(in_bucket))
-              .withColumn("prev_lon", F.lag("longitude").over(in_bucket))
-              .join(previous, ["order_id", "bucket"]))
-    prev_lat = F.coalesce(F.col("prev_lat"), F.col("before.latitude"))
-    prev_lon = F.coalesce(F.when(F.col("prev_lat").isNotNull(), F.col("prev_lon")), F.col("before.longitude"))
+    points = track_points(pings, bucket).drop("bucket")
+    paired = with_previous(points, "order_id", wall_clock_bucket(F.col("timestamp"), bucket),
+                           ["timestamp", "ingest_seq"], ["latitude", "longitude"])
+    step = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     return paired.select("order_id", "ingest_seq", "deliverer_id", "timestamp", "latitude", "longitude",
-                         haversine_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude")).alias("step_km"))
+                         step.alias("step_km"))
 
 
 def order_distances(pings: DataFrame, bucket: str = "hour") -> DataFrame:

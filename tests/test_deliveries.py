@@ -65,3 +65,21 @@ def test_late_pings_join_without_broadcast(spark, odd):
     big = deliveries.late_pings(jobs._ping_log(spark, odd), max_broadcast_rows=0)
     assert spark_rows(small) == spark_rows(big)
     assert big.where(F.col("n_late_pings") > 0).count() == big.count()
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_courier_gaps_equal_walking_each_courier(spark, request, tables):
+    pings = jobs._ping_log(spark, request.getfixturevalue(tables))
+    by_courier = {}
+    for r in pings.collect():
+        if r.deliverer_id is not None and r.timestamp is not None:
+            by_courier.setdefault(r.deliverer_id, []).append((r.timestamp, r.ingest_seq))
+    want = set()
+    for cid, pts in by_courier.items():
+        pts.sort()
+        for (a, _), (b, _) in zip(pts, pts[1:]):
+            if (b - a).total_seconds() > 1800:
+                want.add((cid, a.date(), a, b, round((b - a).total_seconds(), 6)))
+    got = {(r.deliverer_id, r.day, r.gap_start, r.gap_end, round(r.gap_seconds, 6))
+           for r in deliveries.courier_shift_gaps(pings, dt.timedelta(minutes=30), "hour").collect()}
+    assert want and got == want
