@@ -144,6 +144,11 @@ def order_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.order_distances(_ping_log(spark, tables_dir))
 
 
+def order_state_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of delivery state along each order's pings, with the time spent before it."""
+    return deliveries.order_state_transitions(_ping_log(spark, tables_dir))
+
+
 def courier_shift_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of over half an hour in which a courier's phone sent nothing."""
     return deliveries.courier_shift_gaps(_ping_log(spark, tables_dir), SHIFT_GAP)

@@ -217,3 +217,28 @@ def courier_shift_gaps(pings: DataFrame, min_gap: dt.timedelta, bucket: str = "h
                     F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"),
                     gap.alias("gap_seconds"))
             .where(F.col("gap_seconds") > F.lit(min_gap.total_seconds())))
+
+
+def order_state_transitions(pings: DataFrame, bucket: str = "hour") -> DataFrame:
+    """``order_id, ingest_seq, timestamp, from_state, to_state, seconds_in_from``:
+    every change of delivery state along an order's timed pings in event-time
+    order (ties by arrival), starting with the first ping (from null), and the
+    time since the previous change. States compare as stored, null included.
+
+    Both steps pair rows with their predecessor per (order, hour) bucket, the
+    second over the changes only, so no window holds a whole order.
+    """
+    timed = pings.where(F.col("order_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "order_id", "ingest_seq", "timestamp", "delivery_state")
+    hour = wall_clock_bucket(F.col("timestamp"), bucket)
+    order = ["timestamp", "ingest_seq"]
+    stepped = with_previous(timed, "order_id", hour, order, ["delivery_state", "ingest_seq"])
+    changes = stepped.where(F.col("prev_ingest_seq").isNull()
+                            | ~F.col("prev_delivery_state").eqNullSafe(F.col("delivery_state")))
+    changes = changes.select("order_id", "ingest_seq", "timestamp",
+                             F.col("prev_delivery_state").alias("from_state"),
+                             F.col("delivery_state").alias("to_state"))
+    timed_changes = with_previous(changes, "order_id", hour, order, ["timestamp"])
+    return timed_changes.select(
+        "order_id", "ingest_seq", "timestamp", "from_state", "to_state",
+        seconds_between(F.col("prev_timestamp"), F.col("timestamp")).alias("seconds_in_from"))

@@ -83,3 +83,26 @@ def test_courier_gaps_equal_walking_each_courier(spark, request, tables):
     got = {(r.deliverer_id, r.day, r.gap_start, r.gap_end, round(r.gap_seconds, 6))
            for r in deliveries.courier_shift_gaps(pings, dt.timedelta(minutes=30), "hour").collect()}
     assert want and got == want
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_state_transitions_equal_walking_each_order(spark, request, tables):
+    pings = jobs._ping_log(spark, request.getfixturevalue(tables))
+    by_order = {}
+    for r in pings.collect():
+        if r.order_id is not None and r.timestamp is not None:
+            by_order.setdefault(r.order_id, []).append((r.timestamp, r.ingest_seq, r.delivery_state))
+    want = set()
+    for oid, pts in by_order.items():
+        pts.sort(key=lambda p: (p[0], p[1]))
+        last_state, last_change = None, None
+        for i, (ts, seq, state) in enumerate(pts):
+            if i == 0 or state != last_state:
+                secs = None if last_change is None else round((ts - last_change).total_seconds(), 6)
+                want.add((oid, seq, ts, None if i == 0 else last_state, state, secs))
+                last_change = ts
+            last_state = state
+    got = {(r.order_id, r.ingest_seq, r.timestamp, r.from_state, r.to_state,
+            None if r.seconds_in_from is None else round(r.seconds_in_from, 6))
+           for r in deliveries.order_state_transitions(pings).collect()}
+    assert want and got == want
