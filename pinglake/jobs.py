@@ -144,6 +144,11 @@ def order_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.order_distances(_ping_log(spark, tables_dir))
 
 
+def zone_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pings and distinct couriers per day on a grid of about one kilometre."""
+    return deliveries.zone_heatmap(_ping_log(spark, tables_dir))
+
+
 def order_state_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of delivery state along each order's pings, with the time spent before it."""
     return deliveries.order_state_transitions(_ping_log(spark, tables_dir))

@@ -12,6 +12,7 @@ from pinglake.operators.deliveries import (
     HOURLY_ACTIVE_ORDERS_SQL,
     LATE_PINGS_SQL,
     STALE_ORDERS_SQL,
+    ZONE_HEATMAP_SQL,
 )
 from pinglake.operators.last_location import LOOKUP_HOT_ORDERS_SQL
 from tests.fixtures import edge_log
@@ -38,6 +39,7 @@ def test_reports_match_sql(spark, request, tables):
     assert_same(jobs.lookup_hot_orders(spark, d), con, LOOKUP_HOT_ORDERS_SQL)
     assert_same(jobs.stale_orders(spark, d), con, STALE_ORDERS_SQL)
     assert_same(jobs.hourly_active_orders(spark, d), con, HOURLY_ACTIVE_ORDERS_SQL)
+    assert_same(jobs.zone_heatmap(spark, d), con, ZONE_HEATMAP_SQL)
 
 
 def _rank_percentile(values, p):
