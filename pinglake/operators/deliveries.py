@@ -1,5 +1,7 @@
-"""Delivery reports over the ping log: how long deliveries took, and how
-many pings reached the store after their order had already arrived.
+"""Delivery reports over the ping log: how long deliveries took, pings that
+reached the store after their order had arrived, orders whose phones went
+silent, state changes along each order, orders under way per hour, courier
+activity and silent gaps, and a daily coverage grid.
 
 States are matched exactly as stored (``start``, ``arrived``); other spellings
 are not guessed at.
