@@ -15,3 +15,22 @@ def test_export_then_refresh(spark, sf0001, workdir):
     want = spark.read.parquet(source).where(F.to_date("timestamp") == dt.date(2026, 3, 15)).count()
     assert raw.count() == want
     assert spark.table("lake_cli_test.daily_state_summary").count() > 0
+
+
+def test_ingest_then_purge(spark, sf0001, workdir):
+    from pinglake.operators.messages import messages_to_pings
+    from pinglake.sources.log import read_log
+    from tests.oracle import spark_rows
+    messages = spark.read.parquet(f"{sf0001}/location_messages.parquet")
+    messages.write.parquet(f"{workdir}/topic")
+    assert main(["ingest", "--messages", f"{workdir}/topic", "--log", f"{workdir}/log",
+                 "--rejects", f"{workdir}/rejects", "--checkpoint", f"{workdir}/_ck"]) == 0
+    log = read_log(spark, f"{workdir}/log")
+    assert spark_rows(log) == spark_rows(messages_to_pings(messages))
+    assert main(["export", "--source", f"{workdir}/log", "--schema", "courier_ops", "--table", "ping_log",
+                 "--field", "timestamp", "--day", "2026-03-05", "--lake-root", workdir]) == 0
+    assert main(["purge", "--log", f"{workdir}/log", "--lake-root", workdir, "--before", "2026-03-06",
+                 "--out", f"{workdir}/log-next"]) == 0
+    kept = read_log(spark, f"{workdir}/log-next")
+    gone = log.where(F.to_date("timestamp") == dt.date(2026, 3, 5)).count()
+    assert kept.count() == log.count() - gone
