@@ -129,3 +129,47 @@ def test_request_verdict_rule(spark, values):
             if isinstance(value, str):
                 value = json.loads(value)
             assert json.loads(got[i].payload) == value
+
+
+# Spark's JSON readers hold a number written with a fraction or exponent as a
+# double, so beyond 2**53 its written digits are not kept; within that range a
+# whole double is exact, and that is the range generated here.
+field_values = st.one_of(
+    st.none(), st.booleans(), st.integers(-10**15, 10**15),
+    st.floats(min_value=-2.0**53, max_value=2.0**53, allow_infinity=False, width=64), st.just(float("nan")),
+    st.integers(0, 10**12).map(str), st.integers(0, 10**6).map(lambda i: f"{i}.0"), st.text(max_size=5),
+    st.lists(st.integers(), max_size=2),
+)
+stamps_or_junk = st.one_of(stamps, st.text(max_size=10), st.integers(0, 2 * 10**12), st.none())
+
+
+@st.composite
+def messages(draw):
+    import json
+    obj = {}
+    for key in ("order_id", "deliverer_id", "delivery_state", "latitude", "longitude"):
+        if draw(st.booleans()):
+            obj[key] = draw(field_values)
+    if draw(st.booleans()):
+        obj["timestamp"] = draw(stamps_or_junk)
+    return json.dumps(obj).encode("utf-8")
+
+
+@SETTINGS
+@given(st.lists(messages(), min_size=30, max_size=120))
+def test_message_parse_rule(spark, values):
+    import datetime as dt
+    import math
+    from pinglake.operators.messages import messages_to_pings
+    from tests.test_messages import expected_pings
+    rows = [(0, i, v, "couriers/location/v1", dt.datetime(2024, 1, 1)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, value binary, topic string, published_at timestamp_ntz")
+    want = expected_pings(df.collect())
+    got = {r.ingest_seq: tuple(r)[1:] for r in messages_to_pings(df).collect()}
+    assert got.keys() == want.keys()
+    for k in got:
+        for a, b in zip(got[k], want[k]):
+            if isinstance(a, float) and isinstance(b, float):
+                assert (math.isnan(a) and math.isnan(b)) or a == b, (k, a, b)
+            else:
+                assert a == b, (k, got[k], want[k])
