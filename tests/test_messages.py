@@ -38,6 +38,10 @@ def iso(text):
 def whole(v):
     if isinstance(v, bool) or v is None:
         return None
+    if isinstance(v, str):
+        v = v.strip(" \t\r\n")
+        if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v, re.ASCII):
+            return None
     try:
         d = Decimal(str(v)) if not isinstance(v, float) else Decimal(repr(v))
     except InvalidOperation:
@@ -54,10 +58,11 @@ def number(v):
     if isinstance(v, (int, float)):
         return float(v)
     if isinstance(v, str):
-        try:
-            return float(v)
-        except ValueError:
-            return None
+        t = v.strip(" \t\r\n")
+        words = ("nan", "+nan", "-nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+        if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t, re.ASCII) or t.lower() in words:
+            return float(t)
+        return None
     return None
 
 

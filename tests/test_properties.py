@@ -45,8 +45,11 @@ def py_whole(text):
     from decimal import Decimal, InvalidOperation
     if text is None:
         return None
+    t = text.strip(" \t\r\n")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t, re.ASCII):
+        return None
     try:
-        d = Decimal(text.strip())
+        d = Decimal(t)
     except InvalidOperation:
         return None
     if not d.is_finite() or d != d.to_integral_value():
