@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pinglake.llm.tables import written
-from pinglake.llm.text import let, split_words
+from pinglake.llm.text import let, split_words, window_hashes
 
 #: Words in a window when looking for repetition inside a text.
 WINDOW_WORDS = 8
@@ -33,10 +33,6 @@ class QualityLimits:
 def repeated_window_words(words: Column, size: int = WINDOW_WORDS) -> Column:
     """How many words lie in a run of ``size`` words that occurs twice or more
     in the text, its first occurrence included."""
-    def window_hashes(w: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(w) - (size - 1)),
-                           lambda i: F.xxhash64(F.slice(w, i, size)))
-
     def repeated_starts(sorted_windows: Column) -> Column:
         same = lambda x, i: ((x["hash"] == F.get(sorted_windows, i - 1)["hash"])
                              | (x["hash"] == F.get(sorted_windows, i + 1)["hash"]))
@@ -54,7 +50,7 @@ def repeated_window_words(words: Column, size: int = WINDOW_WORDS) -> Column:
         return (F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0)
                 .otherwise(let(windows, lambda s: covered(repeated_starts(s)))))
 
-    return F.when(F.size(words) <= size, 0).otherwise(let(window_hashes(words), count))
+    return F.when(F.size(words) <= size, 0).otherwise(let(window_hashes(words, size), count))
 
 
 def measure(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:

@@ -38,11 +38,29 @@ def split_words(text: Column, between: str = WHITE_SPACE) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), between), "")
 
 
+def window_hashes(words: Column, size: int) -> Column:
+    """A 64-bit hash of every run of ``size`` words, in order; null if there
+    are fewer words.
+
+    Hashes of short runs are paired into hashes of runs twice as long, and the
+    last pairing overlaps where ``size`` is no power of two.
+    """
+    def widen(hashes: Column, by: int) -> Column:
+        return let(hashes, lambda h: F.zip_with(h, F.slice(h, by + 1, F.size(h)), lambda a, b: F.xxhash64(a, b)))
+
+    def all_windows(w: Column) -> Column:
+        hashes, run = w, 1
+        while run < size:
+            by = min(run, size - run)
+            hashes, run = widen(hashes, by), run + by
+        return F.slice(hashes, 1, F.size(w) - (size - 1))
+
+    return let(words, lambda w: F.when(F.size(w) >= size, all_windows(w)))
+
+
 def shingle_set(words: Column, size: int) -> Column:
-    """Distinct 64-bit hashes of every run of ``size`` words. Fewer words, but
-    not none, are one shingle."""
-    def hashes(w: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (size - 1), F.lit(1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, size)))
+    """Distinct 64-bit hashes of every run of ``size`` words (two or more).
+    Fewer words, but not none, are one shingle."""
     none = F.array().cast("array<bigint>")
-    return let(words, lambda w: F.when(F.size(w) == 0, none).otherwise(F.array_distinct(hashes(w))))
+    return let(words, lambda w: F.when(F.size(w) == 0, none).otherwise(
+        F.coalesce(F.array_distinct(window_hashes(w, size)), F.array(F.xxhash64(w)))))
