@@ -16,6 +16,12 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame, purpose: str) -> DataFrame:
+    """Store each row as ``doc``, a struct of all its columns, under a unique
+    ``row_key``: ids may be missing or repeated, and columns may bear any name."""
+    return written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row_key")), purpose)
+
+
 def running_totals(df: DataFrame, order: list[str], value: str, total: str, purpose: str) -> DataFrame:
     """Add ``total``: the sum of ``value`` over all rows before this one in
     ``order`` (nulls first).

@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -64,7 +65,7 @@ class TextEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.id_type).tobytes() for e in encoded]
+        return [array(self.id_type.char, e.ids).tobytes() for e in encoded]
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces; commas and full stops after a letter are encoded apart, so that the word is found again."""
