@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pinglake.llm.components import connected_components
 from pinglake.llm.tables import with_row_keys, written
@@ -27,8 +27,10 @@ from pinglake.llm.text import ascii_lower, shingle_set, split_words
 from pinglake.llm.workers import ship_package
 
 CHUNKS, CHUNK = 12, 6
-#: More differing bytes than any pair at the limit has, but for one in a hundred million.
-MAX_DISTANCE = 34
+#: More differing bytes than any pair at the limit has, but for one in a million.
+MAX_DISTANCE = 30
+#: Shingle sets up to this size together are broadcast; texts beyond it are shuffled.
+BROADCAST_BYTES = 64 << 20
 #: Hashes that are turned into signatures at once; they fit a processor's cache.
 CACHED = 1 << 15
 
@@ -46,6 +48,7 @@ def minhash(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each non-empty shingle set by its size, a checksum and its signature."""
     for batch in batches:
+        batch = batch.filter(pc.greater(pc.list_value_length(batch["shingles"]), 0))
         sets = batch["shingles"]
         hashes, ends = sets.flatten().to_numpy(), np.cumsum([0, *pc.list_value_length(sets).to_numpy()])
         edges = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], CACHED)), len(sets)))
@@ -72,20 +75,33 @@ def distance(a: Column, b: Column) -> Column:
     return F.size(F.filter(places, lambda i: F.substring(a, i, F.lit(1)) != F.substring(b, i, F.lit(1))))
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a`` and ``b``, two classes) whose full shingle sets are
-    similar enough. Sizes and signatures sort out most others beforehand."""
+def close_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a`` and ``b``, two classes) that may be similar enough by
+    their sizes and signatures, with their ``distance``."""
     facts = classes.select("class_id", "n_shingles", "signature")
-    close = (pairs.join(facts.toDF("a", "n_a", "signature_a"), "a").join(facts.toDF("b", "n_b", "signature_b"), "b")
-             .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                    & (distance(F.col("signature_a"), F.col("signature_b")) <= MAX_DISTANCE)))
-    close = written(close.select("a", "b", "n_a", "n_b"), "near-pairs")
-    wanted = close.select(F.explode(F.array("a", "b")).alias("row_key")).distinct()
-    texts = texts.join(wanted, "row_key", "left_semi")
-    shared = F.size(F.array_intersect(shingles(F.col("text_a"), size), shingles(F.col("text_b"), size)))
-    return (close.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-            .withColumn("shared", shared).where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared")))
-            .select("a", "b"))
+    return written(
+        pairs.join(facts.toDF("a", "n_a", "signature_a"), "a").join(facts.toDF("b", "n_b", "signature_b"), "b")
+        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        .select("a", "b", "n_a", "n_b", distance(F.col("signature_a"), F.col("signature_b")).alias("distance"))
+        .where(F.col("distance") <= MAX_DISTANCE), "near-pairs")
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    wanted = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("row_key"), F.col("n_a").alias("n")),
+                                            F.struct(F.col("b").alias("row_key"), F.col("n_b").alias("n")))).alias("x")).distinct()
+    texts = texts.join(wanted.select("x.row_key"), "row_key", "left_semi")
+    if 8 * (wanted.agg(F.sum("x.n")).first()[0] or 0) <= BROADCAST_BYTES:
+        # Few texts, perhaps in many pairs: all their sets go to every executor.
+        sets = F.broadcast(written(texts.select("row_key", shingles(F.col("text"), size)), "near-sets"))
+        shared = F.size(F.array_intersect("set_a", "set_b"))
+        met = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    else:
+        shared = F.size(F.array_intersect(shingles(F.col("text_a"), size), shingles(F.col("text_b"), size)))
+        met = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    # Stored before it is filtered: a filter would count the shared shingles a second time.
+    return (written(met.select("a", "b", "n_a", "n_b", shared.alias("shared")), "near-links")
+            .where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
 
 
 def shingles(text: Column, size: int) -> Column:
@@ -102,14 +118,13 @@ def near_duplicates(docs: DataFrame, size: int, percent: int = 80) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     with_sets = docs.select("row_key", "doc_id", shingles(F.col("text"), size).alias("shingles"))
-    sketches = written(with_sets.where(F.size("shingles") > 0).mapInArrow(
+    sketches = written(with_sets.mapInArrow(
         sign, "row_key long, doc_id long, n_shingles long, checksum long, signature binary"), "sketches")
     same = ["n_shingles", "checksum", "signature"]
     classes = written(sketches.groupBy(*same).agg(F.min("row_key").alias("class_id"), F.min("doc_id").alias("first_doc")),
                       "near-classes")
 
-    links = written(class_links(classes, docs.select("row_key", "text"), size, percent), "near-links")
-    groups = connected_components(links).withColumnRenamed("node", "class_id")
+    groups = class_groups(classes, docs.select("row_key", "text"), size, percent)
     grouped = classes.join(groups, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
     firsts = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     known = sketches.join(grouped.join(firsts, "component").select(*same, "component", "component_id"), same)
@@ -119,27 +134,43 @@ def near_duplicates(docs: DataFrame, size: int, percent: int = 80) -> DataFrame:
                     (-1 - F.col("row_key")).alias("component"), F.col("doc_id").alias("component_id")))
 
 
-def class_links(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links enough to connect all similar classes.
+def class_groups(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``class_id`` and ``component`` of all classes that are linked with another.
 
     First, each class is compared with one other per key, the key's smallest
     class. This joins most groups without trying all their pairs. What is left
-    are pairs that share a key but aren't connected yet.
+    are pairs that share a key but aren't connected yet. Between two
+    components, the closest pairs by signature are tried first, and the others
+    only if these don't connect them.
     """
     keys = classes.select("class_id", F.explode(chunk_keys(F.col("signature"))).alias("key"))
     shared = keys.groupBy("key").agg(F.min("class_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     met = written(keys.join(shared, "key"), "near-keys")
     pairs = met.where("class_id > first").select(F.col("first").alias("a"), F.col("class_id").alias("b")).distinct()
-    links = written(confirmed(pairs, classes, texts, size, percent), "near-links")
-
+    links = confirmed(close_pairs(pairs, classes, percent), texts, size, percent)
     groups = connected_components(links).withColumnRenamed("node", "class_id")
+
     met = (met.where("n > 2 and class_id > first").join(groups, "class_id", "left")
            .select("key", "class_id", F.coalesce("component", "class_id").alias("component")))
     split = met.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_keys = written(met.join(split.select("key"), "key", "left_semi"), "near-keys")
-    rest = (open_keys.toDF("key", "a", "component_a").join(open_keys.toDF("key", "b", "component_b"), "key")
+    met = written(met.join(split.select("key"), "key", "left_semi"), "near-keys")
+    rest = (met.toDF("key", "a", "component_a").join(met.toDF("key", "b", "component_b"), "key")
             .where("a < b and component_a <> component_b").select("a", "b").distinct())
-    return links.unionByName(confirmed(rest, classes, texts, size, percent))
+    rest = close_pairs(rest, classes, percent)
+    for tries in (1, 32, None):
+        component = lambda side: groups.toDF(side, f"component_{side}")
+        sides = [F.coalesce(f"component_{side}", side) for side in "ab"]
+        between = Window.partitionBy("low", "high").orderBy("distance", "a", "b")
+        rest = written(rest.join(component("a"), "a", "left").join(component("b"), "b", "left").where(sides[0] != sides[1])
+                       .select("a", "b", "n_a", "n_b", "distance", F.least(*sides).alias("low"), F.greatest(*sides).alias("high"))
+                       .withColumn("place", F.row_number().over(between)), "near-rest")
+        if rest.isEmpty():
+            break
+        now = F.col("place") <= tries if tries else F.lit(True)
+        links = links.unionByName(confirmed(rest.where(now), texts, size, percent))
+        groups = connected_components(links).withColumnRenamed("node", "class_id")
+        rest = rest.where(~now)
+    return groups
 
 
 def near_duplicate_report(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFrame:

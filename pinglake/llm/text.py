@@ -17,7 +17,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: neither a digit nor a letter. Characters beyond ASCII belong to words.
 NOT_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Capital letters beyond ASCII, which lower() would change.
-FOREIGN_CAPITALS = r"[^\x00-\x7F&&[\p{IsUppercase}\p{Lt}]]"
+FOREIGN_CAPITALS = r"[\x{80}-\x{10FFFF}&&[\p{IsUppercase}\p{Lt}]]"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
