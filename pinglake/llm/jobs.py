@@ -8,10 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.llm.decontaminate import contamination_report
+from pinglake.llm.line_dedup import repeated_line_report
 from pinglake.llm.mixing import mixing_report
 from pinglake.llm.near_dedup import near_duplicate_report
+from pinglake.llm.pii import find_personal_data
 from pinglake.llm.quality_rules import quality_report
 from pinglake.llm.token_files import tokenize
+from pinglake.llm.toxicity import score_toxicity
 from pinglake.sources.tables import read_table
 
 
@@ -43,3 +46,18 @@ def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, by shingles of two words."""
     return near_duplicate_report(read_table(spark, tables_dir, "documents"))
+
+
+def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of each document that repeat or nearly repeat an earlier line."""
+    return repeated_line_report(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document, learnt from the labelled ones."""
+    return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    return find_personal_data(read_table(spark, tables_dir, "documents"))
