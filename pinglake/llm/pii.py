@@ -92,7 +92,7 @@ def spelled_address(match: re.Match) -> str:
 
 def disguised(text: str, plain: set[tuple[str, int, int]]) -> set[tuple[str, int, int]]:
     """Identifiers that show only once disguises are undone, by their place in
-    the text. Those that overlap a plain one of their kind are left out."""
+    the text. Those that lie within a plain one of their kind are left out."""
     steps = [(LOOKALIKE, lambda m: LOOKALIKES[m[0]]), (BRACKETED, lambda m: "@" if m[1].lower() in ("at", "@") else "."),
              (SPELLED_ADDRESS, spelled_address), (SPELLED_DIGITS, spelled_number)]
     now = None
@@ -104,7 +104,7 @@ def disguised(text: str, plain: set[tuple[str, int, int]]) -> set[tuple[str, int
         return set()
     found = {(kind, now.starts[a], now.ends[b - 1]) for kind, a, b in detect(now.text)}
     return {(kind, a, b) for kind, a, b in found
-            if not any(kind == other and a < end and start < b for other, start, end in plain)}
+            if not any(kind == other and start <= a and b <= end for other, start, end in plain)}
 
 
 def listed(spans: set[tuple[str, int, int]]) -> str:
