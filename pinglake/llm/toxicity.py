@@ -34,7 +34,7 @@ WORD = re.compile(r"[^\W\d_]+")
 @dataclass(frozen=True)
 class TrainingLimits:
     """Bounds of the sample and the vocabulary, and the weights of the penalties."""
-    max_texts: int = 12_000
+    max_texts: int = 10_000
     min_texts_per_word: int = 5
     max_words: int = 50_000
     ridge: float = 1e-5
@@ -60,10 +60,10 @@ def features(words: set[str]) -> set[str]:
 class Rows:
     """Sets of word numbers as a sparse matrix with a scale for each word."""
 
-    def __init__(self, sets: list[list[int]], scale: np.ndarray):
+    def __init__(self, sets: list[np.ndarray], scale: np.ndarray):
         self.scale, self.width, self.height = scale, len(scale), len(sets)
-        self.row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        self.word = np.fromiter((w for s in sets for w in s), np.int64, len(self.row))
+        self.row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+        self.word = np.concatenate([np.empty(0, np.int32), *sets])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, (weights * self.scale)[self.word], self.height)
@@ -76,7 +76,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def correlation(sets: list[list[int]], y: np.ndarray, width: int) -> np.ndarray:
+def correlation(sets: list[np.ndarray], y: np.ndarray, width: int) -> np.ndarray:
     """Absolute correlation of each word's presence with the label."""
     x, n = Rows(sets, np.ones(width)), max(len(y), 1)
     share, both, rate = x.back(np.ones(len(y))) / n, x.back(y) / n, y.sum() / n
@@ -84,22 +84,26 @@ def correlation(sets: list[list[int]], y: np.ndarray, width: int) -> np.ndarray:
     return np.abs(both - share * rate) / np.maximum(spread, 1e-9)
 
 
-def fit(texts: list[set[str]], toxic: list[int], limits: TrainingLimits = TrainingLimits()) -> tuple[dict[str, float], float]:
+def fit(texts: list[str], toxic: list[int], limits: TrainingLimits = TrainingLimits()) -> tuple[dict[str, float], float]:
     """Weights of words, and the bias, by gradient descent with Adam's step sizes.
+    ``texts`` are the distinct words of each text, separated by spaces.
 
     Words are scaled by their correlation with the label, so that the many rare
     words that stand in a few toxic texts by chance weigh little.
     """
-    pairs = [(features(words), features(swapped(words))) for words in texts]
-    counts = Counter(word for words, other in pairs for word in words | other)
+    counts = Counter()
+    for text in texts:
+        counts.update(features(words := set(text.split())) | features(swapped(words)))
     common = [w for w, n in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:limits.max_words] if n >= limits.min_texts_per_word]
+    del counts
     number = {word: i for i, word in enumerate(common)}
-    numbered = lambda words: sorted(number[w] for w in words if w in number)
+    numbered = lambda words: np.array(sorted(number[w] for w in features(words) if w in number), np.int32)
     y = np.array(toxic, float)
-    scale = correlation([numbered(a) for a, _ in pairs], y, len(common))
-    x = Rows([numbered(a) for a, _ in pairs], scale)
-    named = [(a, b) for a, b in pairs if a != b]
-    original, changed = (Rows([numbered(p[side]) for p in named], scale) for side in (0, 1))
+    sets = [numbered(set(text.split())) for text in texts]
+    scale = correlation(sets, y, len(common))
+    x = Rows(sets, scale)
+    named = [words for text in texts if (words := set(text.split())) & SWAPS.keys()]
+    original, changed = Rows([numbered(w) for w in named], scale), Rows([numbered(swapped(w)) for w in named], scale)
 
     rate = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
     params = np.append(np.zeros(len(common)), np.log(rate / (1 - rate)))
@@ -123,7 +127,7 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, limits: TrainingLimits) -> tuple[list[set[str]], list[int]]:
+def training_texts(docs: DataFrame, labels: DataFrame, limits: TrainingLimits) -> tuple[list[str], list[int]]:
     """A random sample, of bounded size, of labelled texts that aren't held out.
     Executors reduce texts to their distinct words."""
     chosen = (labels.where(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", "toxic")
@@ -137,7 +141,7 @@ def training_texts(docs: DataFrame, labels: DataFrame, limits: TrainingLimits) -
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
               .mapInArrow(reduce, "doc_id long, toxic int, words string"))
     rows = sorted(map(tuple, sample.collect()))
-    return [set(words.split()) for _, _, words in rows], [toxic for _, toxic, _ in rows]
+    return [words for _, _, words in rows], [toxic for _, toxic, _ in rows]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, limits: TrainingLimits = TrainingLimits()) -> DataFrame:

@@ -169,7 +169,7 @@ def test_personal_data(docs):
 def test_classifier_ignores_group_names(docs, spark):
     draw = random.Random(3)
     texts = [set(draw.sample(prose(7, 60), 8)) | ({"vile"} if i % 4 == 0 else set()) | ({"muslim"} if i % 4 == 0 and i % 3 else set()) for i in range(400)]
-    weights, bias = fit(texts, [int(i % 4 == 0) for i in range(400)])
+    weights, bias = fit([" ".join(sorted(words)) for words in texts], [int(i % 4 == 0) for i in range(400)])
     assert sigmoid(weights["vile"] + weights["vile*"] + bias) > 0.5
     assert sigmoid(weights["muslim"] + weights["musl*"] + bias) < 0.5
     labels = spark.createDataFrame([(4, 1), (5, 0), (None, 1), (6, None)], "doc_id long, toxic int")
