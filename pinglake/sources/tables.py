@@ -26,14 +26,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any file system that Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table of a tables folder as a stream of newly landed files."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Read a table of a tables folder as a stream of newly landed files.
+
+    A table may be a folder of part files or a single file. Streams can't start
+    from a file, so they watch its folder for that one name.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def scan_table(spark: SparkSession, tables_dir: str, specs: DataFrame, spec_id: int) -> DataFrame:

@@ -124,3 +124,19 @@ def test_compacted_last_locations_equal_batch(spark, sf001, workdir):
     second = streams.compact_last_locations(spark, f"{workdir}/out", f"{workdir}/snapshots", first)
     got = streams.current_last_locations(spark, f"{workdir}/out", second)
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
+def test_a_stream_reads_tables_of_one_file_and_of_many(spark, sf0001, workdir):
+    messages_table = jobs._messages(spark, sf0001)
+    messages_table.repartition(3).write.parquet(f"{workdir}/tables/location_messages.parquet")
+    for job in (jobs.read_messages, jobs.stream_ingest_messages):
+        assert spark_rows(job(spark, f"{workdir}/tables")) == spark_rows(job(spark, sf0001)) != []
+
+
+def test_batches_and_streams_share_a_log(spark, sf0001, workdir):
+    pings = jobs._ping_log(spark, sf0001)
+    log.append_pings(pings, f"{workdir}/log")
+    pings.write.parquet(f"{workdir}/src")
+    log.append_pings(_stream(spark, PING_LOG, f"{workdir}/src"), f"{workdir}/log", f"{workdir}/ck").awaitTermination()
+    log.append_pings(pings, f"{workdir}/log")
+    assert log.read_log(spark, f"{workdir}/log").count() == 3 * pings.count()
