@@ -33,7 +33,7 @@ MESSAGE_FIELDS_DDL = (
     "order_id STRING, deliverer_id STRING, delivery_state VARIANT, timestamp STRING, "
     "latitude STRING, longitude STRING, _corrupt_record STRING"
 )
-MESSAGE_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+MESSAGE_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def finite_or_null(c: Column) -> Column:
@@ -65,6 +65,16 @@ def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
+def is_whole_json(text: Column) -> Column:
+    """Whether the text is one JSON value and nothing else.
+
+    Spark's parsers stop at the end of the first value, so the text is read as
+    the first element of an array whose second one must still be there.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "end"), F.lit(False))
+
+
 def strip_padding(text: Column) -> Column:
     """Text without surrounding spaces, tabs and line breaks."""
     return F.btrim(text, F.lit(JSON_PADDING))
@@ -107,7 +117,7 @@ def with_request_object(df: DataFrame, body: str = "body") -> DataFrame:
         "_obj",
         F.when(t.startswith("{"), v).when(i.startswith("{"), F.try_parse_json(i)))
     o = F.col("_obj")
-    text = F.when(o.isNotNull(), F.when(i.endswith("}"), i).otherwise(F.to_json(o)))
+    text = F.when(o.isNotNull(), F.when(is_whole_json(i), i).otherwise(F.to_json(o)))
     return obj.withColumn("_text", text).drop("_t", "_v", "_inner")
 
 
@@ -120,8 +130,9 @@ def has_top_level_key(obj: Column, key: str) -> Column:
 def message_json(text: Column) -> Column:
     """Message text parsed once into the raw ping fields (see
     :data:`MESSAGE_FIELDS_DDL`). Derive typed fields from this column with
-    :func:`message_fields` so the text is parsed a single time per row."""
-    return F.from_json(text, MESSAGE_FIELDS_DDL, MESSAGE_PARSE_OPTIONS)
+    :func:`message_fields` so the text is parsed a single time per row. Null
+    when the text isn't JSON or goes on behind the first value."""
+    return F.from_json(F.when(is_whole_json(text), text), MESSAGE_FIELDS_DDL, MESSAGE_PARSE_OPTIONS)
 
 
 def message_fields(parsed: Column) -> Column:

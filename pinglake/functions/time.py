@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 ISO_TIMESTAMP_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-](?:0\d|1[0-4]):[0-5]\d)?\z"
 )
 
 

@@ -40,10 +40,12 @@ def archived_keys_from_lines(lines: DataFrame) -> DataFrame:
     """``run, ingest_seq`` of every export line that is a JSON object with a
     numeric ``ingest_seq``; empty, truncated and other lines give nothing."""
     parsed = with_parsed(lines.select("run", "line"), "_p", F.from_json(
-        F.col("line"), "ingest_seq STRING, _corrupt_record STRING", {"columnNameOfCorruptRecord": "_corrupt_record"}))
+        F.col("line"), "ingest_seq VARIANT, _corrupt_record STRING",
+        {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}))
     p = F.col("_p")
     is_object = p.isNotNull() & p["_corrupt_record"].isNull()
-    return (parsed.select("run", F.when(is_object, whole_number(p["ingest_seq"])).alias("ingest_seq"))
+    is_number = F.schema_of_variant(p["ingest_seq"]).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return (parsed.select("run", F.when(is_object & is_number, whole_number(F.try_variant_get(p["ingest_seq"], "$", "string"))).alias("ingest_seq"))
             .where(F.col("ingest_seq").isNotNull()))
 
 

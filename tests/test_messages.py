@@ -78,7 +78,7 @@ def expected_pings(rows):
         if text is None:
             continue
         try:
-            obj, _ = json.JSONDecoder().raw_decode(text.lstrip(" \t\r\n"))
+            obj = json.loads(text)
         except ValueError:
             continue
         if not isinstance(obj, dict):
