@@ -29,8 +29,9 @@ def purge_log(spark: SparkSession, log: DataFrame, root: str, spec: TableSpec, b
               out_path: str) -> str:
     """Write the log without the rows already archived in raw runs before
     ``before`` to ``out_path`` (which then replaces the log), and record the
-    cutoff so later exports of purged days are refused."""
+    cutoff so later exports of purged days are refused. Running it again replaces its
+    own output."""
     raw = read_raw(spark, raw_table_path(root, spec.schema_name, spec.table_name))
-    append_pings(purge_archived(log, raw, before), out_path)
+    append_pings(purge_archived(log, raw, before), out_path, writer=f"purge-{parse_day(before)}")
     record_purge_cutoff(spark, root, spec.schema_name, spec.table_name, before)
     return out_path

@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.json.enablePartialResults": "true",
+    # Streaming state grows with the number of orders, so it lives on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Broadcast only what was measured: no broadcasts from static size
     # estimates, but adaptive execution may broadcast a side once it has
     # measured it at run time. pinglake adds explicit broadcasts only after a
@@ -41,13 +44,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that need somewhere to write intermediate tables, checkpoints or a
     default lake root put them under this folder, never on a machine-local
-    temporary path. When no checkpoint folder is configured, the session's
-    warehouse folder (where managed tables live, so also shared) is used.
+    temporary path. A local session, which has one machine, may leave it unset
+    and then works in its warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise ValueError(

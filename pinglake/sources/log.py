@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinglake.schemas import PING_LOG, PING_LOG_COLUMNS
 
 
-def append_pings(df: DataFrame, path: str, checkpoint: str | None = None,
-                 trigger: dict | None = None, cluster_by_order: bool = True) -> StreamingQuery | None:
+def write_batch(rows: DataFrame, path: str, writer: str, batch: int = 0) -> None:
+    """Write rows to the log's partitions of one writer's batch. Writing the
+    same batch again replaces it; nothing else is touched."""
+    (rows.select(*PING_LOG_COLUMNS, F.lit(writer).alias("writer"), F.lit(batch).alias("batch"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date", "writer", "batch").parquet(path))
+
+
+def append_pings(df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None,
+                 cluster_by_order: bool = True, writer: str | None = None) -> StreamingQuery | None:
     """Append one row per ping to the log, partitioned by ``event_date``.
 
     Never an upsert and never deduplicated: appending the same rows twice
-    stores them twice. A streaming input is written by a checkpointed file
-    sink, which commits every micro-batch exactly once. A batch append sorts
-    each task's rows by order and arrival first (no shuffle), so the Parquet
-    row groups of a day cover narrow order ranges and a lookup of one order
-    skips most of them by their statistics.
+    stores them twice. Batch jobs and streams may write to the same log. A
+    stream names its folders after its checkpoint and micro-batch, so a
+    replayed batch replaces itself; a new checkpoint needs a new path. A batch
+    append gets a new name each time unless ``writer`` gives one, which makes
+    it repeatable. It sorts each task's rows by order and arrival first (no
+    shuffle), so the Parquet row groups of a day cover narrow order ranges and
+    a lookup of one order skips most of them by their statistics.
     """
     rows = df.select(*PING_LOG_COLUMNS)
     if df.isStreaming:
         if checkpoint is None:
             raise ValueError("a streaming append needs a checkpoint location")
-        writer = (rows.writeStream.format("parquet").outputMode("append")
-                  .partitionBy("event_date").option("checkpointLocation", checkpoint))
-        writer = writer.trigger(**(trigger or {"availableNow": True}))
-        return writer.start(path)
+        name = writer or f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}"
+        return (rows.writeStream.foreachBatch(lambda batch, number: write_batch(batch, path, name, number))
+                .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
     if cluster_by_order:
         rows = rows.sortWithinPartitions("event_date", "order_id", "ingest_seq")
-    rows.write.mode("append").partitionBy("event_date").parquet(path)
+    write_batch(rows, path, writer or f"batch-{uuid.uuid4().hex[:12]}")
     return None
 
 

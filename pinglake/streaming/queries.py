@@ -11,6 +11,7 @@ from pinglake.operators.messages import LOCATION_TOPIC, classify_messages, rejec
 from pinglake.operators.validate import accepted, validate_requests
 from pinglake.functions.numbers import order_key, whole_number
 from pinglake.schemas import PING_FIELDS
+from pinglake.sources.log import append_pings
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -44,10 +45,10 @@ def stream_ingest_messages(messages: DataFrame, log_path: str, rejects_path: str
     log (partitioned by event date), quarantining the ones that cannot be
     stored. Stateless: no watermark, no dedup; late and repeated pings are kept.
 
-    Two checkpointed file-sink queries, one per output, each exactly once.
+    Two checkpointed queries, one per output, each exactly once.
     """
     classified = classify_messages(messages, topic)
-    pings = _file_sink(stored_pings(classified), log_path, f"{checkpoint_root}/pings", trigger, ["event_date"])
+    pings = append_pings(stored_pings(classified), log_path, f"{checkpoint_root}/pings", trigger)
     rejects = _file_sink(rejected_messages(classified), rejects_path, f"{checkpoint_root}/rejects", trigger)
     return pings, rejects
 
