@@ -18,11 +18,12 @@ from pinglake.llm.chat_format import formatting_report
 from pinglake.llm.components import connected_components
 from pinglake.llm.decontaminate import contamination_report, drop_contaminated
 from pinglake.llm.licenses import file_licences
-from pinglake.llm.line_dedup import drop_repeated_lines, repeated_line_report
+from pinglake.llm.line_dedup import drop_repeated_lines, line_hashes, repeated_line_report, similar_lines
 from pinglake.llm.mixing import mix_documents, mixing_report
 from pinglake.llm.near_dedup import drop_near_duplicates, near_duplicate_report
 from pinglake.llm.pii import detect, disguised, find_personal_data
 from pinglake.llm.quality_rules import keep_good_documents, quality_report
+from pinglake.llm.tables import written
 from pinglake.llm.token_files import tokenize
 from pinglake.llm.toxicity import TrainingLimits, fit, score_toxicity, sigmoid
 
@@ -191,3 +192,32 @@ def test_repeated_lines(spark):
     found = {r.doc_id: (r.n_lines, r.repeated) for r in repeated_line_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1][0] == 4 and found[3] == (0, []) and found[4] == (2, [1])
     assert sorted(found[1][1] + found[2][1]) in ([0], [1])
+
+
+def word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_every_close_pair_of_lines_is_in_one_group(spark):
+    draw, lines = random.Random(11), []
+    for family in range(12):  # drifting copies: neighbours are similar, far ones aren't
+        words = prose(100 + family, 60)
+        for step in range(25):
+            lines.append(" ".join(words))
+            words = [*words]
+            words[draw.randrange(60)] = f"new{'abcdefghijklmnopqrstuvwxyz'[step]}"
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "row_key long, text string")
+    hashes = written(line_hashes(docs), "test")
+    group = {r.line_hash: r.component for r in similar_lines(hashes, docs).collect()}
+    rows = {r.line_hash: r for r in hashes.collect()}.values()
+    words = {r.line_hash: re.findall("[a-zé]+", lines[r.row_key]) for r in rows}
+    close = [(a.line_hash, b.line_hash) for a in rows for b in rows
+             if a.line_hash < b.line_hash and ((a.simhash ^ b.simhash) % (1 << 64)).bit_count() <= 3
+             and 5 * word_edits(words[a.line_hash], words[b.line_hash]) <= 60]
+    assert len(close) > 50
+    assert all(a in group and group[a] == group.get(b) for a, b in close)
