@@ -116,7 +116,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "daily-batch":
         from pinglake.plans.daily import daily_batch
         print(daily_batch(spark, spark.read.parquet(args.source), _spec(args), args.day, args.lake_root,
-                          args.database))
+                          args.database, args.prune_event_date))
     elif args.command == "purge":
         from pinglake.plans.daily import purge_log
         from pinglake.plans.export import TableSpec

@@ -159,6 +159,11 @@ def courier_shift_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.courier_shift_gaps(_ping_log(spark, tables_dir), SHIFT_GAP)
 
 
+def zone_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds each order's courier spent in each cell of a 0.01-degree grid."""
+    return tracks.zone_dwell_times(_ping_log(spark, tables_dir))
+
+
 def hourly_active_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders under way in each hour: a ping in the hour and not arrived before it."""
     return deliveries.hourly_active_orders(_ping_log(spark, tables_dir))
@@ -354,7 +359,7 @@ def enrich_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pings joined to couriers, written as a further lake layer and read back."""
     out = fresh_dir(spark, "enriched")
     enriched = joins.enrich_pings(_ping_log(spark, tables_dir), tables.read_table(spark, tables_dir, "couriers"))
-    enriched.write.mode("overwrite").partitionBy("event_date").parquet(out)
+    enriched.hint("rebalance", F.col("event_date")).write.mode("overwrite").partitionBy("event_date").parquet(out)
     return spark.read.parquet(out).select(*enriched.columns)
 
 
@@ -518,7 +523,7 @@ def export_all_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each day of March exported in turn; records read back per run."""
+    """Each day of March exported to its run; records read back per run."""
     root = fresh_dir(spark, "backfill")
     spec = _spec(spark, tables_dir, PING_LOG_SPEC_ID)
     exports.export_days(spark, _ping_log(spark, tables_dir), spec, BACKFILL_FIRST, BACKFILL_LAST, root)

@@ -7,20 +7,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pinglake.functions.time import parse_day
-from pinglake.operators.archive import purge_archived
+from pinglake.operators.archive import archived_keys_from_lines, purge_archived
 from pinglake.plans.export import TableSpec, export_day, record_purge_cutoff
 from pinglake.plans.lake import refresh_lake
-from pinglake.sources.lake import DEFAULT_DATABASE, read_raw, raw_table_path
+from pinglake.sources.lake import DEFAULT_DATABASE, raw_table_path, read_raw_lines
 from pinglake.sources.log import append_pings
 
 
 def daily_batch(spark: SparkSession, log: DataFrame, spec: TableSpec, day: str | dt.date, root: str,
-                database: str = DEFAULT_DATABASE) -> str:
+                database: str = DEFAULT_DATABASE, prune_event_date: bool = False) -> str:
     """Export ``day`` of the log to ``run=<day>``, then refresh the lake with
     run ``day + 1``: the raw table over all runs, the treated run holding
-    ``day``, and the final summary rebuilt from raw. Returns the final table."""
+    ``day``, and the final summary rebuilt from raw. ``prune_event_date`` lets a log
+    partitioned by event date skip other days. Returns the final table."""
     d = parse_day(day)
-    export_day(spark, log, spec, d, root)
+    export_day(spark, log, spec, d, root, prune_event_date)
     return refresh_lake(spark, root, d + dt.timedelta(days=1), spec.schema_name, spec.table_name,
                         database=database)
 
@@ -30,8 +31,9 @@ def purge_log(spark: SparkSession, log: DataFrame, root: str, spec: TableSpec, b
     """Write the log without the rows already archived in raw runs before
     ``before`` to ``out_path`` (which then replaces the log), and record the
     cutoff so later exports of purged days are refused. Running it again replaces its
-    own output."""
-    raw = read_raw(spark, raw_table_path(root, spec.schema_name, spec.table_name))
-    append_pings(purge_archived(log, raw, before), out_path, writer=f"purge-{parse_day(before)}")
+    own output. Only an ``ingest_seq`` that is a JSON number confirms a row."""
+    lines = read_raw_lines(spark, raw_table_path(root, spec.schema_name, spec.table_name))
+    archived = archived_keys_from_lines(lines.withColumnRenamed("value", "line"))
+    append_pings(purge_archived(log, archived, before), out_path, writer=f"purge-{parse_day(before)}")
     record_purge_cutoff(spark, root, spec.schema_name, spec.table_name, before)
     return out_path

@@ -79,15 +79,6 @@ EXPORT_SPECS = T.StructType([
 # older exporters wrote with ids as strings and zone-suffixed timestamps, so
 # the table stores the fields as text and a view gives them these types.
 RAW_RECORD = T.StructType([T.StructField("ingest_seq", T.LongType())] + list(WIRE_PING.fields))
-RAW_RECORD_TEXT = T.StructType([
-    T.StructField("ingest_seq", T.StringType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("deliverer_id", T.StringType()),
-    T.StructField("delivery_state", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-])
 
 TREATED = T.StructType(list(WIRE_PING.fields) + [T.StructField("run", T.DateType())])
 

@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from pinglake.functions.json import MESSAGE_PARSE_OPTIONS, with_parsed
 from pinglake.functions.numbers import whole_number
 from pinglake.functions.time import parse_day, parse_iso_timestamp
-from pinglake.schemas import PING_FIELDS, RAW_RECORD, RAW_RECORD_TEXT, with_fields
+from pinglake.schemas import PING_FIELDS, RAW_RECORD
 
 DEFAULT_DATABASE = "lake"
 RAW_FIELDS = [f.name for f in RAW_RECORD.fields]
+# Raw fields with their JSON types; _corrupt_record marks lines that aren't objects.
+RAW_LINE_DDL = ", ".join(f"{name} VARIANT" for name in RAW_FIELDS) + ", _corrupt_record STRING"
 
 
 def raw_table_path(root: str, schema_name: str, table_name: str) -> str:
@@ -54,37 +56,43 @@ def ensure_database(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{_quote(location)}'")
 
 
-def typed_raw(records: DataFrame) -> DataFrame:
-    """Type raw export records as the lake declares them.
+def typed_raw(lines: DataFrame) -> DataFrame:
+    """Type raw export lines (``value``, ``run``) as the lake declares them.
 
     Ids written as numbers or numeric strings give the same integer; a
     timestamp's trailing ``Z`` (older exports) or offset is folded into UTC
-    wall-clock time; anything mistyped is null on its own. ``run`` comes first.
+    wall-clock time; anything mistyped is null on its own. A line that is not a
+    JSON object is a row of nulls but for ``run``, which comes first; empty
+    lines give no row.
     """
-    return records.select(
+    parsed = with_parsed(lines.where(F.col("value") != ""), "_p", F.from_json("value", RAW_LINE_DDL, MESSAGE_PARSE_OPTIONS))
+    p = F.col("_p")
+    is_object = p["_corrupt_record"].isNull()
+
+    def typed(name: str, kinds: str, as_type: str) -> Column:
+        """The field if its JSON type is one of ``kinds``."""
+        return F.when(is_object & F.schema_of_variant(p[name]).rlike(f"^({kinds})"), F.try_variant_get(p[name], "$", as_type))
+
+    return parsed.select(
         F.col("run").cast("date").alias("run"),
-        whole_number(F.col("ingest_seq")).alias("ingest_seq"),
-        whole_number(F.col("order_id")).alias("order_id"),
-        whole_number(F.col("deliverer_id")).alias("deliverer_id"),
-        F.col("delivery_state"),
-        parse_iso_timestamp(F.col("timestamp")).alias("timestamp"),
-        F.col("latitude"),
-        F.col("longitude"),
+        *[whole_number(typed(name, "BIGINT|DECIMAL|DOUBLE|STRING", "string")).alias(name)
+          for name in ("ingest_seq", "order_id", "deliverer_id")],
+        typed("delivery_state", "STRING", "string").alias("delivery_state"),
+        parse_iso_timestamp(typed("timestamp", "STRING", "string")).alias("timestamp"),
+        *[typed(name, "BIGINT|DECIMAL|DOUBLE", "double").alias(name) for name in ("latitude", "longitude")],
     )
 
 
-def _raw_text_schema_ddl() -> str:
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in RAW_RECORD_TEXT.fields)
-    return f"{cols}, `run` DATE"
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a raw table folder as ``value``, with its ``run``."""
+    return spark.read.schema("value STRING, run DATE").text(path)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Scan a raw table folder (``run=`` sub-folders of gzipped JSON Lines) by
-    field name. Other keys are ignored; missing keys and mistyped values are
-    null; a line that is not a JSON object is a row of nulls but for ``run``;
-    empty lines give no row."""
-    schema = with_fields(RAW_RECORD_TEXT, ("run", T.DateType()))
-    return typed_raw(spark.read.schema(schema).option("mode", "PERMISSIVE").json(path))
+    field name. Other keys are ignored; see :func:`typed_raw` for damaged
+    lines and mistyped values."""
+    return typed_raw(read_raw_lines(spark, path))
 
 
 def drop_malformed(raw: DataFrame) -> DataFrame:
@@ -112,8 +120,9 @@ def register_raw_table(spark: SparkSession, root: str, schema_name: str, table_n
     """Create the lake database if absent, then drop and recreate the external
     raw table over the existing files, partitioned by ``run``.
 
-    The table stores the fields as text so older exports stay readable; use
-    :func:`raw_table` for the typed view. Dropping an external table never
+    The table holds whole lines, so no damaged line can fail a query.
+    :func:`raw_table` types them; for SQL, the session has the same rows as the
+    temporary view ``raw_<table>`` (or ``name``). Dropping an external table never
     deletes its files. With ``replace=False`` an existing registration (and
     its known partitions) is kept. Partitions are not listed here: see
     :func:`recover_partitions` and :func:`add_partition`.
@@ -123,10 +132,10 @@ def register_raw_table(spark: SparkSession, root: str, schema_name: str, table_n
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified} ({_raw_text_schema_ddl()}) USING json "
-        f"OPTIONS (mode 'PERMISSIVE') PARTITIONED BY (run) "
+        f"CREATE TABLE IF NOT EXISTS {qualified} (value STRING, run DATE) USING text PARTITIONED BY (run) "
         f"LOCATION '{_quote(raw_table_path(root, schema_name, table_name))}'"
     )
+    raw_table(spark, qualified).createOrReplaceTempView(name or f"raw_{table_name}")
     return qualified
 
 
@@ -173,11 +182,11 @@ def write_treated_runs(spark: SparkSession, treated: DataFrame, root: str, table
     """Write many treated runs in one pass, partitioned by the ``run`` column.
 
     Each run present in ``treated`` replaces its own folder (dynamic partition
-    overwrite); other runs are untouched. The writer balances rows across tasks
-    instead of putting a whole run on one.
+    overwrite); other runs are untouched. Rows are gathered by run first, so
+    that a run has few files; large runs are split over several tasks.
     """
     base = treated_table_path(root, table_name)
-    (treated.select(*PING_FIELDS, "run").write.mode("overwrite")
+    (treated.select(*PING_FIELDS, "run").hint("rebalance", F.col("run")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("run").parquet(base))
     qualified = f"{database}.treated_{table_name}"

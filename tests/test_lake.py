@@ -65,6 +65,18 @@ def test_purge_cutoff_refuses_older_days(spark, sf0001, workdir):
     exports.export_day(spark, log, _spec(), "2026-03-10", workdir)
 
 
+def test_backfill_empties_days_without_rows_and_refuses_purged_ones(spark, sf0001, workdir):
+    log = jobs._ping_log(spark, sf0001)
+    exports.export_days(spark, log, _spec(), "2026-03-05", "2026-03-07", workdir)
+    later = log.where(F.to_date("timestamp") != dt.date(2026, 3, 6))
+    exports.export_days(spark, later, _spec(), "2026-03-05", "2026-03-07", workdir)
+    raw = lake.read_raw(spark, lake.raw_table_path(workdir, "courier_ops", "ping_log"))
+    assert {r.run.day for r in raw.select("run").distinct().collect()} == {5, 7}
+    exports.record_purge_cutoff(spark, workdir, "courier_ops", "ping_log", "2026-03-06")
+    with pytest.raises(ValueError):
+        exports.export_days(spark, log, _spec(), "2026-03-05", "2026-03-07", workdir)
+
+
 # Five raw lines made up for the test: a good old-format record, a truncated
 # line, a blank line, a mistyped latitude and a record with only its key.
 DAMAGED = [
@@ -77,11 +89,37 @@ DAMAGED = [
 ]
 
 
-def _damaged_lake(root):
+# Raw lines made up for the test, with the fields they should give.
+ODD_LINES = {
+    '[{"order_id":1},{"order_id":2}]': (None,) * 7, "[]": (None,) * 7, "null": (None,) * 7, "   ": (None,) * 7, "{'order_id':1}": (None,) * 7,
+    '{"ingest_seq":"77","order_id":43.0,"deliverer_id":1.5,"delivery_state":5,"timestamp":"2024-01-01T10:00:00Z","latitude":"1","longitude":4}':
+        (77, 43, None, None, dt.datetime(2024, 1, 1, 10), None, 4.0),
+    '{"ingest_seq":78,"order_id":true,"delivery_state":"start","latitude":-1.5e1,"battery":{"x":[1]}}': (78, None, None, "start", None, -15.0, None),
+}
+
+
+def test_every_raw_line_gives_one_row(spark, workdir):
+    path = _damaged_lake(workdir, ODD_LINES)
+    got = sorted((tuple(r)[1:] for r in lake.read_raw(spark, path).collect()), key=repr)
+    assert got == sorted(ODD_LINES.values(), key=repr)
+    assert lake.read_raw_tolerant(spark, path, "drop").count() == 2
+
+
+def test_only_numeric_keys_confirm_a_purge(spark, workdir):
+    from pinglake.plans.daily import purge_log
+    from pinglake.sources.log import read_log
+    _damaged_lake(workdir, ODD_LINES)
+    log = spark.createDataFrame([(n, 1, 1, "start", dt.datetime(2024, 1, 1), 1.0, 1.0, None, dt.date(2024, 1, 1)) for n in (77, 78, 79)], PING_LOG)
+    for _ in range(2):
+        out = purge_log(spark, log, workdir, _spec(), "2024-01-02", f"{workdir}/log")
+        assert sorted(r.ingest_seq for r in read_log(spark, out).collect()) == [77, 79]
+
+
+def _damaged_lake(root, lines=DAMAGED):
     folder = os.path.join(_local(lake.raw_table_path(root, "courier_ops", "ping_log")), "run=2024-01-01")
     os.makedirs(folder)
     with gzip.open(os.path.join(folder, "part.jsonl.gz"), "wt", encoding="utf-8") as f:
-        f.write("\n".join(DAMAGED) + "\n")
+        f.write("\n".join(lines) + "\n")
     return lake.raw_table_path(root, "courier_ops", "ping_log")
 
 
@@ -109,6 +147,7 @@ def test_register_recover_add(spark, workdir):
     assert lake.raw_table(spark, name).count() == 0
     lake.recover_partitions(spark, name)
     assert lake.raw_table(spark, name).count() == 4
+    assert spark.sql("SELECT order_id FROM raw_ping_log WHERE order_id = 86").count() == 1
 
 
 def test_refresh_lake_from_exports(spark, sf001, workdir):
