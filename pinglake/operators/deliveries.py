@@ -142,10 +142,10 @@ def courier_daily_activity(pings: DataFrame, couriers: DataFrame, max_broadcast_
 
 # Orders not arrived and silent for over two hours as of 2026-03-28 12:00, in DuckDB's dialect.
 STALE_ORDERS_SQL = """
-SELECT order_id, MAX("timestamp") AS last_seen, COUNT(*) AS n_pings,
+SELECT order_id, MAX("timestamp") AS last_seen, COUNT("timestamp") AS n_pings,
        (epoch_us(TIMESTAMP '2026-03-28 12:00:00') - epoch_us(MAX("timestamp"))) / 1e6 AS silent_seconds
 FROM ping_log
-WHERE order_id IS NOT NULL AND "timestamp" <= TIMESTAMP '2026-03-28 12:00:00'
+WHERE order_id IS NOT NULL AND ("timestamp" <= TIMESTAMP '2026-03-28 12:00:00' OR "timestamp" IS NULL)
 GROUP BY order_id
 HAVING COUNT(*) FILTER (WHERE delivery_state = 'arrived') = 0
    AND MAX("timestamp") < TIMESTAMP '2026-03-28 10:00:00'
@@ -158,14 +158,15 @@ def stale_orders(pings: DataFrame, as_of: dt.datetime, max_silence: dt.timedelta
     ``max_silence`` before it; phones that went quiet mid-delivery.
 
     Only pings timed at or before ``as_of`` count, so a clock running ahead
-    does not hide a silent phone. One aggregation per order with a partial
+    does not hide a silent phone. An ``arrived`` ping without a time ends an
+    order all the same. One aggregation per order with a partial
     step before the shuffle.
     """
     cutoff = ntz_literal(as_of)
     ts = F.col("timestamp")
-    per_order = (pings.where(F.col("order_id").isNotNull() & (ts <= cutoff))
+    per_order = (pings.where(F.col("order_id").isNotNull() & (ts.isNull() | (ts <= cutoff)))
                  .groupBy("order_id")
-                 .agg(F.max(ts).alias("last_seen"), F.count(F.lit(1)).alias("n_pings"),
+                 .agg(F.max(ts).alias("last_seen"), F.count(ts).alias("n_pings"),
                       F.count(F.when(F.col("delivery_state") == ARRIVED, F.lit(1))).alias("_arrived")))
     silent = per_order.where((F.col("_arrived") == 0) & (F.col("last_seen") < ntz_literal(as_of - max_silence)))
     return silent.select("order_id", "last_seen", "n_pings",

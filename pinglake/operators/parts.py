@@ -8,16 +8,15 @@ rows is done per arrival-range bucket, never by sorting a whole day on one task.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinglake.functions.time import parse_day
 from pinglake.operators.filters import filter_day
 
 DEFAULT_PART_SIZE = 10000
-# Rows per arrival bucket when numbering rows; a bucket is sorted on one task.
+# Arrival numbers per bucket when numbering rows; a bucket is sorted on one task.
 ROWS_PER_BUCKET = 2_000_000
 
 # Rows of 2026-03-15, in DuckDB's dialect.
@@ -88,6 +87,12 @@ def count_parts(df: DataFrame, field: str = "timestamp", size: int = DEFAULT_PAR
             .withColumn("n_parts", F.ceil(F.col("n_rows") / F.lit(size)).cast("bigint")))
 
 
+def arrival_bucket(width: int) -> Column:
+    """The first number of the row's bucket of ``width`` arrival numbers. They
+    are unique, so no bucket has more rows, wherever the numbers lie."""
+    return F.col("ingest_seq") - F.pmod("ingest_seq", F.lit(width).cast("bigint"))
+
+
 def assign_parts(df: DataFrame, field: str = "timestamp", size: int = DEFAULT_PART_SIZE,
                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """``ingest_seq, day, part``: each row's zero-based part within its day,
@@ -99,15 +104,8 @@ def assign_parts(df: DataFrame, field: str = "timestamp", size: int = DEFAULT_PA
     """
     if size <= 0:
         raise ValueError("part size must be positive")
-    rows = (df.where(F.col(field).isNotNull())
-            .select("ingest_seq", F.to_date(field).alias("day")))
-    stats = rows.agg(F.min("ingest_seq").alias("lo"), F.max("ingest_seq").alias("hi"),
-                     F.count(F.lit(1)).alias("n")).first()
-    if not stats["n"]:
-        return rows.select("ingest_seq", "day", F.lit(0).cast("int").alias("part")).limit(0)
-    n_buckets = max(1, math.ceil(stats["n"] / rows_per_bucket))
-    width = (stats["hi"] - stats["lo"]) // n_buckets + 1
-    bucketed = rows.withColumn("bucket", ((F.col("ingest_seq") - F.lit(stats["lo"])) / F.lit(width)).cast("long"))
+    bucketed = (df.where(F.col(field).isNotNull())
+                .select("ingest_seq", F.to_date(field).alias("day"), arrival_bucket(rows_per_bucket).alias("bucket")))
     newer_first = Window.partitionBy("day").orderBy(F.col("bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (bucketed.groupBy("day", "bucket").agg(F.count(F.lit(1)).alias("n"))
@@ -120,16 +118,28 @@ def assign_parts(df: DataFrame, field: str = "timestamp", size: int = DEFAULT_PA
 
 
 def export_page(df: DataFrame, field: str, day: str | dt.date, part: int,
-                size: int = DEFAULT_PART_SIZE) -> DataFrame:
+                size: int = DEFAULT_PART_SIZE, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """One page of a day's rows, newest arrival first: ranks
-    ``part * size + 1`` to ``(part + 1) * size``. Pages never overlap."""
+    ``part * size + 1`` to ``(part + 1) * size``. Pages never overlap.
+
+    Counts per arrival bucket tell which buckets hold the page; only their
+    rows are read and sorted, however deep the page lies.
+    """
     if part < 0:
         raise ValueError("part must not be negative")
     if size <= 0:
         raise ValueError("page size must be positive")
-    return (filter_day(df, field, day)
+    rows = filter_day(df, field, day)
+    newer = F.sum("n").over(Window.orderBy(F.col("bucket").desc())) - F.col("n")
+    counts = (rows.groupBy(arrival_bucket(rows_per_bucket).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("newer", newer))
+    held = (counts.where((F.col("newer") < (part + 1) * size) & (F.col("newer") + F.col("n") > part * size))
+            .agg(F.min("bucket").alias("first"), F.max("bucket").alias("last"), F.min("newer").alias("newer")).first())
+    if held["first"] is None:
+        return rows.limit(0)
+    return (rows.where(F.col("ingest_seq").between(held["first"], min(held["last"] + rows_per_bucket, 1 << 63) - 1))
             .orderBy(F.col("ingest_seq").desc())
-            .offset(part * size)
+            .offset(part * size - held["newer"])
             .limit(size))
 
 

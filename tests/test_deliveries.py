@@ -108,3 +108,11 @@ def test_state_transitions_equal_walking_each_order(spark, request, tables):
             None if r.seconds_in_from is None else round(r.seconds_in_from, 6))
            for r in deliveries.order_state_transitions(pings).collect()}
     assert want and got == want
+
+
+def test_an_untimed_arrival_ends_an_order(spark):
+    from pinglake.schemas import PING_LOG
+    rows = [(1, 1, 7, "start", dt.datetime(2024, 1, 1), 1.0, 1.0, None, None), (2, 1, 7, "arrived", None, 1.0, 1.0, None, None),
+            (3, 2, 7, "start", dt.datetime(2024, 1, 1), 1.0, 1.0, None, None), (4, 3, 7, "start", None, 1.0, 1.0, None, None)]
+    stale = deliveries.stale_orders(spark.createDataFrame(rows, PING_LOG), dt.datetime(2024, 1, 2), dt.timedelta(hours=2))
+    assert [(r.order_id, r.n_pings) for r in stale.collect()] == [(2, 1)]

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pinglake import jobs
 from pinglake.operators import filters, parts
@@ -49,6 +50,15 @@ def test_pages_newest_first_and_cover_once(spark):
         parts.export_page(log, "timestamp", "2024-01-01", -1, 3)
 
 
+@pytest.mark.parametrize("rows_per_bucket", [2, 7, 1000])
+def test_pages_are_the_same_however_small_the_buckets(spark, rows_per_bucket):
+    """One number lies far off, as after a restart of the log."""
+    log = edge_log(spark).where("timestamp < '2024-01-02'").withColumn(
+        "ingest_seq", F.when(F.col("ingest_seq") == 5, 2**63 - 1).otherwise(F.col("ingest_seq")))
+    pages = [[r.ingest_seq for r in parts.export_page(log, "timestamp", "2024-01-01", p, 3, rows_per_bucket).collect()] for p in range(3)]
+    assert pages == [[2**63 - 1, 3, 2], [1], []]
+
+
 @pytest.mark.parametrize("rows_per_bucket", [7, 50, 10_000_000])
 def test_assign_parts_bucketed_equals_whole_day_ranking(spark, odd, rows_per_bucket):
     """Numbering by arrival buckets gives exactly the whole-day ranking,
