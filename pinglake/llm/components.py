@@ -29,6 +29,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.unionByName(roots).select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
+def joined_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after further ``links`` between any nodes. Only whole
+    components are connected anew, so the work grows with the new links."""
+    known = lambda side: components.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
+    between = (links.join(known("a"), "a", "left").join(known("b"), "b", "left")
+               .select(F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b")).where("a <> b"))
+    merged = connected_components(between)
+    moved = components.join(merged.toDF("component", "root"), "component", "left").select(
+        "node", F.coalesce("root", "component").alias("component"))
+    return written(moved.unionByName(merged.join(components, "node", "left_anti")), "components")
+
+
 def _link_larger(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from pinglake.llm.components import connected_components
+from pinglake.llm.components import connected_components, joined_components
 from pinglake.llm.tables import with_row_keys, written
 from pinglake.llm.text import ascii_lower, shingle_set, split_words
 from pinglake.llm.workers import ship_package
@@ -148,9 +148,9 @@ def class_groups(classes: DataFrame, texts: DataFrame, size: int, percent: int)
     met = written(keys.join(shared, "key"), "near-keys")
     pairs = met.where("class_id > first").select(F.col("first").alias("a"), F.col("class_id").alias("b")).distinct()
     links = confirmed(close_pairs(pairs, classes, percent), texts, size, percent)
-    groups = connected_components(links).withColumnRenamed("node", "class_id")
+    groups = connected_components(links)
 
-    met = (met.where("n > 2 and class_id > first").join(groups, "class_id", "left")
+    met = (met.where("n > 2 and class_id > first").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
            .select("key", "class_id", F.coalesce("component", "class_id").alias("component")))
     split = met.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     met = written(met.join(split.select("key"), "key", "left_semi"), "near-keys")
@@ -167,10 +167,9 @@ def class_groups(classes: DataFrame, texts: DataFrame, size: int, percent: int)
         if rest.isEmpty():
             break
         now = F.col("place") <= tries if tries else F.lit(True)
-        links = links.unionByName(confirmed(rest.where(now), texts, size, percent))
-        groups = connected_components(links).withColumnRenamed("node", "class_id")
+        groups = joined_components(groups, confirmed(rest.where(now), texts, size, percent))
         rest = rest.where(~now)
-    return groups
+    return groups.withColumnRenamed("node", "class_id")
 
 
 def near_duplicate_report(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFrame:

@@ -15,7 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pinglake.llm.chat_format import formatting_report
-from pinglake.llm.components import connected_components
+from pinglake.llm.components import connected_components, joined_components
 from pinglake.llm.decontaminate import contamination_report, drop_contaminated
 from pinglake.llm.licenses import file_licences
 from pinglake.llm.line_dedup import drop_repeated_lines, line_hashes, repeated_line_report, similar_lines
@@ -118,6 +118,12 @@ def test_components_of_a_chain_and_a_star(spark):
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {i: 10 for i in range(10, 61)} | {i: 100 for i in range(100, 130)} | {7: 7, 7000: 7}
 
+    some, more = chain[::2], chain[1::2] + [(3, 129), (5000, 5001)]
+    pairs = lambda links: spark.createDataFrame(links, "a long, b long")
+    step_by_step = joined_components(connected_components(pairs(some)), pairs(more))
+    at_once = connected_components(pairs(some + more))
+    assert sorted(map(tuple, step_by_step.collect())) == sorted(map(tuple, at_once.collect()))
+
 
 def test_contamination(unique_docs, benchmark):
     found = {r.doc_id: r for r in contamination_report(unique_docs, benchmark).collect()}
