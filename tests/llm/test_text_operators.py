@@ -209,21 +209,22 @@ def word_edits(a: list[str], b: list[str]) -> int:
     return row[-1]
 
 
-def test_every_close_pair_of_lines_is_in_one_group(spark):
+def test_every_similar_pair_of_lines_is_in_one_group(spark):
     draw, lines = random.Random(11), []
-    for family in range(12):  # drifting copies: neighbours are similar, far ones aren't
-        words = prose(100 + family, 60)
+    for family, n in enumerate([5, 6, 8, 10, 10, 12, 15, 20, 25, 30, 40, 60]):  # drifting copies: neighbours are similar, far ones aren't
+        words = prose(100 + family, n)
         for step in range(25):
             lines.append(" ".join(words))
             words = [*words]
-            words[draw.randrange(60)] = f"new{'abcdefghijklmnopqrstuvwxyz'[step]}"
+            for _ in range(draw.randint(1, n // 5)):
+                place, new = draw.randrange(len(words)), "new" + "".join(draw.choices("abcdefgh", k=4))
+                words[place:place + draw.choice([0, 1, 1, 1])] = [new]
+            words = words[:n]
     docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "row_key long, text string")
     hashes = written(line_hashes(docs), "test")
     group = {r.line_hash: r.component for r in similar_lines(hashes, docs).collect()}
-    rows = {r.line_hash: r for r in hashes.collect()}.values()
-    words = {r.line_hash: re.findall("[a-zé]+", lines[r.row_key]) for r in rows}
-    close = [(a.line_hash, b.line_hash) for a in rows for b in rows
-             if a.line_hash < b.line_hash and ((a.simhash ^ b.simhash) % (1 << 64)).bit_count() <= 3
-             and 5 * word_edits(words[a.line_hash], words[b.line_hash]) <= 60]
-    assert len(close) > 50
-    assert all(a in group and group[a] == group.get(b) for a, b in close)
+    words = {r.line_hash: lines[r.row_key].split() for r in hashes.collect()}
+    similar = [(a, b) for a in words for b in words if a < b and abs(len(words[a]) - len(words[b])) <= 12 and set(words[a]) & set(words[b])
+               and 5 * word_edits(words[a], words[b]) <= max(len(words[a]), len(words[b]))]
+    assert len(similar) > 200
+    assert [(words[a], words[b]) for a, b in similar if a not in group or group[a] != group.get(b)] == []
