@@ -38,7 +38,10 @@ DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 NAME = r"[A-Za-z0-9_%+-]+"
 LOOKALIKE = re.compile("[" + "".join(map(re.escape, LOOKALIKES)) + "]")
 BRACKETED = re.compile(r" ?[\[({<] ?(at|@|dot|\.) ?[\])}>] ?", re.I)
-SPELLED_ADDRESS = re.compile(rf"\b{NAME}(?: dot {NAME}){{0,5}} at {NAME}(?: dot {NAME}){{1,5}}\b", re.I)
+#: Only before a name with a disguised dot: "us at mail.example" speaks of a site.
+SPELLED_AT = re.compile(rf"(?<=[A-Za-z0-9_%+-]) at (?={NAME}(?:\.{NAME}){{0,4}}(?: dot | ?[\[({{<] ?(?:dot|\.) ?[\])}}>] ?){NAME})", re.I)
+SPELLED_POINT = re.compile(r"(?<=[0-9]) dot (?=[0-9])", re.I)
+SPELLED_ADDRESS = re.compile(rf"\b{NAME}(?:(?: dot |\.){NAME}){{0,5}}@{NAME}(?:(?: dot |\.){NAME}){{1,5}}\b", re.I)
 SPELLED_DIGITS = re.compile(rf"\b(?:plus[ -])?(?:{'|'.join(DIGIT_WORDS)}|[0-9])(?:[ -](?:{'|'.join(DIGIT_WORDS)}|[0-9])){{6,}}\b", re.I)
 
 
@@ -70,10 +73,13 @@ class Rewritten:
     ends: list[int]
 
     def replace(self, pattern: re.Pattern, new: Callable[[re.Match], str]) -> Rewritten:
-        """Replace matches; new characters stand for the whole match."""
+        """Replace matches; new characters stand for the whole match. Matches
+        that stay the same keep the places of their characters."""
         text, starts, ends, last = [], [], [], 0
         for m in pattern.finditer(self.text):
             a, b, put = m.start(), m.end(), new(m)
+            if put == m[0]:
+                continue
             text += [self.text[last:a], put]
             starts += self.starts[last:a] + [self.starts[a]] * len(put)
             ends += self.ends[last:a] + [self.ends[b - 1]] * len(put)
@@ -87,13 +93,14 @@ def spelled_number(match: re.Match) -> str:
 
 
 def spelled_address(match: re.Match) -> str:
-    return re.sub(" dot ", ".", re.sub(" at ", "@", match[0], flags=re.I), flags=re.I)
+    return re.sub(" dot ", ".", match[0], flags=re.I)
 
 
 def disguised(text: str, plain: set[tuple[str, int, int]]) -> set[tuple[str, int, int]]:
     """Identifiers that show only once disguises are undone, by their place in
     the text. Those that lie within a plain one of their kind are left out."""
-    steps = [(LOOKALIKE, lambda m: LOOKALIKES[m[0]]), (BRACKETED, lambda m: "@" if m[1].lower() in ("at", "@") else "."),
+    steps = [(LOOKALIKE, lambda m: LOOKALIKES[m[0]]), (SPELLED_AT, lambda m: "@"),
+             (BRACKETED, lambda m: "@" if m[1].lower() in ("at", "@") else "."), (SPELLED_POINT, lambda m: "."),
              (SPELLED_ADDRESS, spelled_address), (SPELLED_DIGITS, spelled_number)]
     now = None
     for pattern, new in steps:

@@ -173,6 +173,18 @@ def test_personal_data(docs):
     assert not disguised("meet at noon (or one two three)", set())
 
 
+@pytest.mark.parametrize("at", ["@", " at ", " AT ", " (at) ", "[at]", " {@} "])
+@pytest.mark.parametrize("dot", [".", " dot ", " DOT ", " (dot) ", "[.]"])
+def test_disguised_signs_in_any_mix(at, dot):
+    address = f"jan{at}mail{dot}example"
+    text = f"Please write, {address}, soon"
+    found = disguised(text, detect(text))
+    # A plain address is no disguise, and "us at mail.example" no address.
+    assert found == (set() if dot == "." and at.lower() in ("@", " at ") else {("email", 14, 14 + len(address))})
+    number = dot.join(["10", "0", "0", "1"])
+    assert detect(number) | disguised(number, detect(number)) == {("ip", 0, len(number))}
+
+
 def test_classifier_ignores_group_names(docs, spark):
     draw = random.Random(3)
     texts = [set(draw.sample(prose(7, 60), 8)) | ({"vile"} if i % 4 == 0 else set()) | ({"muslim"} if i % 4 == 0 and i % 3 else set()) for i in range(400)]
