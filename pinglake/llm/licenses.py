@@ -1,25 +1,38 @@
 """Which licence each file of a source tree is under.
 
-Lines that speak of a licence are compared with known notices by the cosine of
-their TF-IDF vectors, with term frequencies from all such lines. A file that
-names no licence inherits that of the nearest directory above it which holds a
-licence file.
+Texts that speak of a licence are compared with whole licence texts, standard
+headers and short notices, by the cosine of their TF-IDF vectors. Each template
+is held against every window of the text that has as many words, so neither line
+breaks and comment signs nor the text around a notice matter. A file that names
+no licence inherits that of the nearest directory above it which holds a licence
+file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+import re
+from collections import Counter
+from collections.abc import Iterator
+from importlib.resources import files as package_files
+from math import log
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
 
 from pinglake.llm.tables import written
-from pinglake.llm.text import NOT_ALPHANUMERIC, ascii_lower, split_words
+from pinglake.llm.workers import ship_package
 
-#: Common notices of public licences, by SPDX identifier.
+#: Standard headers and common notices, by SPDX identifier. Whole texts are in
+#: the folder ``licence_texts``.
 NOTICES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
     "MIT": ("Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",
+    "GPL-3.0": ("it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+                "This work is licensed under the GNU General Public License, version 3",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2",),
+    "GPL-2.0": ("it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+                "This work is licensed under the GNU General Public License, version 2",),
     "BSD-3-Clause": ("Licensed under the BSD 3-Clause License",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
@@ -27,46 +40,93 @@ NOTICES = {
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
 }
-#: A line is compared if it holds one of these.
-SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|permission is hereby granted|redistribution and use"
+#: Only texts with one of these are compared.
+SPEAKS_OF_LICENCE = r"(?i)licen[cs]|permission|redistribution"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 MIN_COSINE = 0.8
+WORD = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
+
+
+def words_of(text: str) -> list[str]:
+    return WORD.findall(text.lower())
+
+
+def licence_templates() -> list[tuple[str, list[str]]]:
+    """Identifier and words of every notice, whole text and SPDX tag."""
+    texts = [(name, text) for name, some in NOTICES.items() for text in some]
+    texts += [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in package_files("pinglake.llm").joinpath("licence_texts").iterdir()]
+    texts += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in texts})]
+    return [(name, words_of(text)) for name, text in texts]
+
 
+class Matcher:
+    """Finds the template that comes closest to some part of a text."""
 
-def words_of(text: Column) -> Column:
-    return split_words(ascii_lower(text), NOT_ALPHANUMERIC)
+    def __init__(self, templates: list[tuple[str, list[str]]]):
+        known = Counter(word for _, words in templates for word in set(words))
+        self.squares = {word: log((1 + len(templates)) / n) ** 2 for word, n in known.items()}
+        self.unknown = log(2 * (1 + len(templates))) ** 2
+        self.templates = []
+        for name, words in templates:
+            counts = Counter(words)
+            self.templates.append((name, len(words), {w: n * self.squares[w] for w, n in counts.items()},
+                                   sum(n * n * self.squares[w] for w, n in counts.items())))
+
+    def closest(self, text: str, min_cosine: float) -> tuple[float, int, str] | None:
+        """Cosine, number of words and name of the best template; of equally
+        close ones, the longest."""
+        words = words_of(text)
+        if not words:
+            return None
+        terms, places = np.unique(np.array(words, object), return_inverse=True)
+        squares = np.array([self.squares.get(w, self.unknown) for w in terms])[places]
+        found = []
+        for name, size, weights, norm in self.templates:
+            width = min(size, len(words))
+            sums = lambda x: (total := np.append(0, np.cumsum(x)))[width:] - total[:-width]
+            products = sums(np.array([weights.get(w, 0) for w in terms])[places])
+            # Repeated words only make a window's vector longer than this.
+            hopeful = np.flatnonzero(products >= (min_cosine - 1e-6) * np.sqrt(np.maximum(sums(squares), 1e-9) * norm))
+            if len(hopeful):
+                first, last = hopeful[0], hopeful[-1]
+                lengths = window_squares(places[first:last + width].tolist(), squares[first:last + width].tolist(), width)
+                cosine = float(np.max(products[first:last + 1] / np.sqrt(np.maximum(lengths, 1e-9) * norm)))
+                found.append((round(cosine, 6), size, name))
+        best = max(found, default=None)
+        return best if best and best[0] >= min_cosine else None
+
+
+def window_squares(places: list[int], squares: list[float], width: int) -> np.ndarray:
+    """The squared length of the TF-IDF vector of every window."""
+    counts, total, out = Counter(), 0.0, []
+    for i, (term, square) in enumerate(zip(places, squares)):
+        total += square * (2 * counts[term] + 1)
+        counts[term] += 1
+        if i >= width:
+            counts[places[i - width]] -= 1
+            total -= squares[i - width] * (2 * counts[places[i - width]] + 1)
+        if i >= width - 1:
+            out.append(total)
+    return np.array(out)
 
 
 def declared_licences(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """``row_key``, ``licence`` and ``cosine`` of the notice that each file comes
-    closest to, for files with a notice. ``files`` has ``row_key`` and ``text``."""
-    spark = files.sparkSession
-    mentions = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPEAKS_OF_LICENCE))
-    found = written(files.select("row_key", F.explode_outer(mentions).alias("line")), "licence-lines").where("line is not null")
-    lines = found.groupBy(F.xxhash64("line").alias("line_key"), "line").agg(F.count("*").alias("times"))
-    terms = (lines.select("line_key", "times", F.explode(words_of(F.col("line"))).alias("term"))
-             .groupBy("line_key", "times", "term").agg(F.count("*").alias("tf")))
-    known = terms.groupBy("term").agg(F.sum("times").alias("df"))
-    n_lines = lines.agg(F.sum("times")).first()[0] or 0
-    weight = F.col("tf") * (1 + F.log(F.lit(1.0 + n_lines) / (1 + F.coalesce("df", F.lit(0)))))
-
-    notices = spark.createDataFrame([(name, i, text) for name, texts in NOTICES.items() for i, text in enumerate(texts)],
-                                    "licence string, notice int, text string")
-    notice_terms = (notices.select("licence", "notice", F.explode(words_of(F.col("text"))).alias("term"))
-                    .groupBy("licence", "notice", "term").agg(F.count("*").alias("tf")).join(known, "term", "left")
-                    .select("licence", "notice", "term", weight.alias("notice_weight")))
-    notice_sizes = notice_terms.groupBy("licence", "notice").agg(F.sum(F.col("notice_weight") ** 2).alias("notice_square"))
-    weighted = terms.join(known, "term").select("line_key", "term", weight.alias("weight"))
-    squares = weighted.groupBy("line_key").agg(F.sum(F.col("weight") ** 2).alias("square"))
-    cosine = F.col("product") / F.sqrt(F.col("square") * F.col("notice_square"))
-    # The notices are the few above.
-    best = (weighted.join(F.broadcast(notice_terms), "term").groupBy("line_key", "licence", "notice")
-            .agg(F.sum(F.col("weight") * F.col("notice_weight")).alias("product"))
-            .join(squares, "line_key").join(F.broadcast(notice_sizes), ["licence", "notice"])
-            .select("line_key", cosine.alias("cosine"), "licence").where(F.col("cosine") >= min_cosine)
-            .groupBy("line_key").agg(F.max(F.struct("cosine", "licence")).alias("best")))
-    return (found.select("row_key", F.xxhash64("line").alias("line_key")).join(best, "line_key")
-            .groupBy("row_key").agg(F.max("best").alias("best")).select("row_key", "best.licence", "best.cosine"))
+    """``row_key``, ``licence`` and ``cosine`` of the template that each file comes
+    closest to, for files that name a licence. ``files`` has ``row_key`` and ``text``."""
+    ship_package(files.sparkSession)
+    templates = licence_templates()
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(templates)
+        for batch in batches:
+            found = [(key.as_py(), best[2], best[0]) for key, text in zip(batch["row_key"], batch["text"])
+                     if (best := matcher.closest(text.as_py(), min_cosine))]
+            keys, names, cosines = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(names, pa.string()), pa.array(cosines, pa.float64())],
+                                             ["row_key", "licence", "cosine"])
+
+    return (files.where(F.col("text").rlike(SPEAKS_OF_LICENCE)).select("row_key", "text")
+            .mapInArrow(match, "row_key long, licence string, cosine double"))
 
 
 def file_licences(files: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
 
+from pinglake.llm import licenses
 from pinglake.llm.chat_format import formatting_report
 from pinglake.llm.components import connected_components, joined_components
 from pinglake.llm.decontaminate import contamination_report, drop_contaminated
@@ -204,6 +206,21 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
                      None: None, "a/b/own.py": "CC-BY-NC-4.0"}
 
 
+def test_licence_texts_and_headers_are_found_across_lines(spark):
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\nimport os")
+    folder = Path(licenses.__file__).parent / "licence_texts"
+    texts = {"GPL-3.0": [gpl], "Apache-2.0": ["Copyright 2020 Some Body. Licensed under the Apache License, Version 2.0 (the License); you may not"],
+             "MIT": ["This small tool for maps is released under the MIT License and comes with examples", "// SPDX-License-Identifier: MIT\nint x;",
+                     "Copyright 2020 Some Body " + " ".join((folder / "MIT.txt").read_text().split())],
+             None: ["Released under the Harbour License", "The fisher had a license and the permission of the town to use the boat"]}
+    for file in folder.iterdir():
+        texts.setdefault(file.stem, []).append("Copyright 2020 Some Body\n" + file.read_text())
+    rows = [(f"{name}/{i}", text) for name, some in texts.items() for i, text in enumerate(some)]
+    found = {r.path: r.licence for r in file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: None if path.startswith("None") else path.split("/")[0] for path, _ in rows}
+
+
 def test_repeated_lines(spark):
     line = prose(8, 60)
     rows = [(1, " ".join(line) + "\nalone here\n\n"), (2, "first words\n" + " ".join(line).upper() + "!"), (3, None), (4, "12\n12")]
