@@ -27,8 +27,8 @@ from pinglake.llm.text import ascii_lower, shingle_set, split_words
 from pinglake.llm.workers import ship_package
 
 CHUNKS, CHUNK = 12, 6
-#: More differing bytes than any pair at the limit has, but for one in a million.
-MAX_DISTANCE = 30
+#: More differing bytes than any pair at the limit has, but for one in a hundred million.
+MAX_DISTANCE = 36
 #: Shingle sets up to this size together are broadcast; texts beyond it are shuffled.
 BROADCAST_BYTES = 64 << 20
 #: Hashes that are turned into signatures at once; they fit a processor's cache.

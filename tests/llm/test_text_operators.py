@@ -22,7 +22,7 @@ from pinglake.llm.decontaminate import contamination_report, drop_contaminated
 from pinglake.llm.licenses import file_licences
 from pinglake.llm.line_dedup import drop_repeated_lines, line_hashes, repeated_line_report, similar_lines
 from pinglake.llm.mixing import mix_documents, mixing_report
-from pinglake.llm.near_dedup import drop_near_duplicates, near_duplicate_report
+from pinglake.llm.near_dedup import close_pairs, drop_near_duplicates, near_duplicate_report
 from pinglake.llm.pii import detect, disguised, find_personal_data
 from pinglake.llm.quality_rules import keep_good_documents, quality_report
 from pinglake.llm.tables import written
@@ -115,6 +115,11 @@ def test_near_duplicates_match_all_pairs(unique_docs):
     assert {0, 1, 2} <= {i for i in group if group[i] == 0} and group[3] == 3
 
 
+def test_pairs_with_half_of_their_signature_bytes_are_compared(spark):
+    classes = spark.createDataFrame([(1, 9, bytes(72)), (2, 9, bytes(36) + b"x" * 36)], "class_id long, n_shingles long, signature binary")
+    assert close_pairs(spark.createDataFrame([(1, 2)], "a long, b long"), classes, 80).count() == 1
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 130)] + [(7, 7000)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
