@@ -27,7 +27,7 @@ from pinglake.llm.pii import detect, disguised, find_personal_data
 from pinglake.llm.quality_rules import keep_good_documents, quality_report
 from pinglake.llm.tables import written
 from pinglake.llm.token_files import tokenize
-from pinglake.llm.toxicity import TrainingLimits, fit, score_toxicity, sigmoid
+from pinglake.llm.toxicity import TrainingLimits, fit, score_toxicity, sigmoid, training_texts
 
 SCHEMA = "doc_id long, text string, source string, row_key int, doc string, size string, words int, component long"
 
@@ -203,6 +203,11 @@ def test_classifier_ignores_group_names(docs, spark):
     assert len(scored) == docs.count() and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_classifier_learns_from_twelve_thousand_texts(spark):
+    docs = spark.range(16_000).selectExpr("id AS doc_id", "'some words' AS text", "cast(id % 2 AS int) AS toxic")
+    assert len(training_texts(docs, docs, TrainingLimits())[0]) == 12_000
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [("a/LICENSE", "x\nReleased under the MIT License."), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
             ("a/b/c/x.py", "code"), ("a/y.py", None), ("z.py", ""), (None, "text"), ("a/b/own.py", "# Licensed under CC BY-NC 4.0.")]
