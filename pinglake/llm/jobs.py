@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pinglake.llm.clustering import clustering_report
 from pinglake.llm.decontaminate import contamination_report
 from pinglake.llm.line_dedup import repeated_line_report
 from pinglake.llm.mixing import mixing_report
@@ -61,3 +62,8 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds e-mail and IP addresses, card and phone numbers."""
     return find_personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def centroid_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding vector, around eight centroids."""
+    return clustering_report(read_table(spark, tables_dir, "embeddings"))
