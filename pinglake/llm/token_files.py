@@ -43,6 +43,8 @@ BATCH_SEQUENCES = 256
 FILE_IDS = 16_000_000
 #: Words whose ids a worker remembers; beyond it, it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+#: Words encoded in one call. The library's results take far more memory than their ids.
+WORDS_AT_ONCE = 5_000
 
 #: Where a space touches other white space, pieces depend on their neighbours.
 SPACED_OUT = r"\x00| [\s\x0b\x1c-\x1f\x{85}\p{Z}]|[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
@@ -54,18 +56,21 @@ class TextEncoder:
     The tokenizer must be a byte-level BPE that cuts texts into words with a
     leading space, runs of punctuation and so on before it merges bytes. Such
     a cut always lies before a single space between two other characters, so
-    the pieces between these places can be encoded by themselves.
+    the pieces between these places can be encoded by themselves. Texts that
+    hold the name of a special token are encoded whole.
     """
 
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        special = (re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.whole = "|".join([SPACED_OUT, *special])
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {"": b""}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self.id_type.char, e.ids).tobytes() for e in encoded]
+        calls = (self.tokenizer.encode_batch_fast(texts[i:i + WORDS_AT_ONCE], add_special_tokens=False)
+                 for i in range(0, len(texts), WORDS_AT_ONCE))
+        return [array(self.id_type.char, e.ids).tobytes() for encoded in calls for e in encoded]
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces; commas and full stops after a letter are encoded apart, so that the word is found again."""
@@ -83,7 +88,7 @@ class TextEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each has."""
-        whole = pc.match_substring_regex(texts, SPACED_OUT)
+        whole = pc.match_substring_regex(texts, self.whole)
         cut = pc.split_pattern(pc.replace_substring(texts.filter(pc.invert(whole)), " ", "\0 "), "\0")
         pieces = cut.flatten().dictionary_encode()
         ids = self._lists(self._encode_pieces(pieces.dictionary.to_pylist())).take(pieces.indices)
@@ -117,12 +122,14 @@ def sequence_batches(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) ->
     rows = -(-len(ids) // SEQUENCE_LENGTH)
     padded = np.zeros(rows * SEQUENCE_LENGTH, ids.dtype)
     padded[:len(ids)] = ids
+    mask = np.ones(len(padded), bool)
+    mask[len(ids):] = False
     documents = pa.StructArray.from_arrays([doc_ids, pa.array(starts), pa.array(lengths)],
                                            fields=list(schema.field("documents").type.value_type))
     first = np.searchsorted(starts, np.arange(rows + 1) * SEQUENCE_LENGTH).astype(np.int32)
     table = pa.RecordBatch.from_arrays([
         pa.FixedSizeListArray.from_arrays(pa.array(padded), SEQUENCE_LENGTH),
-        pa.FixedSizeListArray.from_arrays(pa.array(np.arange(len(padded)) < len(ids)), SEQUENCE_LENGTH),
+        pa.FixedSizeListArray.from_arrays(pa.array(mask), SEQUENCE_LENGTH),
         pa.ListArray.from_arrays(pa.array(first), documents)], schema=schema)
     for row in range(0, rows, BATCH_SEQUENCES):
         yield table.slice(row, BATCH_SEQUENCES)

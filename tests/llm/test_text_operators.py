@@ -153,7 +153,9 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing_report(docs).collect()))
 
 
-def test_token_files_round_trip(unique_docs):
+def test_token_files_round_trip(unique_docs, spark):
+    special = spark.createDataFrame([(50, "a <|endoftext|> b"), (51, "a<|endoftext|>, b <|endoftext")], "doc_id long, text string")
+    unique_docs = unique_docs.select("doc_id", "text").union(special)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start, expected = Tokenizer.from_file(path), 0, []
     for row in sorted(unique_docs.collect(), key=lambda r: r.doc_id):
