@@ -12,6 +12,7 @@ from pinglake.llm.decontaminate import contamination_report
 from pinglake.llm.line_dedup import repeated_line_report
 from pinglake.llm.mixing import mixing_report
 from pinglake.llm.near_dedup import near_duplicate_report
+from pinglake.llm.packing import packing_report
 from pinglake.llm.pii import find_personal_data
 from pinglake.llm.quality_rules import quality_report
 from pinglake.llm.token_files import tokenize
@@ -67,3 +68,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def centroid_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cluster of each embedding vector, around eight centroids."""
     return clustering_report(read_table(spark, tables_dir, "embeddings"))
+
+
+def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    return packing_report(read_table(spark, tables_dir, "documents"), tokenizer_path())
