@@ -23,17 +23,21 @@ from pinglake.functions import json as jsonf
 from pinglake.functions.time import day_bounds_columns
 from pinglake.operators import (
     archive,
+    arrivals,
     deliveries,
     filters,
+    freshness,
     joins,
     last_location,
     messages,
     parts,
+    quality,
     summary,
     tracks,
     validate,
 )
 from pinglake.plans import export as exports
+from pinglake.plans import history, star
 from pinglake.plans import lake as lakeplans
 from pinglake.schemas import COURIERS, PING_LOG, PING_LOG_COLUMNS, with_fields
 from pinglake.session import fresh_dir
@@ -54,6 +58,7 @@ PAGE_PART, PAGE_SIZE = 2, 10
 BACKFILL_FIRST, BACKFILL_LAST = dt.date(2026, 3, 1), dt.date(2026, 3, 28)
 STALE_AS_OF, STALE_AFTER = dt.datetime(2026, 3, 28, 12, 0), dt.timedelta(hours=2)
 SHIFT_GAP = dt.timedelta(minutes=30)
+PREDICT_FROM = dt.datetime(2026, 3, 22)
 
 
 def _ping_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -566,3 +571,36 @@ def stream_daily_state_summary(spark: SparkSession, tables_dir: str) -> DataFram
     source = tables.stream_table(spark, tables_dir, "ping_log")
     _await(streams.stream_daily_state_summary(source, f"{out}/summary", f"{out}/_checkpoint"))
     return streams.current_summary(spark, f"{out}/summary")
+
+
+# ---- warehouse and history -----------------------------------------------
+
+def lookup_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The position that was known when each lookup came, and how old it was."""
+    return freshness.lookup_freshness(tables.read_table(spark, tables_dir, "lookup_requests"), _ping_log(spark, tables_dir))
+
+
+def predict_arrival_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted arrival at every ping since 2026-03-22, learned from earlier deliveries."""
+    return arrivals.predict_arrival_times(_ping_log(spark, tables_dir), PREDICT_FROM)
+
+
+def ping_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pings of each day break each rule that pings should keep."""
+    return quality.ping_quality_report(_ping_log(spark, tables_dir), tables.read_table(spark, tables_dir, "couriers"))
+
+
+def build_delivery_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fact table and its dimensions; returns deliveries with their courier's attributes."""
+    pings, couriers = _ping_log(spark, tables_dir), tables.read_table(spark, tables_dir, "couriers")
+    facts, dimension, _ = star.build_delivery_star(spark, pings, couriers, fresh_dir(spark, "delivery-star"), _database())
+    attributes = spark.table(dimension).select("deliverer_id", "vehicle", "home_city")
+    return spark.table(facts).join(joins.broadcast_if_small(attributes), "deliverer_id", "left").select(
+        "order_id", "deliverer_id", "date_deliver", "started_at", "arrived_at", "n_pings", "vehicle", "home_city")
+
+
+def complete_ping_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ping that the log or the raw lake holds, once, read back from the lake's history layer."""
+    lines = tables.read_table(spark, tables_dir, "export_lines")
+    path, _ = history.write_ping_history(spark, _ping_log(spark, tables_dir), lines, fresh_dir(spark, "ping-history"))
+    return spark.read.parquet(path).drop("event_date")

@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,6 @@ from pinglake.schemas import PING_FIELDS, RAW_RECORD
 
 DEFAULT_DATABASE = "lake"
 RAW_FIELDS = [f.name for f in RAW_RECORD.fields]
-# Raw fields with their JSON types; _corrupt_record marks lines that aren't objects.
-RAW_LINE_DDL = ", ".join(f"{name} VARIANT" for name in RAW_FIELDS) + ", _corrupt_record STRING"
-
 
 def raw_table_path(root: str, schema_name: str, table_name: str) -> str:
     """``<root>/raw/internal/<schema>/<table>``: the raw table folder."""
@@ -56,7 +54,7 @@ def ensure_database(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{_quote(location)}'")
 
 
-def typed_raw(lines: DataFrame) -> DataFrame:
+def typed_raw(lines: DataFrame, fields: Sequence[str] = RAW_FIELDS, keep: Sequence[str] = (), quoted_keys: bool = True) -> DataFrame:
     """Type raw export lines (``value``, ``run``) as the lake declares them.
 
     Ids written as numbers or numeric strings give the same integer; a
@@ -64,23 +62,31 @@ def typed_raw(lines: DataFrame) -> DataFrame:
     wall-clock time; anything mistyped is null on its own. A line that is not a
     JSON object is a row of nulls but for ``run``, which comes first; empty
     lines give no row.
+
+    Only ``fields`` are read from the text. Columns of ``lines`` in ``keep``
+    stay. Without ``quoted_keys``, an ``ingest_seq`` counts only as a number.
     """
-    parsed = with_parsed(lines.where(F.col("value") != ""), "_p", F.from_json("value", RAW_LINE_DDL, MESSAGE_PARSE_OPTIONS))
+    # A variant shows each field's JSON type; _corrupt_record marks lines that aren't objects.
+    ddl = ", ".join([*(f"{name} VARIANT" for name in fields), "_corrupt_record STRING"])
+    parsed = with_parsed(lines.where(F.col("value") != ""), "_p", F.from_json("value", ddl, MESSAGE_PARSE_OPTIONS))
     p = F.col("_p")
-    is_object = p["_corrupt_record"].isNull()
+    number = "BIGINT|DECIMAL|DOUBLE"
 
-    def typed(name: str, kinds: str, as_type: str) -> Column:
+    def field(name: str, kinds: str, as_type: str) -> Column:
         """The field if its JSON type is one of ``kinds``."""
-        return F.when(is_object & F.schema_of_variant(p[name]).rlike(f"^({kinds})"), F.try_variant_get(p[name], "$", as_type))
-
-    return parsed.select(
-        F.col("run").cast("date").alias("run"),
-        *[whole_number(typed(name, "BIGINT|DECIMAL|DOUBLE|STRING", "string")).alias(name)
-          for name in ("ingest_seq", "order_id", "deliverer_id")],
-        typed("delivery_state", "STRING", "string").alias("delivery_state"),
-        parse_iso_timestamp(typed("timestamp", "STRING", "string")).alias("timestamp"),
-        *[typed(name, "BIGINT|DECIMAL|DOUBLE", "double").alias(name) for name in ("latitude", "longitude")],
-    )
+        return F.when(p["_corrupt_record"].isNull() & F.schema_of_variant(p[name]).rlike(f"^({kinds})"),
+                      F.try_variant_get(p[name], "$", as_type))
+
+    def typed(name: str) -> Column:
+        if name == "delivery_state":
+            return field(name, "STRING", "string")
+        if name == "timestamp":
+            return parse_iso_timestamp(field(name, "STRING", "string"))
+        if name in ("latitude", "longitude"):
+            return field(name, number, "double")
+        return whole_number(field(name, number if name == "ingest_seq" and not quoted_keys else f"{number}|STRING", "string"))
+
+    return parsed.select(F.col("run").cast("date").alias("run"), *keep, *[typed(name).alias(name) for name in fields])
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -139,9 +145,9 @@ def register_raw_table(spark: SparkSession, root: str, schema_name: str, table_n
     return qualified
 
 
-def raw_table(spark: SparkSession, qualified: str) -> DataFrame:
-    """The registered raw table with its declared types."""
-    return typed_raw(spark.table(qualified))
+def raw_table(spark: SparkSession, qualified: str, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
+    """The registered raw table with its declared types; only ``fields`` are parsed."""
+    return typed_raw(spark.table(qualified), fields)
 
 
 def recover_partitions(spark: SparkSession, qualified: str) -> None:
