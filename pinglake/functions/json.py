@@ -69,10 +69,12 @@ def is_whole_json(text: Column) -> Column:
     """Whether the text is one JSON value and nothing else.
 
     Spark's parsers stop at the end of the first value, so the text is read as
-    the first element of an array whose second one must still be there.
+    the first element of an array whose second one must still be there. That one
+    is a hash of the text, so the text can't supply it itself.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "end"), F.lit(False))
+    end = F.hex(F.xxhash64(text))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == end), F.lit(False))
 
 
 def strip_padding(text: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pinglake.functions.time import ntz_literal, seconds_between, start_of_hour, wall_clock_bucket
 from pinglake.operators.joins import broadcast_if_small
 from pinglake.operators.sequences import with_previous
+from pinglake.operators.tracks import usable_position
 
 START, ARRIVED = "start", "arrived"
 # Accuracy of the approximate percentiles of daily delivery times (relative
@@ -247,31 +248,25 @@ def order_state_transitions(pings: DataFrame, bucket: str = "hour") -> DataFrame
         seconds_between(F.col("prev_timestamp"), F.col("timestamp")).alias("seconds_in_from"))
 
 
-# Size of a heatmap cell in degrees of latitude and longitude (about 1 km).
-GRID_DEGREES = 0.01
-
 # Pings and distinct couriers per day and 0.01-degree cell, in DuckDB's dialect.
 ZONE_HEATMAP_SQL = """
 SELECT CAST("timestamp" AS DATE) AS day,
-       CAST(floor(latitude / 0.01) AS BIGINT) AS cell_lat, CAST(floor(longitude / 0.01) AS BIGINT) AS cell_lon,
+       CAST(floor(latitude * 100) AS BIGINT) AS cell_lat, CAST(floor(longitude * 100) AS BIGINT) AS cell_lon,
        COUNT(*) AS n_pings, COUNT(DISTINCT deliverer_id) AS n_couriers
 FROM ping_log
-WHERE "timestamp" IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)
+WHERE "timestamp" IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  AND NOT (latitude = 0 AND longitude = 0) AND isfinite(latitude) AND isfinite(longitude)
 GROUP BY 1, 2, 3
 """
 
 
-def zone_heatmap(pings: DataFrame, degrees: float = GRID_DEGREES) -> DataFrame:
+def zone_heatmap(pings: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     """``day, cell_lat, cell_lon, n_pings, n_couriers``: pings and distinct
-    couriers per event date and grid cell. A cell's index is its south-west
-    corner divided by ``degrees`` (cell_lat * degrees is its southern edge).
-    Pings without a time or finite coordinates are left out. One aggregation
-    with partial steps; a courier standing still adds one row per task."""
-    finite = ~F.isnan("latitude") & ~F.isnan("longitude") & ~F.col("latitude").isin(
-        float("inf"), float("-inf")) & ~F.col("longitude").isin(float("inf"), float("-inf"))
-    cells = pings.where(F.col("timestamp").isNotNull() & F.col("latitude").isNotNull()
-                        & F.col("longitude").isNotNull() & finite)
-    return (cells.groupBy(F.to_date("timestamp").alias("day"),
-                          F.floor(F.col("latitude") / F.lit(degrees)).cast("bigint").alias("cell_lat"),
-                          F.floor(F.col("longitude") / F.lit(degrees)).cast("bigint").alias("cell_lon"))
+    couriers per event date and grid cell, with the cells of
+    :func:`~pinglake.operators.tracks.zone_dwell_times`. Pings without a time or
+    a usable position are left out. One aggregation with partial steps; a
+    courier standing still adds one row per task."""
+    cell = lambda degrees: F.floor(F.col(degrees) * F.lit(float(cells_per_degree))).cast("bigint")
+    placed = pings.where(F.col("timestamp").isNotNull() & usable_position(F.col("latitude"), F.col("longitude")))
+    return (placed.groupBy(F.to_date("timestamp").alias("day"), cell("latitude").alias("cell_lat"), cell("longitude").alias("cell_lon"))
             .agg(F.count(F.lit(1)).alias("n_pings"), F.count_distinct("deliverer_id").alias("n_couriers")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +30,13 @@ def daily_batch(spark: SparkSession, log: DataFrame, spec: TableSpec, day: str |
 def purge_log(spark: SparkSession, log: DataFrame, root: str, spec: TableSpec, before: str | dt.date,
               out_path: str) -> str:
     """Write the log without the rows already archived in raw runs before
-    ``before`` to ``out_path`` (which then replaces the log), and record the
-    cutoff so later exports of purged days are refused. Running it again replaces its
-    own output. Only an ``ingest_seq`` that is a JSON number confirms a row."""
+    ``before`` to a new folder in ``out_path`` and return that folder, which
+    then replaces the log. Each run writes a whole log of its own, so nothing of
+    an earlier purge can come back. The cutoff is recorded, so that later exports of
+    purged days are refused. Only an ``ingest_seq`` that is a JSON number confirms a row."""
     lines = read_raw_lines(spark, raw_table_path(root, spec.schema_name, spec.table_name))
     archived = archived_keys_from_lines(lines.withColumnRenamed("value", "line"))
-    append_pings(purge_archived(log, archived, before), out_path, writer=f"purge-{parse_day(before)}")
+    out = f"{out_path.rstrip('/')}/purged-{parse_day(before)}-{uuid.uuid4().hex[:12]}"
+    append_pings(purge_archived(log, archived, before), out)
     record_purge_cutoff(spark, root, spec.schema_name, spec.table_name, before)
-    return out_path
+    return out

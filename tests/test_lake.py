@@ -113,6 +113,10 @@ def test_only_numeric_keys_confirm_a_purge(spark, workdir):
     for _ in range(2):
         out = purge_log(spark, log, workdir, _spec(), "2024-01-02", f"{workdir}/log")
         assert sorted(r.ingest_seq for r in read_log(spark, out).collect()) == [77, 79]
+    # A later purge that leaves nothing of that day keeps nothing of the earlier one.
+    other_day = log.where("ingest_seq = 79").withColumn("event_date", F.lit(dt.date(2024, 1, 5)))
+    out = purge_log(spark, other_day, workdir, _spec(), "2024-01-02", f"{workdir}/log")
+    assert [r.event_date for r in read_log(spark, out).collect()] == [dt.date(2024, 1, 5)]
 
 
 def _damaged_lake(root, lines=DAMAGED):

@@ -144,6 +144,10 @@ def test_published_messages_are_the_accepted_payloads(spark, sf001):
         assert m.key == want, (m.key, oid)
 
 
-def test_ingest_writes_verdicts_and_messages(spark, sf0001):
-    out = jobs.ingest_requests(spark, sf0001)
-    assert out.count() == jobs._requests(spark, sf0001).count()
+def test_ingest_writes_verdicts_and_messages(spark, sf0001, workdir, monkeypatch):
+    monkeypatch.setattr(jobs, "fresh_dir", lambda *_: workdir)
+    verdicts = jobs.ingest_requests(spark, sf0001).collect()
+    assert sorted(verdicts) == sorted(jobs.validate_requests(spark, sf0001).collect())
+    messages = spark.read.parquet(f"{workdir}/messages").collect()
+    text = lambda value: value.decode() if isinstance(value, (bytes, bytearray)) else value
+    assert sorted(text(m.value) for m in messages) == sorted(v.payload for v in verdicts if v.code == 200)
