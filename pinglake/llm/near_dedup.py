@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from pinglake.llm.components import connected_components, joined_components
 from pinglake.llm.tables import with_row_keys, written
@@ -31,6 +31,10 @@ CHUNKS, CHUNK = 12, 6
 MAX_DISTANCE = 36
 #: Shingle sets up to this size together are broadcast; texts beyond it are shuffled.
 BROADCAST_BYTES = 64 << 20
+#: Classes of an area that meet more others than this, on average, are compared in blocks.
+CROWDED = 32
+#: Shingles in a block, and how many different ones are compared at once.
+BLOCK_SHINGLES, COLUMNS = 200_000, 4096
 #: Hashes that are turned into signatures at once; they fit a processor's cache.
 CACHED = 1 << 15
 
@@ -59,6 +63,7 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch["row_key"], batch["doc_id"], pa.array(np.diff(ends)), pa.array(sums),
              pa.FixedSizeBinaryArray.from_buffers(pa.binary(CHUNKS * CHUNK), len(sets), [None, pa.py_buffer(signatures)]).cast(pa.binary())],
             ["row_key", "doc_id", "n_shingles", "checksum", "signature"])
+    pa.default_memory_pool().release_unused()  # the worker stays, idle, while the JVM joins
 
 
 def chunk_keys(signature: Column) -> Column:
@@ -88,10 +93,9 @@ def close_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("row_key"), F.col("n_a").alias("n")),
-                                            F.struct(F.col("b").alias("row_key"), F.col("n_b").alias("n")))).alias("x")).distinct()
-    texts = texts.join(wanted.select("x.row_key"), "row_key", "left_semi")
-    if 8 * (wanted.agg(F.sum("x.n")).first()[0] or 0) <= BROADCAST_BYTES:
+    wanted = pairs.selectExpr("a AS row_key", "n_a AS n").union(pairs.selectExpr("b", "n_b")).distinct()
+    texts = texts.join(wanted, "row_key", "left_semi")
+    if 8 * (wanted.agg(F.sum("n")).first()[0] or 0) <= BROADCAST_BYTES:
         # Few texts, perhaps in many pairs: all their sets go to every executor.
         sets = F.broadcast(written(texts.select("row_key", shingles(F.col("text"), size)), "near-sets"))
         shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -139,9 +143,10 @@ def class_groups(classes: DataFrame, texts: DataFrame, size: int, percent: int)
 
     First, each class is compared with one other per key, the key's smallest
     class. This joins most groups without trying all their pairs. What is left
-    are pairs that share a key but aren't connected yet. Between two
-    components, the closest pairs by signature are tried first, and the others
-    only if these don't connect them.
+    are classes that share a key but aren't connected yet. Where they meet few
+    others, these pairs are listed and compared. In a crowded area, such as a
+    large group of copies with many just below the limit, whole blocks are compared
+    instead.
     """
     keys = classes.select("class_id", F.explode(chunk_keys(F.col("signature"))).alias("key"))
     shared = keys.groupBy("key").agg(F.min("class_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -150,26 +155,74 @@ def class_groups(classes: DataFrame, texts: DataFrame, size: int, percent: int)
     links = confirmed(close_pairs(pairs, classes, percent), texts, size, percent)
     groups = connected_components(links)
 
-    met = (met.where("n > 2 and class_id > first").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
-           .select("key", "class_id", F.coalesce("component", "class_id").alias("component")))
-    split = met.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    met = written(met.join(split.select("key"), "key", "left_semi"), "near-keys")
-    rest = (met.toDF("key", "a", "component_a").join(met.toDF("key", "b", "component_b"), "key")
-            .where("a < b and component_a <> component_b").select("a", "b").distinct())
-    rest = close_pairs(rest, classes, percent)
-    for tries in (1, 32, None):
-        component = lambda side: groups.toDF(side, f"component_{side}")
-        sides = [F.coalesce(f"component_{side}", side) for side in "ab"]
-        between = Window.partitionBy("low", "high").orderBy("distance", "a", "b")
-        rest = written(rest.join(component("a"), "a", "left").join(component("b"), "b", "left").where(sides[0] != sides[1])
-                       .select("a", "b", "n_a", "n_b", "distance", F.least(*sides).alias("low"), F.greatest(*sides).alias("high"))
-                       .withColumn("place", F.row_number().over(between)), "near-rest")
-        if rest.isEmpty():
-            break
-        now = F.col("place") <= tries if tries else F.lit(True)
-        groups = joined_components(groups, confirmed(rest.where(now), texts, size, percent))
-        rest = rest.where(~now)
-    return groups.withColumnRenamed("node", "class_id")
+    known = written(met.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
+                    .select("key", "class_id", F.coalesce("component", "class_id").alias("component")), "near-components")
+    split = (known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+             .where("low < high and n > 2"))
+    open_keys = written(known.join(split.select("key", "low", "n"), "key"), "near-open")
+    if open_keys.isEmpty():
+        return groups.withColumnRenamed("node", "class_id")
+
+    areas = connected_components(open_keys.where("component <> low").select(F.col("low").alias("a"), F.col("component").alias("b")).distinct())
+    open_keys = open_keys.join(areas.toDF("component", "area"), "component")
+    # Each row of a key with n classes meets n - 1 others.
+    members = written(open_keys.groupBy("area", "class_id", "component").agg(F.sum(F.col("n") - 1).alias("n_met")), "near-members")
+    crowded = members.groupBy("area").agg(F.sum("n_met").alias("n_met"), F.count("*").alias("n")).where(F.col("n_met") > CROWDED * F.col("n"))
+    crowded = written(crowded.select("area"), "near-crowded")
+    few = open_keys.join(crowded, "area", "left_anti").select("key", "class_id", "component")
+    listed = (few.toDF("key", "a", "component_a").join(few.toDF("key", "b", "component_b"), "key")
+              .where("a < b and component_a <> component_b").select("a", "b").distinct())
+    links = confirmed(close_pairs(listed, classes, percent), texts, size, percent)
+    links = links.unionByName(links_in_blocks(members.join(crowded, "area", "left_semi"), texts, size, percent))
+    return joined_components(groups, links).withColumnRenamed("node", "class_id")
+
+
+def links_in_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the components of each area (``a`` and ``b``, two classes).
+
+    An area's sets are dealt out to blocks of bounded size, and every two blocks
+    meet in one task. It counts shared shingles for whole blocks at once and
+    returns no more links than it takes to connect the components.
+    """
+    sets = written(texts.join(members.select(F.col("class_id").alias("row_key"), "area", "component"), "row_key")
+                   .select("row_key", "area", "component", shingles(F.col("text"), size).alias("shingles")), "near-sets")
+    n_blocks = sets.groupBy("area").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("n_blocks"))
+    placed = sets.join(n_blocks, "area").withColumn("block", F.pmod(F.xxhash64("row_key"), "n_blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
+    met = placed.select("*", other).groupBy("area", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")).agg(
+        F.collect_list(F.struct("row_key", "component", (F.col("block") == F.greatest("block", "other")).alias("is_second"), "shingles")).alias("sets"))
+    return written(met.select((F.col("first") == F.col("second")).alias("alone"), "sets").mapInArrow(
+        lambda batches: compare_blocks(batches, percent), "a long, b long"), "near-block-links")
+
+
+def shared_counts(sets: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many shingles each set in ``first`` shares with each one in ``second``."""
+    lengths = pc.list_value_length(sets).to_numpy()
+    _, numbers, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    owners, common = np.repeat(np.arange(len(sets)), lengths), counts > 1
+    numbers, owners = (np.cumsum(common) - 1)[numbers[common[numbers]]], owners[common[numbers]]
+    shared = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, int(common.sum()), COLUMNS):
+        here = (numbers >= start) & (numbers < start + COLUMNS)
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owners[here], numbers[here] - start] = 1
+        shared += held[first] @ held[second].T
+    return shared
+
+
+def compare_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for alone, members in zip(batch["alone"].to_pylist(), batch["sets"]):
+            row_key, component, is_second, sets = members.values.flatten()
+            is_second = is_second.to_numpy(zero_copy_only=False)
+            first, second = np.flatnonzero(is_second if alone else ~is_second), np.flatnonzero(is_second)
+            shared, sizes = shared_counts(sets, first, second), pc.list_value_length(sets).to_numpy()
+            component, row_key = component.to_numpy(), row_key.to_numpy()
+            near = 100 * shared >= percent * (sizes[first][:, None] + sizes[second] - shared)
+            a, b = np.nonzero(near & (component[first][:, None] != component[second]))
+            a, b = first[a], second[b]
+            _, one_each = np.unique(np.stack([component[a], component[b]]), axis=1, return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(row_key[a[one_each]]), pa.array(row_key[b[one_each]])], ["a", "b"])
 
 
 def near_duplicate_report(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFrame:

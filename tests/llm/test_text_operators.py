@@ -15,7 +15,7 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
-from pinglake.llm import licenses
+from pinglake.llm import licenses, near_dedup
 from pinglake.llm.chat_format import formatting_report
 from pinglake.llm.components import connected_components, joined_components
 from pinglake.llm.decontaminate import contamination_report, drop_contaminated
@@ -115,6 +115,24 @@ def test_near_duplicates_match_all_pairs(unique_docs):
     assert {0, 1, 2} <= {i for i in group if group[i] == 0} and group[3] == 3
 
 
+@pytest.mark.parametrize("crowded, block", [(10 ** 9, 1), (0, 1500), (0, 10 ** 6)])
+def test_loose_groups_match_all_pairs_listed_or_in_blocks(spark, monkeypatch, crowded, block):
+    monkeypatch.setattr(near_dedup, "CROWDED", crowded)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+    draw = random.Random(12)
+    texts = [edited(BASE, draw.sample(range(120), draw.randint(0, 16))) for _ in range(60)]
+    texts = [[f"{w}{i % 7}" if w.startswith("new") else w for w in text] for i, text in enumerate(texts)]
+    sets = [set(zip(w, w[1:])) for w in texts]
+    links = [(a, b) for a in range(60) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group = list(range(60))
+    for _ in range(60):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicate_report(docs).collect()} == dict(enumerate(group))
+    assert 5 < len(set(group)) < 50
+
+
 def test_pairs_with_half_of_their_signature_bytes_are_compared(spark):
     classes = spark.createDataFrame([(1, 9, bytes(72)), (2, 9, bytes(36) + b"x" * 36)], "class_id long, n_shingles long, signature binary")
     assert close_pairs(spark.createDataFrame([(1, 2)], "a long, b long"), classes, 80).count() == 1
