@@ -87,7 +87,7 @@ def settle(claims: Column) -> Column:
 def extra_copies(claims: DataFrame) -> DataFrame:
     """``row_key`` of every document that gets a copy beyond its whole ones.
     ``claims`` has ``source``, ``n_docs`` (at least the source's claims),
-    ``row_key``, ``size`` and ``words``."""
+    ``row_key``, ``size`` and ``words``. The keys decide the draw."""
     most = claims.agg(F.max("n_docs")).first()[0] or 0
     winners = claims.where("false").select("row_key")
     level = 0
@@ -108,19 +108,24 @@ def extra_copies(claims: DataFrame) -> DataFrame:
 def mix(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """Decide how often each document is taken.
 
-    ``sizes`` is a stored table of ``row_key`` (unique), ``source`` and ``size``
-    in words. Adds ``source_size``, ``target`` and ``copies``. Documents
-    without words take no part in the draw.
+    ``sizes`` is a stored table of ``row_key`` (unique), ``source``, ``size``
+    in words and ``content``, a hash of the document. Adds ``source_size``,
+    ``target`` and ``copies``. Documents without words take no part in the draw.
+
+    Documents draw by their place in the order of their hashes, so the same
+    documents give the same mix however they are stored or split. Equal rows
+    may swap places, which changes nothing.
     """
+    sizes = running_totals(sizes.withColumn("one", F.lit(1)), ["content", "size", "row_key"], "one", "place", "mixing-places").drop("one", "content")
     targets = source_targets(sizes, weights, max_copies)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     same = F.col("s.source").eqNullSafe(F.col("t.source"))
     planned = (sizes.alias("s").join(targets.alias("t"), same).select("s.*", "source_size", "n_docs", "target")
                .withColumn("whole", F.floor(ratio)))
     claims = (planned.withColumn("words", F.col("size") * (ratio - F.col("whole"))).where("words > 0")
-              .select("source", "n_docs", "row_key", F.col("size").cast("double").alias("size"), "words"))
-    extra = extra_copies(claims).withColumn("extra", F.lit(1))
-    return (planned.join(extra, "row_key", "left").drop("n_docs")
+              .select("source", "n_docs", F.col("place").alias("row_key"), F.col("size").cast("double").alias("size"), "words"))
+    extra = extra_copies(claims).select(F.col("row_key").alias("place"), F.lit(1).alias("extra"))
+    return (planned.join(extra, "place", "left").drop("n_docs", "place")
             .withColumn("copies", F.col("whole") + F.coalesce("extra", F.lit(0))).drop("whole", "extra"))
 
 
@@ -132,7 +137,7 @@ def text_size(text: Column) -> Column:
 def mixing_report(docs: DataFrame) -> DataFrame:
     """One row per document: its ``size``, its source's size and target, and
     ``taken``, the words that the mix takes of it, repeats counted."""
-    sizes = written(docs.select("doc_id", "source", text_size(F.col("text")),
+    sizes = written(docs.select("doc_id", "source", text_size(F.col("text")), F.xxhash64("doc_id", "text").alias("content"),
                                 F.monotonically_increasing_id().alias("row_key")), "mixing-sizes")
     return mix(sizes).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
@@ -140,7 +145,8 @@ def mixing_report(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its columns."""
     stored = with_row_keys(docs, "mixing-documents")
-    sizes = written(stored.select("row_key", "doc.source", text_size(F.col("doc.text"))), "mixing-sizes")
+    sizes = written(stored.select("row_key", "doc.source", text_size(F.col("doc.text")),
+                                  F.xxhash64("doc.doc_id", "doc.text").alias("content")), "mixing-sizes")
     copies = mix(sizes).where("copies > 0").select("row_key", "copies")
     return (stored.join(copies, "row_key")
             .select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("copy"))

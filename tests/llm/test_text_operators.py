@@ -166,9 +166,37 @@ def test_mix_meets_its_targets(spark):
     for r in rows:
         taken[r.target, r.source_size] += r.taken
         assert r.taken % r["size"] == 0 and r.taken <= 3 * r["size"]
-    assert sum(target for target, _ in taken) == pytest.approx(total, rel=0.3)
+    assert sum(target for target, _ in taken) == pytest.approx(total)
     assert all(abs(words - target) <= 50 for (target, _), words in taken.items())
-    assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing_report(docs).collect()))
+
+
+def plain_targets(sizes, weights=(5, 2, 1), most=3):
+    """Targets by weight, with whatever is above a source's limit shared among the others again."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight, capped = {name: weights[i % 3] for i, name in enumerate(names)}, {}
+    while True:
+        free = [name for name in names if name not in capped]
+        left = sum(sizes.values()) - sum(capped.values())
+        targets = capped | {name: left * weight[name] / sum(weight[n] for n in free) for name in free}
+        over = {name: most * sizes[name] for name in free if targets[name] > most * sizes[name]}
+        if not over:
+            return targets
+        capped |= over
+
+
+def test_mix_targets_and_reruns(spark):
+    draw = random.Random(9)
+    rows = [(i, " ".join(["w"] * draw.randint(0, 40)), draw.choice(["a", "b", "b", "b", "c", "c", None])) for i in range(1500)]
+    rows += [(7, "some equal rows", "d")] * 40 + [(None, "no id", "a"), (8, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = defaultdict(int)
+    for _, text, source in rows:
+        sizes[source] += len((text or "").split())
+    found = mixing_report(docs.repartition(7, "text")).collect()
+    by_size = {r.source_size: r.target for r in found}
+    assert {sizes[name]: pytest.approx(target) for name, target in plain_targets(sizes).items()} == by_size
+    again = mixing_report(docs.repartition(3)).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, again))
 
 
 def test_token_files_round_trip(unique_docs, spark):
