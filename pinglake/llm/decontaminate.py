@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from pinglake.llm.tables import with_row_keys, written
 from pinglake.llm.text import NOT_ALPHANUMERIC, ascii_lower, split_words
+from pinglake.operators.joins import broadcast_if_small
 
 WINDOW_WORDS = 13
 #: Windows that are broadcast at once: some 100 MB. More are searched in turn.
@@ -104,5 +105,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, with all their columns."""
     stored = with_row_keys(docs, "decontamination")
-    bad = overlaps(stored.select("row_key", "doc.doc_id", "doc.text"), benchmark).where(is_contaminated())
-    return stored.join(bad.select("row_key"), "row_key", "left_anti").select("doc.*")
+    bad = written(overlaps(stored.select("row_key", "doc.doc_id", "doc.text"), benchmark).where(is_contaminated()).select("row_key"), "contaminated")
+    return stored.join(broadcast_if_small(bad), "row_key", "left_anti").select("doc.*")

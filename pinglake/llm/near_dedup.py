@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from pinglake.llm.components import connected_components, joined_components
-from pinglake.llm.tables import with_row_keys, written
+from pinglake.llm.tables import only_result, with_row_keys, written
 from pinglake.llm.text import ascii_lower, shingle_set, split_words
 from pinglake.llm.workers import ship_package
 
@@ -128,7 +128,7 @@ def near_duplicates(docs: DataFrame, size: int, percent: int = 80) -> DataFrame:
     classes = written(sketches.groupBy(*same).agg(F.min("row_key").alias("class_id"), F.min("doc_id").alias("first_doc")),
                       "near-classes")
 
-    groups = class_groups(classes, docs.select("row_key", "text"), size, percent)
+    groups = only_result(lambda: class_groups(classes, docs.select("row_key", "text"), size, percent), "near-groups")
     grouped = classes.join(groups, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
     firsts = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     known = sketches.join(grouped.join(firsts, "component").select(*same, "component", "component_id"), same)

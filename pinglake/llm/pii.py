@@ -11,6 +11,7 @@ source.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
@@ -34,14 +35,15 @@ LOOKALIKES = dict(zip("аеорсухіјѕАВЕКМНОРСТУХІЈЅαορ
 LOOKALIKES |= {chr(code + 0xFEE0): chr(code) for code in range(0x21, 0x7F)}
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
-#: A word (or number) between separators.
-NAME = r"[A-Za-z0-9_%+-]+"
+#: A word (or number) between separators, and the place where one starts.
+NAME = r"[A-Za-z0-9_%+-]++"
+NAME_START = r"(?<![A-Za-z0-9_%+-])"
 LOOKALIKE = re.compile("[" + "".join(map(re.escape, LOOKALIKES)) + "]")
 BRACKETED = re.compile(r" ?[\[({<] ?(at|@|dot|\.) ?[\])}>] ?", re.I)
 #: Only before a name with a disguised dot: "us at mail.example" speaks of a site.
 SPELLED_AT = re.compile(rf"(?<=[A-Za-z0-9_%+-]) at (?={NAME}(?:\.{NAME}){{0,4}}(?: dot | ?[\[({{<] ?(?:dot|\.) ?[\])}}>] ?){NAME})", re.I)
 SPELLED_POINT = re.compile(r"(?<=[0-9]) dot (?=[0-9])", re.I)
-SPELLED_ADDRESS = re.compile(rf"\b{NAME}(?:(?: dot |\.){NAME}){{0,5}}@{NAME}(?:(?: dot |\.){NAME}){{1,5}}\b", re.I)
+SPELLED_ADDRESS = re.compile(rf"{NAME_START}{NAME}(?:(?: dot |\.){NAME}){{0,5}}@{NAME}(?:(?: dot |\.){NAME}){{1,5}}", re.I)
 SPELLED_DIGITS = re.compile(rf"\b(?:plus[ -])?(?:{'|'.join(DIGIT_WORDS)}|[0-9])(?:[ -](?:{'|'.join(DIGIT_WORDS)}|[0-9])){{6,}}\b", re.I)
 
 
@@ -109,9 +111,15 @@ def disguised(text: str, plain: set[tuple[str, int, int]]) -> set[tuple[str, int
             now = now.replace(pattern, new)
     if not now:
         return set()
+    known = {kind: sorted((start, end) for other, start, end in plain if other == kind) for kind in KINDS}
+
+    def is_plain(kind: str, start: int, end: int) -> bool:
+        """Plain spans of a kind don't overlap, so only the last one that starts in time can hold this one."""
+        place = bisect_right(known[kind], (start, len(text)))
+        return place > 0 and end <= known[kind][place - 1][1]
+
     found = {(kind, now.starts[a], now.ends[b - 1]) for kind, a, b in detect(now.text)}
-    return {(kind, a, b) for kind, a, b in found
-            if not any(kind == other and start <= a and b <= end for other, start, end in plain)}
+    return {span for span in found if not is_plain(*span)}
 
 
 def listed(spans: set[tuple[str, int, int]]) -> str:

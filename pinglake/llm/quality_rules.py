@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from pinglake.llm.tables import written
 from pinglake.llm.text import let, split_words, window_hashes
+from pinglake.operators.joins import broadcast_if_small
 
 #: Words in a window when looking for repetition inside a text.
 WINDOW_WORDS = 8
@@ -118,7 +119,7 @@ def judge(docs: DataFrame, keep_text: bool, limits: QualityLimits = QualityLimit
     if not keep_text:
         measured = measured.withColumn("doc", F.struct("doc.doc_id"))
     measured = written(measured, "quality")
-    verdicts = host_verdicts(measured, limits).select("host", "rejected")
+    verdicts = broadcast_if_small(host_verdicts(measured, limits).where("rejected").select("host", "rejected"))
     kept = ~F.col("base_failed") & ~F.coalesce("rejected", F.lit(False))
     return measured.join(verdicts, "host", "left").withColumn("kept", kept)
 

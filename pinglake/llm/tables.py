@@ -2,20 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pinglake.session import fresh_dir
 
 
+#: Where the tables go on record that are written inside :func:`only_result`.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write a DataFrame to a new Parquet table in the shared folder and read
     it back. Work that is used more than once runs once, and survives lost
     executors."""
     path = fresh_dir(df.sparkSession, purpose)
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def only_result(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``build`` returns, then delete the tables it wrote on the way."""
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        result = build()
+    finally:
+        _steps.reset(outer)
+    result = written(result, purpose)
+    spark = result.sparkSession
+    for path in steps:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+    return result
+
+
 def with_row_keys(docs: DataFrame, purpose: str) -> DataFrame:
     """Store each row as ``doc``, a struct of all its columns, under a unique
     ``row_key``: ids may be missing or repeated, and columns may bear any name."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -228,6 +229,32 @@ def test_personal_data(docs):
     assert not disguised("meet at noon (or one two three)", set())
 
 
+def test_plain_identifiers_follow_their_patterns():
+    """Random strings of the characters that matter, against one pattern per kind as it is defined."""
+    def spans(pattern, text, passes=lambda found: True):
+        return {m.span() for m in re.finditer(pattern, text) if passes(m[0])}
+
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    luhn = lambda d: sum(int(x) if i % 2 == 0 else sum(map(int, str(2 * int(x)))) for i, x in enumerate(reversed(d))) % 10 == 0
+    draw = random.Random(2)
+    for _ in range(3000):
+        text = "".join(draw.choices(draw.choice(["ab.@-%é ", "0129. ", "0123456789 -", "+0123456789 ().-"]), k=draw.randint(1, 60)))
+        expected = {
+            "email": spans(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text),
+            "ip": spans(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text, lambda f: all(int(p) <= 255 for p in f.split("."))),
+            "card": spans(r"[0-9]([\x20-]?[0-9])+", text, lambda f: 14 <= len(digits(f)) <= 19 and luhn(digits(f))),
+            "phone": spans(r"\+[0-9][\x20().0-9-]+[0-9]", text, lambda f: 10 <= len(digits(f)) <= 15)}
+        assert detect(text) == {(kind, *span) for kind, found in expected.items() for span in found}, text
+
+
+@pytest.mark.parametrize("text, n", [("a-" * 500_000 + " jan (at) mail dot example", 1), ("x.y@mail.example " * 100_000 + "jan (at) mail dot example", 1),
+                                     ("one two " * 100_000, 0), ("a at b " * 100_000 + "(at)", 0), ("a.b dot " * 100_000 + "@", 0)])
+def test_long_texts_take_seconds(text, n):
+    start = time.monotonic()
+    assert len(disguised(text, detect(text))) == n
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize("at", ["@", " at ", " AT ", " (at) ", "[at]", " {@} "])
 @pytest.mark.parametrize("dot", [".", " dot ", " DOT ", " (dot) ", "[.]"])
 def test_disguised_signs_in_any_mix(at, dot):
