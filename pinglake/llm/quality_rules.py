@@ -84,8 +84,8 @@ def host_verdicts(measured: DataFrame, limits: QualityLimits = QualityLimits())
     The beta prior has the mean of all documents and, by the method of
     moments, the spread of the hosts' rates beyond what chance explains.
     """
-    hosts = (measured.where(F.col("host").isNotNull()).groupBy("host")
-             .agg(F.count("*").alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed")))
+    hosts = written(measured.where(F.col("host").isNotNull()).groupBy("host")
+                    .agg(F.count("*").alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed")), "hosts")
     rate = F.col("n_failed") / F.col("n_docs")
     total = hosts.agg(F.sum("n_docs").alias("docs"), F.sum("n_failed").alias("failed"), F.count("*").alias("hosts"),
                       F.sum(F.col("n_docs") * rate * rate).alias("squares"),
@@ -114,11 +114,11 @@ def beta_prior(docs: int | None, failed: int | None, hosts: int, squares: float
 def judge(docs: DataFrame, keep_text: bool, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Measured documents with ``kept``: false if the document fails the base
     rules or its host is rejected. ``keep_text`` false leaves only ``doc_id``
-    in ``doc``."""
+    in ``doc``. With texts, documents are measured a second time rather than
+    stored with their measures."""
     measured = measure(docs, limits)
     if not keep_text:
-        measured = measured.withColumn("doc", F.struct("doc.doc_id"))
-    measured = written(measured, "quality")
+        measured = written(measured.withColumn("doc", F.struct("doc.doc_id")), "quality")
     verdicts = broadcast_if_small(host_verdicts(measured, limits).where("rejected").select("host", "rejected"))
     kept = ~F.col("base_failed") & ~F.coalesce("rejected", F.lit(False))
     return measured.join(verdicts, "host", "left").withColumn("kept", kept)
