@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from pinglake.llm.tables import running_totals, with_row_keys, written
 from pinglake.llm.text import split_words
+from pinglake.operators.joins import broadcast_if_small
 
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -147,7 +148,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     stored = with_row_keys(docs, "mixing-documents")
     sizes = written(stored.select("row_key", "doc.source", text_size(F.col("doc.text")),
                                   F.xxhash64("doc.doc_id", "doc.text").alias("content")), "mixing-sizes")
-    copies = mix(sizes).where("copies > 0").select("row_key", "copies")
-    return (stored.join(copies, "row_key")
-            .select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    copies = written(mix(sizes).where("copies > 0").select("row_key", F.col("copies").cast("int").alias("copies")), "mixing-copies")
+    return (stored.join(broadcast_if_small(copies), "row_key")
+            .select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy"))
             .select("doc.*"))

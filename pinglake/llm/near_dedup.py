@@ -25,6 +25,7 @@ from pinglake.llm.components import connected_components, joined_components
 from pinglake.llm.tables import only_result, with_row_keys, written
 from pinglake.llm.text import ascii_lower, shingle_set, split_words
 from pinglake.llm.workers import ship_package
+from pinglake.operators.joins import broadcast_if_small
 
 CHUNKS, CHUNK = 12, 6
 #: More differing bytes than any pair at the limit has, but for one in a hundred million.
@@ -240,5 +241,5 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     stored = with_row_keys(docs, "near-documents")
     found = near_duplicates(stored.select("row_key", "doc.doc_id", "doc.text"), size, percent)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
-    kept = found.groupBy("component").agg(first.alias("first")).select("first.row_key")
-    return stored.join(kept, "row_key", "left_semi").select("doc.*")
+    kept = written(found.groupBy("component").agg(first.alias("first")).select("first.row_key"), "near-kept")
+    return stored.join(broadcast_if_small(kept), "row_key", "left_semi").select("doc.*")
