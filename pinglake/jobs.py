@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pinglake.functions import json as jsonf
 from pinglake.functions.time import day_bounds_columns
 from pinglake.operators import (
+    activity,
     archive,
     arrivals,
     deliveries,
@@ -585,6 +586,13 @@ def predict_arrival_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.predict_arrival_times(_ping_log(spark, tables_dir), PREDICT_FROM)
 
 
+def active_counts_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active couriers and orders in the 1, 7 and 28 days up to each day, estimated from daily sketches."""
+    path = fresh_dir(spark, "daily-sketches")
+    activity.write_daily_sketches(_ping_log(spark, tables_dir), path)
+    return activity.active_counts_by_range(spark.read.parquet(path))
+
+
 def ping_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many pings of each day break each rule that pings should keep."""
     return quality.ping_quality_report(_ping_log(spark, tables_dir), tables.read_table(spark, tables_dir, "couriers"))
