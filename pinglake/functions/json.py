@@ -36,6 +36,10 @@ MESSAGE_FIELDS_DDL = (
 MESSAGE_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
+#: Stands behind a text while it is parsed, to see where the parser stopped.
+END_MARK = "end of text 5b1c9e0d7a42"
+
+
 def finite_or_null(c: Column) -> Column:
     """A double with NaN and infinities turned into null: JSON has no token
     for them, and Spark would otherwise write them as the strings "NaN" and
@@ -69,12 +73,11 @@ def is_whole_json(text: Column) -> Column:
     """Whether the text is one JSON value and nothing else.
 
     Spark's parsers stop at the end of the first value, so the text is read as
-    the first element of an array whose second one must still be there. That one
-    is a hash of the text, so the text can't supply it itself.
+    the first element of an array whose second one must still be there. A text
+    that holds that mark itself, and so could supply it, isn't taken for whole.
     """
-    end = F.hex(F.xxhash64(text))
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == end), F.lit(False))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == END_MARK) & ~F.contains(text, F.lit(END_MARK)), F.lit(False))
 
 
 def strip_padding(text: Column) -> Column:

@@ -7,6 +7,7 @@ from decimal import Decimal, InvalidOperation
 import pytest
 from pyspark.sql import functions as F
 
+from pinglake.functions.json import END_MARK
 from pinglake import jobs
 from pinglake.functions.time import parse_iso_timestamp
 from pinglake.operators import messages as m
@@ -129,7 +130,7 @@ def _messages(spark, values):
 def test_rejects_and_reasons(spark):
     # Message bytes made up for the test, one per reject reason plus good ones.
     values = [None, b"\xff\xfe{", b"   ", b'{"order_id":', b"[1]", b'"ping"', b"43", b"null",
-              b'{"order_id": 43, "latitude": NaN}', b'{"note": 1}', b"[1, NaN]", b" NaN", b"[1,", b'{"order_id":1},"end"]']
+              b'{"order_id": 43, "latitude": NaN}', b'{"note": 1}', b"[1, NaN]", b" NaN", b"[1,", f'{{"order_id":1}},"{END_MARK}"]'.encode()]
     rejects = {r.offset: r.reason for r in m.message_rejects(_messages(spark, values)).collect()}
     assert rejects == {0: "not_utf8", 1: "not_utf8", 2: "not_json", 3: "not_json", 4: "not_object",
                        5: "not_object", 6: "not_object", 7: "not_object", 10: "not_object", 11: "not_object",
