@@ -48,6 +48,12 @@ def _as_utc_instant(ts: Column) -> Column:
     return F.concat(ts.cast("string"), F.lit("Z")).cast("timestamp")
 
 
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, the same
+    in every session time zone."""
+    return F.unix_micros(_as_utc_instant(ts))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds (microsecond precision) for wall-clock
     timestamps, with no time-zone or daylight-saving shift.
@@ -55,7 +61,7 @@ def seconds_between(start: Column, end: Column) -> Column:
     Both times are read as UTC instants first: Spark's own difference of
     TIMESTAMP_NTZ values follows the session zone's daylight-saving rules.
     """
-    return (F.unix_micros(_as_utc_instant(end)) - F.unix_micros(_as_utc_instant(start))) / F.lit(1e6)
+    return (wall_clock_micros(end) - wall_clock_micros(start)) / F.lit(1e6)
 
 
 def wall_clock_bucket(ts: Column, unit: str) -> Column:

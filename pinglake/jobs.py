@@ -31,11 +31,13 @@ from pinglake.operators import (
     joins,
     last_location,
     messages,
+    nearest,
     parts,
     quality,
     summary,
     tracks,
     validate,
+    waiting,
 )
 from pinglake.plans import export as exports
 from pinglake.plans import history, star
@@ -574,6 +576,31 @@ def stream_daily_state_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return streams.current_summary(spark, f"{out}/summary")
 
 
+def stream_courier_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every courier's working sessions, kept current over the log as a stream."""
+    out = fresh_dir(spark, "stream-sessions")
+    source = tables.stream_table(spark, tables_dir, "ping_log")
+    _await(streams.stream_courier_sessions(source, f"{out}/slots", f"{out}/_checkpoint"))
+    return streams.current_courier_sessions(spark, f"{out}/slots")
+
+
+# ---- places --------------------------------------------------------------
+
+def resample_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's position at each ten-second mark of one common clock."""
+    return tracks.resample_tracks(_ping_log(spark, tables_dir))
+
+
+def nearest_couriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three other couriers who were nearest when each order started."""
+    return nearest.nearest_couriers(_ping_log(spark, tables_dir))
+
+
+def waiting_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The places where couriers stand and wait."""
+    return waiting.waiting_places(_ping_log(spark, tables_dir))
+
+
 # ---- warehouse and history -----------------------------------------------
 
 def lookup_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinglake.functions.time import seconds_between, wall_clock_bucket
+from pinglake.functions.time import seconds_between, wall_clock_bucket, wall_clock_micros
 from pinglake.operators.sequences import with_previous
 
 # Mean Earth radius in kilometres, for great-circle distances.
@@ -41,8 +41,28 @@ SELECT order_id, CAST(floor(latitude * 100) AS INTEGER) AS cell_lat, CAST(floor(
 FROM stays GROUP BY ALL
 """
 
+# Positions on ten-second marks between neighbouring points, in DuckDB's dialect.
+RESAMPLE_TRACKS_SQL = """
+WITH points AS (
+  SELECT order_id, epoch_us("timestamp") AS us, latitude, longitude FROM ping_log
+  WHERE order_id IS NOT NULL AND "timestamp" IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    AND NOT (latitude = 0 AND longitude = 0) AND isfinite(latitude) AND isfinite(longitude)
+  QUALIFY row_number() OVER (PARTITION BY order_id, "timestamp" ORDER BY ingest_seq) = 1
+), steps AS (
+  SELECT *, lead(us) OVER track AS next_us, lead(latitude) OVER track AS next_latitude, lead(longitude) OVER track AS next_longitude
+  FROM points WINDOW track AS (PARTITION BY order_id ORDER BY us)
+), marks AS (
+  SELECT *, unnest(range(us // 10000000 * 10000000, CASE WHEN next_us - us <= 1800000000 THEN next_us ELSE us + 1 END, 10000000)) AS mark
+  FROM steps
+)
+SELECT order_id, make_timestamp(mark) AS "timestamp",
+       CASE WHEN mark = us THEN latitude ELSE latitude + (next_latitude - latitude) * ((mark - us) / (next_us - us)) END AS latitude,
+       CASE WHEN mark = us THEN longitude ELSE longitude + (next_longitude - longitude) * ((mark - us) / (next_us - us)) END AS longitude
+FROM marks WHERE mark >= us
+"""
+
 
-def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance in kilometres between two points in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat = p2 - p1
@@ -51,7 +71,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     root = F.sqrt(a)
     # Rounding can push the root just past 1; least() would also turn a null into 1.
     clamped = F.when(root > 1.0, F.lit(1.0)).otherwise(root)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(clamped)
+    return F.lit(2 * radius_km) * F.asin(clamped)
 
 
 def usable_position(latitude: Column, longitude: Column) -> Column:
@@ -67,6 +87,14 @@ def track_points(pings: DataFrame) -> DataFrame:
     return pings.where(ok).select("order_id", "ingest_seq", "deliverer_id", "timestamp", "latitude", "longitude")
 
 
+def distinct_points(pings: DataFrame) -> DataFrame:
+    """Track points with one row per order and time: of pings with the same
+    time only the first stored counts, so a resent ping changes nothing."""
+    return (track_points(pings).groupBy("order_id", "timestamp")
+            .agg(F.min_by(F.struct("ingest_seq", "latitude", "longitude"), "ingest_seq").alias("point"))
+            .select("order_id", "timestamp", "point.*"))
+
+
 def track_steps(pings: DataFrame, bucket: str = "hour") -> DataFrame:
     """``order_id, ingest_seq, deliverer_id, timestamp, latitude, longitude,
     step_km, is_jump``: each track point with the distance from the order's
@@ -125,3 +153,30 @@ def zone_dwell_times(pings: DataFrame, cells_per_degree: int = 100, longest: dt.
         F.struct(F.coalesce("prev_cell", "cell").alias("cell"), stay.alias("seconds")))).alias("visit"))
     return (visits.groupBy("order_id", "visit.cell.cell_lat", "visit.cell.cell_lon")
             .agg(F.sum("visit.seconds").alias("dwell_seconds")))
+
+
+def resample_tracks(pings: DataFrame, every: dt.timedelta = dt.timedelta(seconds=10),
+                    longest: dt.timedelta = dt.timedelta(minutes=30), bucket: str = "hour") -> DataFrame:
+    """``order_id, timestamp, latitude, longitude``: where each order was at
+    every mark of a common clock that ticks ``every`` so often, so that a map
+    can show the whole fleet at one moment.
+
+    A point on a mark gives its own position. Between two neighbouring points
+    the position moves evenly, unless they are over ``longest`` apart (lost
+    signal, wrong clock), which leaves the marks between them out. No pair of
+    points gives more rows than marks fit into ``longest``.
+    """
+    tick, limit = every // dt.timedelta(microseconds=1), longest // dt.timedelta(microseconds=1)
+    points = distinct_points(pings).withColumn("at", wall_clock_micros(F.col("timestamp")))
+    paired = with_previous(points, "order_id", wall_clock_bucket(F.col("timestamp"), bucket), ["timestamp"],
+                           ["at", "latitude", "longitude"])
+    last = F.col("at") - F.pmod("at", F.lit(tick))
+    after_previous = F.col("prev_at") - F.pmod("prev_at", F.lit(tick)) + tick
+    first = F.when(F.col("at") - F.col("prev_at") <= limit, after_previous).otherwise(F.col("at"))
+    marks = paired.withColumn("first", first).withColumn("last", last).where("first <= last").withColumn(
+        "mark", F.explode(F.sequence("first", "last", F.lit(tick))))
+    share = (F.col("mark") - F.col("prev_at")) / (F.col("at") - F.col("prev_at"))
+    between = lambda c: F.when(F.col("mark") == F.col("at"), F.col(c)).otherwise(
+        F.col(f"prev_{c}") + (F.col(c) - F.col(f"prev_{c}")) * share).alias(c)
+    back = F.make_dt_interval(secs=((F.col("mark") - F.col("at")) / 1e6).cast("decimal(18,6)"))
+    return marks.select("order_id", (F.col("timestamp") + back).alias("timestamp"), between("latitude"), between("longitude"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every pinglake job assumes. Timestamps are TIMESTAMP_NTZ end to end,
 # so the session zone only matters for parsing text with an explicit offset.
@@ -61,3 +61,12 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/pinglake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a DataFrame to a new Parquet table in the shared folder and read
+    it back, so that work used more than once runs once and survives lost
+    executors."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

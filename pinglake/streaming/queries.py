@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pinglake.operators.last_location import LOCATION_COLUMNS, latest_by_arrival
 from pinglake.operators.messages import LOCATION_TOPIC, classify_messages, rejected_messages, stored_pings
+from pinglake.operators.sessions import courier_sessions, merged_slots, session_slots
 from pinglake.operators.validate import accepted, validate_requests
 from pinglake.functions.numbers import order_key, whole_number
 from pinglake.schemas import PING_FIELDS
@@ -85,9 +88,9 @@ def stream_last_location(pings: DataFrame, path: str, checkpoint: str, trigger:
     return _batch_folder_sink(latest, path, checkpoint, trigger, "update")
 
 
-def _location_rows(spark: SparkSession, path: str, snapshot: str | None = None,
-                   upto: int | None = None) -> DataFrame:
-    """Location rows of the update batches after ``snapshot`` (and up to batch
+def _batch_rows(spark: SparkSession, path: str, snapshot: str | None = None,
+                upto: int | None = None) -> DataFrame:
+    """Rows of the micro-batches after ``snapshot`` (and up to batch
     ``upto``), plus the snapshot's own rows."""
     updates = spark.read.parquet(path)
     if upto is not None:
@@ -101,6 +104,22 @@ def _location_rows(spark: SparkSession, path: str, snapshot: str | None = None,
     return updates.drop("batch_id").unionByName(snap.drop("upto"))
 
 
+def _compact(spark: SparkSession, path: str, snapshot_root: str, previous: str | None,
+             fold: Callable[[DataFrame], DataFrame]) -> str:
+    """Fold the micro-batches written so far (on top of a ``previous``
+    snapshot) into a new snapshot, tagged with the last one it covers."""
+    # Batches committed while compacting are left for the next snapshot.
+    upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    out = f"{snapshot_root.rstrip('/')}/snapshot-{upto}"
+    state = fold(_batch_rows(spark, path, previous, upto))
+    state.withColumn("upto", F.lit(upto).cast("long")).write.mode("overwrite").parquet(out)
+    return out
+
+
+def _newest_locations(rows: DataFrame) -> DataFrame:
+    return latest_by_arrival(rows, columns=LOCATION_COLUMNS).select("order_id", *LOCATION_COLUMNS)
+
+
 def current_last_locations(spark: SparkSession, path: str, snapshot: str | None = None) -> DataFrame:
     """The state written by :func:`stream_last_location`: for each order, the
     newest of its emitted updates.
@@ -109,23 +128,40 @@ def current_last_locations(spark: SparkSession, path: str, snapshot: str | None
     only the updates of later micro-batches are read next to it, so reading
     the state does not grow with the age of the stream.
     """
-    rows = _location_rows(spark, path, snapshot)
-    return latest_by_arrival(rows, columns=LOCATION_COLUMNS).select("order_id", *LOCATION_COLUMNS)
+    return _newest_locations(_batch_rows(spark, path, snapshot))
 
 
 def compact_last_locations(spark: SparkSession, path: str, snapshot_root: str,
                            previous: str | None = None) -> str:
-    """Fold the updates written so far (on top of a ``previous`` snapshot)
-    into a new snapshot: one row per order, tagged with the last micro-batch
-    it covers. Returns the snapshot folder, for :func:`current_last_locations`.
+    """Write a new snapshot of the live locations, one row per order. Returns
+    its folder, for :func:`current_last_locations`."""
+    return _compact(spark, path, snapshot_root, previous, _newest_locations)
+
+
+def stream_courier_sessions(pings: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep couriers' working sessions current, however late a ping comes.
+
+    Each micro-batch adds its pings' counts per half-hour slot, which
+    :func:`current_courier_sessions` joins into sessions. A late ping can so
+    extend a session, open one in the past or join two, and no state is held
+    in the stream. A batch replayed after a restart replaces its own counts.
     """
-    # Batches committed while compacting are left for the next snapshot.
-    upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
-    rows = _location_rows(spark, path, previous, upto)
-    state = latest_by_arrival(rows, columns=LOCATION_COLUMNS).select("order_id", *LOCATION_COLUMNS)
-    out = f"{snapshot_root.rstrip('/')}/snapshot-{upto}"
-    state.withColumn("upto", F.lit(upto).cast("long")).write.mode("overwrite").parquet(out)
-    return out
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session_slots(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return (pings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def current_courier_sessions(spark: SparkSession, path: str, snapshot: str | None = None) -> DataFrame:
+    """The sessions of all pings that :func:`stream_courier_sessions` has
+    taken in, read from a ``snapshot`` and the micro-batches after it."""
+    return courier_sessions(merged_slots(_batch_rows(spark, path, snapshot)))
+
+
+def compact_courier_sessions(spark: SparkSession, path: str, snapshot_root: str, previous: str | None = None) -> str:
+    """Write a new snapshot of the slots behind the live sessions; returns its folder."""
+    return _compact(spark, path, snapshot_root, previous, merged_slots)
 
 
 def _distinct_id_rows(pings: DataFrame) -> DataFrame:
@@ -167,13 +203,23 @@ def stream_daily_state_summary(pings: DataFrame, path: str, checkpoint: str, tri
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def current_summary(spark: SparkSession, path: str) -> DataFrame:
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("date_deliver", "delivery_state").agg(
+        F.sum("count_orders").cast("bigint").alias("count_orders"),
+        F.sum("count_distinct_deliverers").cast("bigint").alias("count_distinct_deliverers"))
+
+
+def current_summary(spark: SparkSession, path: str, snapshot: str | None = None) -> DataFrame:
     """The summary written by :func:`stream_daily_state_summary`: the sum of
-    every batch's newly seen ids per (date, state)."""
-    return (spark.read.parquet(path)
-            .groupBy("date_deliver", "delivery_state")
-            .agg(F.sum("count_orders").cast("bigint").alias("count_orders"),
-                 F.sum("count_distinct_deliverers").cast("bigint").alias("count_distinct_deliverers")))
+    every batch's newly seen ids per (date, state), those of a ``snapshot``
+    included."""
+    return _summed(_batch_rows(spark, path, snapshot))
+
+
+def compact_summary(spark: SparkSession, path: str, snapshot_root: str, previous: str | None = None) -> str:
+    """Write a new snapshot of the live summary, one row per (date, state);
+    returns its folder, for :func:`current_summary`."""
+    return _compact(spark, path, snapshot_root, previous, _summed)
 
 
 def stream_treated(pings: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

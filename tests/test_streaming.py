@@ -1,15 +1,18 @@
 """Streams equal their batch counterparts however the input is split into
 micro-batches, including across a stop and restart from the checkpoint."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from pinglake import jobs
-from pinglake.operators import last_location, messages, summary, validate
+from pinglake.operators import last_location, messages, sessions, summary, validate
 from pinglake.plans.lake import treat_all_days
 from pinglake.schemas import LOCATION_MESSAGES, LOCATION_REQUESTS, PING_LOG
 from pinglake.sources import log
 from pinglake.streaming import queries as streams
-from tests.oracle import spark_rows
+from tests.oracle import assert_same, duck, spark_rows
 
 MAX_FILES = {"maxFilesPerTrigger": 1}
 
@@ -109,21 +112,48 @@ def test_read_messages_keeps_every_row(spark, sf0001):
     assert spark_rows(jobs.read_messages(spark, sf0001)) == spark_rows(jobs._messages(spark, sf0001))
 
 
-def test_compacted_last_locations_equal_batch(spark, sf001, workdir):
+LIVE_STATES = {
+    "last locations": (streams.stream_last_location, streams.current_last_locations, streams.compact_last_locations,
+                       lambda pings: last_location.latest_by_arrival(pings, columns=last_location.LOCATION_COLUMNS)),
+    "courier sessions": (streams.stream_courier_sessions, streams.current_courier_sessions, streams.compact_courier_sessions,
+                         lambda pings: sessions.courier_sessions(sessions.session_slots(pings))),
+    "daily summary": (streams.stream_daily_state_summary, streams.current_summary, streams.compact_summary,
+                      summary.daily_state_summary),
+}
+
+
+@pytest.mark.parametrize("state", LIVE_STATES)
+def test_live_states_and_snapshots_equal_batch(spark, sf001, workdir, state):
+    stream, current, compact, batch = LIVE_STATES[state]
     pings = jobs._ping_log(spark, sf001)
     land_rest = _land_in_two_halves(pings, f"{workdir}/src")
-    streams.stream_last_location(_stream(spark, PING_LOG, f"{workdir}/src"), f"{workdir}/out",
-                                 f"{workdir}/ck").awaitTermination()
-    first = streams.compact_last_locations(spark, f"{workdir}/out", f"{workdir}/snapshots")
+    stream(_stream(spark, PING_LOG, f"{workdir}/src"), f"{workdir}/out", f"{workdir}/ck").awaitTermination()
+    first = compact(spark, f"{workdir}/out", f"{workdir}/snapshots")
     land_rest()
-    streams.stream_last_location(_stream(spark, PING_LOG, f"{workdir}/src"), f"{workdir}/out",
-                                 f"{workdir}/ck").awaitTermination()
-    want = last_location.latest_by_arrival(pings, columns=last_location.LOCATION_COLUMNS)
-    got = streams.current_last_locations(spark, f"{workdir}/out", first)
-    assert spark_rows(got) == spark_rows(want.select(*got.columns))
-    second = streams.compact_last_locations(spark, f"{workdir}/out", f"{workdir}/snapshots", first)
-    got = streams.current_last_locations(spark, f"{workdir}/out", second)
-    assert spark_rows(got) == spark_rows(want.select(*got.columns))
+    stream(_stream(spark, PING_LOG, f"{workdir}/src"), f"{workdir}/out", f"{workdir}/ck").awaitTermination()
+    second = compact(spark, f"{workdir}/out", f"{workdir}/snapshots", first)
+    for snapshot in (None, first, second):
+        got = current(spark, f"{workdir}/out", snapshot)
+        assert spark_rows(got) == spark_rows(batch(pings).select(*got.columns)) != []
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_courier_sessions_match_sql(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    assert_same(jobs.stream_courier_sessions(spark, d), duck(d), sessions.COURIER_SESSIONS_SQL)
+
+
+def test_a_late_ping_joins_two_sessions(spark, workdir):
+    """Made-up pings: breaks of exactly 30 minutes and just over, then one ping between."""
+    at = lambda minute, second=0: dt.datetime(2024, 1, 1, 9, minute % 60, second) + dt.timedelta(hours=minute // 60)
+    def land(rows):
+        spark.createDataFrame([(i, order, 7, "on_the_way", t, None, None, None, None) for i, order, t in rows], PING_LOG
+                              ).write.mode("append").parquet(f"{workdir}/src")
+        streams.stream_courier_sessions(_stream(spark, PING_LOG, f"{workdir}/src"), f"{workdir}/out", f"{workdir}/ck").awaitTermination()
+        rows = streams.current_courier_sessions(spark, f"{workdir}/out").orderBy("session_start").collect()
+        return [(r.session_start, r.session_end, r.n_pings, r.n_orders) for r in rows]
+    assert land([(1, 1, at(0)), (2, None, at(30)), (3, 2, at(60, 1))]) == [(at(0), at(30), 2, 1), (at(60, 1), at(60, 1), 1, 1)]
+    assert land([(4, 2, at(45))]) == [(at(0), at(60, 1), 4, 2)]
 
 
 def test_a_stream_reads_tables_of_one_file_and_of_many(spark, sf0001, workdir):
