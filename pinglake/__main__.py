@@ -129,8 +129,7 @@ def main(argv: list[str] | None = None) -> int:
         options = {"kafka.bootstrap.servers": args.kafka} if args.kafka else {}
         source = read_messages(spark, args.messages, options)
         trigger = {"processingTime": "1 minute"} if args.continuous else None
-        for q in stream_ingest_messages(source, args.log, args.rejects, args.checkpoint, trigger=trigger):
-            q.awaitTermination()
+        stream_ingest_messages(source, args.log, args.rejects, args.checkpoint, trigger=trigger).awaitTermination()
     return 0
 
 

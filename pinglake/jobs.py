@@ -285,7 +285,7 @@ def stream_ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the message stream into a ping log; returns the stored pings."""
     out = fresh_dir(spark, "stream-ingest-messages")
     source = tables.stream_table(spark, tables_dir, "location_messages")
-    _await(*streams.stream_ingest_messages(source, f"{out}/ping_log", f"{out}/rejects", f"{out}/_checkpoints"))
+    _await(streams.stream_ingest_messages(source, f"{out}/ping_log", f"{out}/rejects", f"{out}/_checkpoint"))
     return log.read_log(spark, f"{out}/ping_log")
 
 

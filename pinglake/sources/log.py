@@ -19,6 +19,11 @@ def write_batch(rows: DataFrame, path: str, writer: str, batch: int = 0) -> None
      .partitionBy("event_date", "writer", "batch").parquet(path))
 
 
+def stream_writer(checkpoint: str) -> str:
+    """The name under which a stream with this checkpoint writes its batches."""
+    return f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}"
+
+
 def append_pings(df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None,
                  cluster_by_order: bool = True, writer: str | None = None) -> StreamingQuery | None:
     """Append one row per ping to the log, partitioned by ``event_date``.
@@ -36,7 +41,7 @@ def append_pings(df: DataFrame, path: str, checkpoint: str | None = None, trigge
     if df.isStreaming:
         if checkpoint is None:
             raise ValueError("a streaming append needs a checkpoint location")
-        name = writer or f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}"
+        name = writer or stream_writer(checkpoint)
         return (rows.writeStream.foreachBatch(lambda batch, number: write_batch(batch, path, name, number))
                 .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
     if cluster_by_order:

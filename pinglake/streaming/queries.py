@@ -14,7 +14,7 @@ from pinglake.operators.sessions import courier_sessions, merged_slots, session_
 from pinglake.operators.validate import accepted, validate_requests
 from pinglake.functions.numbers import order_key, whole_number
 from pinglake.schemas import PING_FIELDS
-from pinglake.sources.log import append_pings
+from pinglake.sources.log import stream_writer, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -41,19 +41,27 @@ def _batch_folder_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict
 
 # ---- ingest -------------------------------------------------------------
 
-def stream_ingest_messages(messages: DataFrame, log_path: str, rejects_path: str, checkpoint_root: str,
-                           topic: str | None = LOCATION_TOPIC, trigger: dict | None = None
-                           ) -> tuple[StreamingQuery, StreamingQuery]:
+def stream_ingest_messages(messages: DataFrame, log_path: str, rejects_path: str, checkpoint: str,
+                           topic: str | None = LOCATION_TOPIC, trigger: dict | None = None) -> StreamingQuery:
     """Continuously decode, parse and type messages and append them to the ping
     log (partitioned by event date), quarantining the ones that cannot be
     stored. Stateless: no watermark, no dedup; late and repeated pings are kept.
 
-    Two checkpointed queries, one per output, each exactly once.
+    Each micro-batch is parsed once for both outputs. A batch replayed after a
+    failure replaces what it had written to either.
     """
-    classified = classify_messages(messages, topic)
-    pings = append_pings(stored_pings(classified), log_path, f"{checkpoint_root}/pings", trigger)
-    rejects = _file_sink(rejected_messages(classified), rejects_path, f"{checkpoint_root}/rejects", trigger)
-    return pings, rejects
+    writer = stream_writer(checkpoint)
+
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        classified = classify_messages(batch, topic).persist()
+        try:
+            write_batch(stored_pings(classified), log_path, writer, batch_id)
+            rejected_messages(classified).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+        finally:
+            classified.unpersist()
+
+    return (messages.writeStream.foreachBatch(write_both).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def accepted_messages(verdicts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 micro-batches, including across a stop and restart from the checkpoint."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,17 +61,21 @@ def test_ingest_stream_restart_neither_loses_nor_repeats(spark, sf001, workdir):
     land_rest = _land_in_two_halves(msgs, f"{workdir}/src")
 
     def run():
-        for q in streams.stream_ingest_messages(_stream(spark, LOCATION_MESSAGES, f"{workdir}/src"),
-                                                f"{workdir}/log", f"{workdir}/rejects", f"{workdir}/ck"):
-            q.awaitTermination()
+        streams.stream_ingest_messages(_stream(spark, LOCATION_MESSAGES, f"{workdir}/src"),
+                                       f"{workdir}/log", f"{workdir}/rejects", f"{workdir}/ck").awaitTermination()
 
     run()
     land_rest()
     run()
+    # Without its commit mark, the last micro-batch counts as interrupted and runs again.
+    last = max(Path(workdir.removeprefix("file:"), "ck", "commits").glob("[0-9]*"), key=lambda mark: int(mark.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
     run()
+    assert last.exists()
     stored = log.read_log(spark, f"{workdir}/log")
     assert spark_rows(stored) == spark_rows(messages.messages_to_pings(msgs))
-    assert spark_rows(spark.read.parquet(f"{workdir}/rejects")) == spark_rows(messages.message_rejects(msgs))
+    assert spark_rows(spark.read.parquet(f"{workdir}/rejects").drop("batch_id")) == spark_rows(messages.message_rejects(msgs))
 
 
 def test_request_stream_equals_batch(spark, sf001, workdir):
