@@ -5,49 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from pinglake.llm.tables import written
+from pinglake.operators import components
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, its smallest connected node, for every node
-    with a link. ``links`` has ``a`` and ``b``, two different numbers.
+    """:func:`pinglake.operators.components.connected_components`, with steps that are deleted with those of the search."""
+    return components.connected_components(links, written)
 
-    Two steps take turns until nothing changes, after a few rounds even for
-    long chains. First, the larger neighbours of each node are linked to its
-    smallest neighbour, then the smaller ones. Every step only needs the
-    smallest neighbour of each node, a minimum that partial aggregation
-    finds however many neighbours there are.
-    """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
-        links = written(_link_smaller(_link_larger(links)), "components")
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
-            break
-        before = state
-    roots = links.select(F.col("b").alias("a"), "b").distinct()
-    return links.unionByName(roots).select(F.col("a").alias("node"), F.col("b").alias("component"))
 
-
-def joined_components(components: DataFrame, links: DataFrame) -> DataFrame:
-    """``components`` after further ``links`` between any nodes. Only whole
+def joined_components(known_components: DataFrame, links: DataFrame) -> DataFrame:
+    """``known_components`` after further ``links`` between any nodes. Only whole
     components are connected anew, so the work grows with the new links."""
-    known = lambda side: components.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
+    known = lambda side: known_components.select(F.col("node").alias(side), F.col("component").alias(f"component_{side}"))
     between = (links.join(known("a"), "a", "left").join(known("b"), "b", "left")
                .select(F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b")).where("a <> b"))
     merged = connected_components(between)
-    moved = components.join(merged.toDF("component", "root"), "component", "left").select(
+    moved = known_components.join(merged.toDF("component", "root"), "component", "left").select(
         "node", F.coalesce("root", "component").alias("component"))
-    return written(moved.unionByName(merged.join(components, "node", "left_anti")), "components")
-
-
-def _link_larger(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-    return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-
-
-def _link_smaller(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("a").agg(F.min("b").alias("root"))
-    moved = links.join(smallest, "a").where("b > root").select(F.col("b").alias("a"), F.col("root").alias("b"))
-    return moved.unionByName(smallest.select("a", F.col("root").alias("b"))).distinct()
+    return written(moved.unionByName(merged.join(known_components, "node", "left_anti")), "components")
