@@ -139,6 +139,14 @@ def test_pairs_with_half_of_their_signature_bytes_are_compared(spark):
     assert close_pairs(spark.createDataFrame([(1, 2)], "a long, b long"), classes, 80).count() == 1
 
 
+def test_texts_that_are_not_compared_are_not_shuffled(unique_docs, monkeypatch):
+    plans = []
+    monkeypatch.setattr(near_dedup, "written", lambda df, purpose: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or written(df, purpose))
+    near_duplicate_report(unique_docs).collect()
+    chosen = [line for plan in plans for line in plan.splitlines() if "LeftSemi" in line and "row_key" in line]
+    assert chosen and all("BroadcastHashJoin" in line for line in chosen)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 130)] + [(7, 7000)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
