@@ -21,7 +21,7 @@ from pinglake.llm.chat_format import formatting_report
 from pinglake.llm.components import connected_components, joined_components
 from pinglake.llm.decontaminate import contamination_report, drop_contaminated
 from pinglake.llm.licenses import file_licences
-from pinglake.llm.line_dedup import drop_repeated_lines, line_hashes, repeated_line_report, similar_lines
+from pinglake.llm.line_dedup import drop_repeated_lines, line_hashes, repeated_line_report, similar_lines, word_levels
 from pinglake.llm.mixing import mix_documents, mixing_report
 from pinglake.llm.near_dedup import close_pairs, drop_near_duplicates, near_duplicate_report
 from pinglake.llm.pii import detect, disguised, find_personal_data
@@ -322,6 +322,11 @@ def test_repeated_lines(spark):
     assert sorted(found[1][1] + found[2][1]) in ([0], [1])
 
 
+def test_words_of_all_documents_are_counted(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "row_key long, text string")
+    assert not spark.range(1).select(word_levels(docs) == word_levels(docs.where("text IS NULL"))).first()[0]
+
+
 def word_edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
