@@ -21,7 +21,8 @@ from pinglake.llm.chat_format import formatting_report
 from pinglake.llm.components import connected_components, joined_components
 from pinglake.llm.decontaminate import contamination_report, drop_contaminated
 from pinglake.llm.licenses import file_licences
-from pinglake.llm.line_dedup import drop_repeated_lines, line_hashes, repeated_line_report, similar_lines, word_levels
+from pinglake.llm.line_dedup import (close_lines, drop_repeated_lines, line_hashes, repeated_line_report, similar_lines, word_levels,
+                                     word_parities)
 from pinglake.llm.mixing import mix_documents, mixing_report
 from pinglake.llm.near_dedup import close_pairs, drop_near_duplicates, near_duplicate_report
 from pinglake.llm.pii import detect, disguised, find_personal_data
@@ -327,6 +328,14 @@ def test_words_of_all_documents_are_counted(spark):
     assert not spark.range(1).select(word_levels(docs) == word_levels(docs.where("text IS NULL"))).first()[0]
 
 
+def test_unlike_lines_are_dropped_before_their_words_are_joined(spark):
+    words = prose(5, 40)
+    lines = [words, edited(words, [3, 20]), words[:2] + prose(6, 38)]
+    hashes = line_hashes(spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "row_key long, text string"))
+    parities = word_parities(hashes.selectExpr("row_key AS line_hash", "numbers"))
+    assert close_lines(spark.createDataFrame([(0, 1), (0, 2)], "a long, b long"), parities, 80).collect() == [(0, 1)]
+
+
 def word_edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
