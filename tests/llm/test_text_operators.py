@@ -11,8 +11,11 @@ import re
 import time
 import zlib
 from collections import defaultdict
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -28,7 +31,8 @@ from pinglake.llm.near_dedup import close_pairs, drop_near_duplicates, near_dupl
 from pinglake.llm.pii import detect, disguised, find_personal_data
 from pinglake.llm.quality_rules import keep_good_documents, quality_report
 from pinglake.llm.tables import written
-from pinglake.llm.token_files import tokenize
+from pinglake.llm.token_files import (BATCH_SEQUENCES, SEQUENCE_LENGTH, file_documents, file_schema, sequence_batches, tokenize,
+                                      write_file)
 from pinglake.llm.toxicity import TrainingLimits, fit, score_toxicity, sigmoid, training_texts
 
 SCHEMA = "doc_id long, text string, source string, row_key int, doc string, size string, words int, component long"
@@ -222,6 +226,29 @@ def test_token_files_round_trip(unique_docs, spark):
     assert tokenize(unique_docs.where("false"), path).count() == 0
 
 
+def test_token_files_hold_back_no_more_than_a_batch(tmp_path):
+    full, drawn = BATCH_SEQUENCES * SEQUENCE_LENGTH, []
+
+    def parts():
+        for number, lengths in enumerate([[5, full // 2], [full * 5 // 2, 1], [full // 2 - 6], [9]]):
+            drawn.append(number)
+            ids = np.arange(sum(lengths)).astype("<u2")
+            yield pa.array(range(10 * number, 10 * number + len(lengths))), np.array(lengths), ids
+
+    batches = sequence_batches(parts(), np.dtype("<u2"))
+    first = next(batches)
+    assert first.num_rows == BATCH_SEQUENCES and drawn == [0, 1]
+    schema = file_schema(np.dtype("<u2"), SEQUENCE_LENGTH)
+    expected, start = [], 0
+    for doc_ids, lengths, ids in parts():
+        for doc_id, piece in zip(doc_ids.to_pylist(), np.split(ids, np.cumsum(lengths)[:-1])):
+            expected.append(((doc_id, start, len(piece)), zlib.crc32(piece.astype("<u4"))))
+            start += len(piece)
+    assert write_file(str(tmp_path), "tokens", 0, chain([first], batches), schema) == start
+    documents, sums = file_documents(str(tmp_path / "tokens.arrow"))
+    assert list(zip((tuple(d.values()) for d in documents.to_pylist()), sums)) == expected
+
+
 def test_chat_formatting_reads_back(spark):
     rows = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", "<||x<|"), (2, 0, None, None), (2, 1, "a\nb", "<"), (3, 0, "assistant", "")]
     found = {r.conv_id: r for r in formatting_report(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
