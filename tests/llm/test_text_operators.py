@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import chain
@@ -31,7 +32,7 @@ from pinglake.llm.near_dedup import close_pairs, drop_near_duplicates, near_dupl
 from pinglake.llm.pii import detect, disguised, find_personal_data
 from pinglake.llm.quality_rules import keep_good_documents, quality_report
 from pinglake.llm.tables import written
-from pinglake.llm.token_files import (BATCH_SEQUENCES, SEQUENCE_LENGTH, file_documents, file_schema, sequence_batches, tokenize,
+from pinglake.llm.token_files import (BATCH_SEQUENCES, SEQUENCE_LENGTH, TextEncoder, file_documents, file_schema, sequence_batches, tokenize,
                                       write_file)
 from pinglake.llm.toxicity import TrainingLimits, fit, score_toxicity, sigmoid, training_texts
 
@@ -226,6 +227,19 @@ def test_token_files_round_trip(unique_docs, spark):
     assert tokenize(unique_docs.where("false"), path).count() == 0
 
 
+def test_known_words_take_little_memory():
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = pa.array([" ".join("".join(chr(97 + i // 26 ** k % 26) for k in range(4)) for i in range(50_000)) + "."])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    ids, lengths = encoder(texts)
+    assert ids.tolist() == encoder.tokenizer.encode(texts[0].as_py(), add_special_tokens=False).ids and lengths.tolist() == [len(ids)]
+    del ids, lengths
+    taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert taken < 50 * 50_000
+
+
 def test_token_files_hold_back_no_more_than_a_batch(tmp_path):
     full, drawn = BATCH_SEQUENCES * SEQUENCE_LENGTH, []
 
