@@ -153,6 +153,17 @@ def test_texts_that_are_not_compared_are_not_shuffled(unique_docs, monkeypatch):
     assert chosen and all("BroadcastHashJoin" in line for line in chosen)
 
 
+def test_written_tables_leave_no_shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {path for folder in blocks.localDirsString() for path in Path(folder).rglob("shuffle_*.data")}
+    before = files()
+    assert written(spark.range(1000).repartition(5, "id"), "shuffled").count() == 1000
+    until = time.monotonic() + 10
+    while (left := {path for path in files() - before if path.stat().st_size > 1000}) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 130)] + [(7, 7000)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
