@@ -31,7 +31,7 @@ from pinglake.llm.mixing import mix_documents, mixing_report
 from pinglake.llm.near_dedup import close_pairs, drop_near_duplicates, near_duplicate_report
 from pinglake.llm.pii import detect, disguised, find_personal_data
 from pinglake.llm.quality_rules import keep_good_documents, quality_report
-from pinglake.llm.tables import written
+from pinglake.llm.tables import with_row_keys, written
 from pinglake.llm.token_files import (BATCH_SEQUENCES, SEQUENCE_LENGTH, TextEncoder, file_documents, file_schema, sequence_batches, tokenize,
                                       write_file)
 from pinglake.llm.toxicity import TrainingLimits, fit, score_toxicity, sigmoid, training_texts
@@ -164,6 +164,19 @@ def test_written_tables_leave_no_shuffle_files(spark):
     assert not left
 
 
+def test_parquet_tables_get_row_keys_without_a_copy(spark, tmp_path):
+    rows = [(i % 7 or None, f"{i % 5} " + "".join(random.Random(i % 5).choices("abcdefgh", k=5000))) for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "a table"))
+    table = spark.read.parquet(str(tmp_path / "a table"))
+    keyed = with_row_keys(table, "test")
+    assert not [file for file in keyed.inputFiles() if "a%20table" not in file and Path(file.removeprefix("file:")).stat().st_size > 5000]
+    assert [r.row_key for r in keyed.orderBy("row_key").collect()] == [r.row_key for r in keyed.repartition(5).orderBy("row_key").collect()]
+    for docs in (table, table.crossJoin(spark.range(2)), table.unionByName(table), table.where("doc_id > 2")):
+        keyed = with_row_keys(docs, "test")
+        assert keyed.select("row_key").distinct().count() == docs.count()
+        assert sorted(map(str, keyed.select("doc.*").collect())) == sorted(map(str, docs.collect()))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 130)] + [(7, 7000)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
