@@ -20,7 +20,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pinglake.llm import licenses, near_dedup
+from pinglake.llm import licenses, line_dedup, near_dedup
 from pinglake.llm.chat_format import formatting_report
 from pinglake.llm.components import connected_components, joined_components
 from pinglake.llm.decontaminate import contamination_report, drop_contaminated
@@ -401,6 +401,17 @@ def test_unlike_lines_are_dropped_before_their_words_are_joined(spark):
     assert close_lines(spark.createDataFrame([(0, 1), (0, 2)], "a long, b long"), parities, 80).collect() == [(0, 1)]
 
 
+def test_only_lines_of_close_pairs_are_stored_for_comparison(spark, monkeypatch):
+    words, stored = prose(5, 40), {}
+    lines = [words, edited(words, [3, 20]), *(words[:20] + prose(seed, 20) for seed in range(6, 12))]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "row_key long, text string")
+    hashes = written(line_hashes(docs), "test")
+    monkeypatch.setattr(line_dedup, "written", lambda df, purpose: stored.setdefault(purpose, []).append(out := written(df, purpose)) or out)
+    assert similar_lines(hashes, docs).count() == 2
+    assert stored["line-keys"][0].select("line_hash").distinct().count() == 8
+    assert sum(codes.count() for codes in stored["line-codes"]) == 2
+
+
 def word_edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
