@@ -403,12 +403,14 @@ def test_unlike_lines_are_dropped_before_their_words_are_joined(spark):
 
 def test_only_lines_of_close_pairs_are_stored_for_comparison(spark, monkeypatch):
     words, stored = prose(5, 40), {}
-    lines = [words, edited(words, [3, 20]), *(words[:20] + prose(seed, 20) for seed in range(6, 12))]
+    unlike = [prose(seed, 38) for seed in (6, 7, 8)]
+    frequent = [[word] * 8 for line in unlike for word in line]  # so the pair that the unlike lines share is their rarest
+    lines = [words, edited(words, [3, 20]), *(["rare", "pair", *line] for line in unlike), *frequent]
     docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "row_key long, text string")
     hashes = written(line_hashes(docs), "test")
     monkeypatch.setattr(line_dedup, "written", lambda df, purpose: stored.setdefault(purpose, []).append(out := written(df, purpose)) or out)
     assert similar_lines(hashes, docs).count() == 2
-    assert stored["line-keys"][0].select("line_hash").distinct().count() == 8
+    assert stored["line-keys"][0].select("line_hash").distinct().count() == 5
     assert sum(codes.count() for codes in stored["line-codes"]) == 2
 
 
